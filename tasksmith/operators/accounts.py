@@ -42,6 +42,21 @@ def failed_login_counts(users: DataFrame, attempts: DataFrame) -> DataFrame:
                     F.coalesce("known", F.lit(False)).alias("known")))
 
 
+def prejudge_signups(users: DataFrame, signups: DataFrame) -> DataFrame:
+    """Add ``_early`` (mismatch or empty field, else null) and ``_stored`` (name exists).
+
+    Both depend only on the request and the stored accounts, never on other
+    requests, so they can be settled as requests arrive.
+    """
+    pw = F.coalesce(F.col("password"), F.lit(""))
+    confirm = F.coalesce(F.col("confirm_password"), F.lit(""))
+    early = (F.when(pw != confirm, F.lit("password_mismatch"))
+             .when(X.is_empty("username") | (pw == ""), F.lit("empty_field")))
+    stored = users.select("username").distinct().withColumn("_stored", F.lit(True))
+    return (signups.withColumn("_early", early).join(stored, "username", "left")
+            .fillna(False, subset=["_stored"]))
+
+
 def validate_signups(users: DataFrame, signups: DataFrame) -> DataFrame:
     """Each sign-up's first refusal reason in form order, or null.
 
@@ -50,16 +65,11 @@ def validate_signups(users: DataFrame, signups: DataFrame) -> DataFrame:
     requests never block later ones, so among requests passing the first two
     checks for a free name, the lowest id wins.
     """
-    pw = F.coalesce(F.col("password"), F.lit(""))
-    confirm = F.coalesce(F.col("confirm_password"), F.lit(""))
-    early = (F.when(pw != confirm, F.lit("password_mismatch"))
-             .when(X.is_empty("username") | (pw == ""), F.lit("empty_field")))
-    stored = users.select("username").distinct().withColumn("_stored", F.lit(True))
-    judged = signups.withColumn("_early", early).join(stored, "username", "left")
-    winners = (judged.where(F.col("_early").isNull() & F.col("_stored").isNull())
+    judged = prejudge_signups(users, signups)
+    winners = (judged.where(F.col("_early").isNull() & ~F.col("_stored"))
                .groupBy("username").agg(F.min("request_id").alias("_winner")))
     judged = judged.join(winners, "username", "left")
-    taken = F.col("_stored").isNotNull() | (F.col("request_id") != F.col("_winner"))
+    taken = F.col("_stored") | (F.col("request_id") != F.col("_winner"))
     reason = F.coalesce(F.col("_early"), F.when(taken, F.lit("name_taken")))
     return judged.select("request_id", "username", reason.alias("reject_reason"), *[
         c for c in ["requested_at", "password", "role"]])

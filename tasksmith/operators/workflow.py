@@ -162,19 +162,37 @@ def status_chain(allowed: DataFrame, stored: DataFrame) -> DataFrame:
             .drop("_seq", "_prev", "_stored"))
 
 
+def judge_status_changes(t: Tables, changes: DataFrame) -> DataFrame:
+    """Status-change requests with ``reject_reason`` (null when allowed).
+
+    Permission, existence and domain depend only on the stored tables, so
+    every request is judged on its own.
+    """
+    return with_task_facts(changes, t, "actor").withColumn("reject_reason", _status_refusal())
+
+
+def audited_changes(allowed: DataFrame, stored: DataFrame, last_message_id: int) -> DataFrame:
+    """Applied changes with old and new status and numbered audit messages.
+
+    ``allowed`` holds request_id, requested_at, task_id, new_status of the
+    permitted, valid requests; a change equal to the current status is a
+    no-op and gets no message.
+    """
+    applied = status_chain(allowed, stored).where(F.col("new_status") != F.col("old_status"))
+    numbered = number_rows(applied, ["request_id"], last_message_id + 1, "message_id")
+    return numbered.select(
+        "request_id", "message_id", "task_id", "old_status", "new_status",
+        X.status_change_text("old_status", "new_status").alias("message"),
+        F.col("requested_at").alias("timestamp"))
+
+
 def change_status_audited(t: Tables, changes: DataFrame, last_message_id: int | None = None) -> WriteResult:
     """Permitted, valid, real status changes, each logged as a System message."""
-    judged = with_task_facts(changes, t, "actor").withColumn("reject_reason", _status_refusal())
+    judged = judge_status_changes(t, changes)
     allowed = judged.where(F.col("reject_reason").isNull()).select(
         "request_id", "requested_at", "task_id", "new_status")
-    chained = status_chain(allowed, t.tasks)
-    applied = chained.where(F.col("new_status") != F.col("old_status"))
     last_msg = _last(t.messages, "message_id", last_message_id)
-    numbered = number_rows(applied, ["request_id"], last_msg + 1, "message_id")
-    accepted = numbered.select(
-        "request_id", "message_id", "task_id", "old_status", "new_status",
-        X.status_change_text("old_status", "new_status").alias("message"),
-        F.col("requested_at").alias("timestamp"))
+    accepted = audited_changes(allowed, t.tasks, last_msg)
     final = (allowed.groupBy("task_id").agg(F.max_by("new_status", "request_id").alias("_final")))
     new_tasks = (t.tasks.join(final, "task_id", "left")
                  .withColumn("status", F.coalesce("_final", "status")).select(*schemas.TASKS.fieldNames()))
