@@ -25,12 +25,12 @@ def with_task_facts(requests: DataFrame, t: Tables, actor: str, task: str = "tas
 
     ``_role`` (null for an unknown actor), ``_exists``, ``_creator``,
     ``_has_rows`` (the task has any assignment row) and ``_is_assignee``.
-    Each fact table has one row per key, so these joins never multiply rows.
+    Usernames and task ids are unique in their tables and the assignment
+    facts are made distinct, so these joins never multiply request rows.
     """
-    roles = t.users.select(F.col("username").alias(actor), F.col("role").alias("_role")) \
-        .dropDuplicates([actor])
+    roles = t.users.select(F.col("username").alias(actor), F.col("role").alias("_role"))
     tasks = t.tasks.select(F.col("task_id").alias(task), F.lit(True).alias("_exists"),
-                           F.col("assigned_by").alias("_creator")).dropDuplicates([task])
+                           F.col("assigned_by").alias("_creator"))
     has_rows = (t.task_assignments.select(F.col("task_id").alias(task)).distinct()
                 .withColumn("_has_rows", F.lit(True)))
     pairs = (t.task_assignments.where(F.col("assigned_to").isNotNull())

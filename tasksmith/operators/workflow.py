@@ -40,8 +40,7 @@ class WriteResult:
 
 
 def _role_of(t: Tables, requests: DataFrame, actor: str) -> DataFrame:
-    roles = t.users.select(F.col("username").alias(actor), F.col("role").alias("_role")) \
-        .dropDuplicates([actor])
+    roles = t.users.select(F.col("username").alias(actor), F.col("role").alias("_role"))
     return requests.join(roles, actor, "left")
 
 
