@@ -96,3 +96,20 @@ def max_value(df: DataFrame, col: str, default: int = 0) -> int:
     """Largest value of a column as a Python int (one scalar to the driver)."""
     got = df.agg(F.max(col)).first()[0]
     return default if got is None else int(got)
+
+
+def running_max(df: DataFrame, order: str, value: str, out: str, partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the largest ``value`` over all rows up to this one in ``order``.
+
+    ``order`` must be a unique column. Computed per range partition and
+    carried over from earlier partitions (one row per partition, broadcast).
+    """
+    ranged = _ranged(df, [F.col(order)], partitions)
+    upto = Window.partitionBy(_P).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("__cm", F.max(value).over(upto))
+    carry = (ranged.groupBy(_P).agg(F.max(value).alias("__pm"))
+             .select(_P, F.max("__pm").over(Window.orderBy(_P).rowsBetween(Window.unboundedPreceding, -1))
+                     .alias("__carry")))
+    return (local.join(F.broadcast(carry), _P, "left")
+            .withColumn(out, F.greatest("__cm", "__carry"))
+            .drop(_P, _ROW, "__cm", "__carry"))

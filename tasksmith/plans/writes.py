@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tasksmith.operators import accounts, diff, workflow
+from tasksmith.operators import accounts, diff, replay, workflow
 from tasksmith.plans.reports import iso_text
 from tasksmith.session import fresh_root
 from tasksmith.sources import store
@@ -153,6 +153,18 @@ def iso_text_export(spark: SparkSession, root: str) -> DataFrame:
             .option("escape", '"').csv(f"{out}/tasks_text"))
 
 
+REPLAYED_FEEDS = ["signup_requests", "task_requests", "self_assign_requests", "status_changes", "message_posts"]
+
+
+def replay_request_log(spark: SparkSession, root: str) -> DataFrame:
+    """Replay all write feeds in global order; write the final tables and the request log."""
+    result = replay.replay_request_log(read_tables(spark, root),
+                                       {name: read_requests(spark, root, name) for name in REPLAYED_FEEDS})
+    outputs = {"request_log": result.log, **dict(result.tables.items())}
+    out = _write_all(spark, "replay_request_log", outputs, {"feeds": REPLAYED_FEEDS})
+    return _read(spark, out, "request_log")
+
+
 def ingest_request_feeds(spark: SparkSession, root: str) -> DataFrame:
     return store.stage_feeds(spark, root, fresh_root(spark, "staged_feeds"))
 
