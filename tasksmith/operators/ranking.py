@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,9 +37,16 @@ def _ranged(df: DataFrame, sort_cols: list[Column], partitions: int | None) -> D
     n = partitions or shuffle_partitions(df.sparkSession)
     # An explicit partition count is never coalesced by adaptive execution, so
     # partition ids follow the range order.
-    ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols) \
-        .withColumn(_P, F.spark_partition_id()).withColumn(_ROW, F.monotonically_increasing_id())
-    return ranged.checkpoint(eager=True)
+    # The input is cached so range sampling, the shuffle and the checkpoint
+    # write evaluate it once; the caches are released once the copy exists.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = source.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols) \
+        .withColumn(_P, F.spark_partition_id()).withColumn(_ROW, F.monotonically_increasing_id()) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    pinned = ranged.checkpoint(eager=True)
+    ranged.unpersist()
+    source.unpersist()
+    return pinned
 
 
 def sequence_within(df: DataFrame, key: Sequence[str], order: Sequence[str],
@@ -98,18 +106,25 @@ def max_value(df: DataFrame, col: str, default: int = 0) -> int:
     return default if got is None else int(got)
 
 
-def running_max(df: DataFrame, order: str, value: str, out: str, partitions: int | None = None) -> DataFrame:
-    """Add ``out``: the largest ``value`` over all rows up to this one in ``order``.
+def running_max(df: DataFrame, key: Sequence[str], order: str, value: str, out: str,
+                partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the largest ``value`` over the rows of the same ``key`` up to this one in ``order``.
 
-    ``order`` must be a unique column. Computed per range partition and
-    carried over from earlier partitions (one row per partition, broadcast).
+    ``order`` must be unique within a key. Like :func:`sequence_within`, each
+    (partition, key) piece takes a local running maximum and the maximum of
+    the same key in earlier partitions (at most one row per partition,
+    broadcast).
     """
-    ranged = _ranged(df, [F.col(order)], partitions)
-    upto = Window.partitionBy(_P).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, 0)
+    key_cols = list(key)
+    narrow = df.select(*dict.fromkeys(key_cols + [order, value]))
+    ranged = _ranged(narrow, [F.col(c) for c in key_cols + [order]], partitions)
+    upto = Window.partitionBy(_P, *key_cols).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("__cm", F.max(value).over(upto))
-    carry = (ranged.groupBy(_P).agg(F.max(value).alias("__pm"))
-             .select(_P, F.max("__pm").over(Window.orderBy(_P).rowsBetween(Window.unboundedPreceding, -1))
-                     .alias("__carry")))
-    return (local.join(F.broadcast(carry), _P, "left")
-            .withColumn(out, F.greatest("__cm", "__carry"))
-            .drop(_P, _ROW, "__cm", "__carry"))
+    earlier = Window.partitionBy(*key_cols).orderBy(_P).rowsBetween(Window.unboundedPreceding, -1)
+    carry = (ranged.groupBy(_P, *key_cols).agg(F.max(value).alias("__pm"))
+             .withColumn("__carry", F.max("__pm").over(earlier))
+             .where(F.col("__carry").isNotNull())
+             .select(_P, *key_cols, "__carry"))
+    maxima = (local.join(F.broadcast(carry), [_P, *key_cols], "left")
+              .select(*key_cols, order, F.greatest("__cm", "__carry").alias(out)))
+    return df.join(maxima, [*key_cols, order])

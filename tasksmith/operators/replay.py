@@ -40,11 +40,22 @@ class ReplayResult:
     log: DataFrame
 
 
-def _positioned(feed: DataFrame, name: str) -> DataFrame:
-    """Add ``_at`` (effective time) and ``_pos`` (global position) to a feed."""
-    timed = running_max(feed, "request_id", "requested_at", "_at")
-    return timed.withColumn("_pos", F.struct(F.col("_at").alias("at"), F.lit(FEED_RANK[name]).alias("feed"),
-                                             F.col("request_id").alias("id")))
+def _positioned(feeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Add ``_at`` (effective time) and ``_pos`` (global position) to every feed.
+
+    The running maxima of all feeds are computed in one keyed pass.
+    """
+    times = reduce(lambda a, b: a.unionByName(b), [
+        feeds[name].select(F.lit(name).alias("_feed"), "request_id", "requested_at") for name in FEED_RANK])
+    # Narrow (feed, id, time) rows, written once so each feed's branch reads the same copy.
+    timed = running_max(times, ["_feed"], "request_id", "requested_at", "_at").checkpoint(eager=True)
+    out = {}
+    for name in FEED_RANK:
+        at = timed.where(F.col("_feed") == name).select("request_id", "_at")
+        out[name] = feeds[name].join(at, "request_id").withColumn(
+            "_pos", F.struct(F.col("_at").alias("at"), F.lit(FEED_RANK[name]).alias("feed"),
+                             F.col("request_id").alias("id")))
+    return out
 
 
 def _holds(since: str = "_since") -> Column:
@@ -134,9 +145,9 @@ def _with_task_facts(requests: DataFrame, users_tl: DataFrame, timelines, actor:
 def replay_request_log(t: Tables, feeds: dict[str, DataFrame], last_task_id: int | None = None,
                        last_message_id: int | None = None) -> ReplayResult:
     """Apply sign-ups, new tasks, self-assignments, status changes and posts in global order."""
-    f = {name: _positioned(feeds[name], name) for name in FEED_RANK}
+    f = _positioned(feeds)
     accepted_signups, new_users, _ = accounts.register_users(t.users, feeds["signup_requests"])
-    users_tl = _users_timeline(t, f["signup_requests"], accepted_signups)
+    users_tl = _users_timeline(t, f["signup_requests"], accepted_signups).checkpoint(eager=True)
 
     judged_new = _creations(t, f["task_requests"], f["self_assign_requests"], users_tl)
     last_task = last_task_id if last_task_id is not None else max_value(t.tasks, "task_id")

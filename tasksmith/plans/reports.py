@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tasksmith.operators import access, accounts, audit, boards, quality, stats
+from tasksmith.operators import access, accounts, audit, boards, joins, quality, stats
 from tasksmith.operators import workflow
 from tasksmith.operators.diff import table_diff as _table_diff
 from tasksmith.functions import columns as X
@@ -165,3 +165,40 @@ def iso_text(tasks: DataFrame) -> DataFrame:
                         X.iso_date_text("due_date").alias("due_date_text"), "status",
                         X.iso_text("created_at").alias("created_at_text"))
 
+
+
+def team_members(spark: SparkSession, root: str) -> DataFrame:
+    return joins.team_members(read_table(spark, root, "users"))
+
+
+def user_directory(spark: SparkSession, root: str) -> DataFrame:
+    return joins.user_directory(read_table(spark, root, "users"))
+
+
+def assigned_tasks(spark: SparkSession, root: str) -> DataFrame:
+    return joins.assigned_tasks(read_tables(spark, root))
+
+
+def tasks_with_assignments(spark: SparkSession, root: str) -> DataFrame:
+    return joins.tasks_with_assignments(read_tables(spark, root))
+
+
+def tasks_with_messages(spark: SparkSession, root: str) -> DataFrame:
+    return joins.tasks_with_messages(read_tables(spark, root))
+
+
+def visible_assignments(spark: SparkSession, root: str) -> DataFrame:
+    return joins.visible_assignments(read_tables(spark, root))
+
+
+def assignees_per_task(spark: SparkSession, root: str) -> DataFrame:
+    return joins.assignees_per_task(read_table(spark, root, "task_assignments"))
+
+
+def message_counts(spark: SparkSession, root: str) -> DataFrame:
+    return joins.message_counts(read_tables(spark, root))
+
+
+def username_exists(spark: SparkSession, root: str) -> DataFrame:
+    """Which names asked for in sign-ups are already taken."""
+    return joins.username_exists(read_table(spark, root, "users"), read_requests(spark, root, "signup_requests"))

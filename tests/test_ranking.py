@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tasksmith.operators.ranking import number_rows, sequence_within
+from tasksmith.operators.ranking import number_rows, running_max, sequence_within
 
 
 def test_sequence_with_one_hot_key(spark):
@@ -35,3 +35,13 @@ def test_numbering_is_gap_free_and_ordered(spark):
     for parts in (1, 4, 13):
         got = number_rows(df, ["request_id"], 501, "n", partitions=parts).orderBy("request_id").collect()
         assert [r["n"] for r in got] == list(range(501, 1502))
+
+
+def test_running_max_per_key(spark):
+    rows = [(i, i % 3, (i * 37) % 101) for i in range(500)]
+    df = spark.createDataFrame(rows, "id long, k long, v long")
+    got = {(r["k"], r["id"]): r["m"] for r in running_max(df, ["k"], "id", "v", "m", partitions=6).collect()}
+    best = {}
+    for i, k, v in rows:
+        best[k] = max(best.get(k, v), v)
+        assert got[(k, i)] == best[k]

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 from conftest import duckdb_rows, spark_rows
 
-from tasksmith.operators import access, accounts, audit, boards, quality, stats, workflow
+from tasksmith.operators import access, accounts, audit, boards, joins, quality, stats, workflow
 from tasksmith.plans import reports, writes
 from tasksmith.streaming import jobs as streams
 
@@ -45,6 +45,14 @@ CASES = {
     "set_task_status": (writes.set_task_status, workflow.SET_TASK_STATUS_SQL),
     "change_status_audited": (writes.change_status_audited, workflow.CHANGE_STATUS_AUDITED_SQL),
     "post_messages": (writes.post_messages, workflow.POST_MESSAGES_SQL),
+    "team_members": (reports.team_members, joins.TEAM_MEMBERS_SQL),
+    "user_directory": (reports.user_directory, joins.USER_DIRECTORY_SQL),
+    "assigned_tasks": (reports.assigned_tasks, joins.ASSIGNED_TASKS_SQL),
+    "tasks_with_assignments": (reports.tasks_with_assignments, joins.TASKS_WITH_ASSIGNMENTS_SQL),
+    "tasks_with_messages": (reports.tasks_with_messages, joins.TASKS_WITH_MESSAGES_SQL),
+    "assignees_per_task": (reports.assignees_per_task, joins.ASSIGNEES_PER_TASK_SQL),
+    "message_counts": (reports.message_counts, joins.MESSAGE_COUNTS_SQL),
+    "username_exists": (reports.username_exists, joins.USERNAME_EXISTS_SQL),
     "live_thread_stats": (streams.run_thread_stats, stats.THREAD_SUMMARY_SQL),
     "hourly_login_failures": (streams.run_hourly_login_failures, streams.HOURLY_LOGIN_FAILURES_SQL),
 }
