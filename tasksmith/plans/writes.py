@@ -142,15 +142,17 @@ def delete_where(spark: SparkSession, root: str, predicate: str = "message_type
 
 
 def iso_text_export(spark: SparkSession, root: str) -> DataFrame:
-    """Tasks with ISO date/time text, written as CSV with a header for text tools."""
+    """Tasks with ISO date/time text, written as JSON Lines for text-based tools.
+
+    JSON keeps every text value exactly (white space, empty text, quotes and
+    line breaks), which a CSV round trip does not.
+    """
     out = fresh_root(spark, "iso_text_export")
-    iso_text(read_table(spark, root, "tasks")).write.mode("errorifexists") \
-        .option("header", True).option("escape", '"').csv(f"{out}/tasks_text")
-    store.commit(spark, out, {"format": "csv"})
+    iso_text(read_table(spark, root, "tasks")).write.mode("errorifexists").json(f"{out}/tasks_text")
+    store.commit(spark, out, {"format": "json"})
     schema = ("task_id bigint, title string, description string, assigned_by string, due_date_text string, "
               "status string, created_at_text string")
-    return (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .option("escape", '"').csv(f"{out}/tasks_text"))
+    return spark.read.schema(schema).json(f"{out}/tasks_text")
 
 
 REPLAYED_FEEDS = ["signup_requests", "task_requests", "self_assign_requests", "status_changes", "message_posts"]
