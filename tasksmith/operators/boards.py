@@ -263,3 +263,51 @@ SELECT task_id, CAST((seq - 1) // 50 + 1 AS BIGINT) AS page, CAST(min(seq) AS BI
              'message_type': message_type} ORDER BY seq) AS messages
 FROM s GROUP BY task_id, (seq - 1) // 50 + 1
 """
+
+_VIEWERS_CTE = """
+WITH j AS (
+  SELECT t.task_id, a.assigned_to, t.assigned_by FROM tasks t JOIN task_assignments a ON a.task_id = t.task_id
+), v AS (
+  SELECT DISTINCT viewer, task_id FROM (
+    SELECT assigned_to AS viewer, task_id FROM j WHERE assigned_to IS NOT NULL
+    UNION ALL SELECT assigned_by, task_id FROM j WHERE assigned_by IS NOT NULL)
+)
+"""
+
+_STATUS_LABEL_SQL = ("list_aggregate(list_transform(string_split(replace(t.status, '_', ' '), ' '), "
+                     "lambda w: upper(w[1:1]) || lower(w[2:])), 'string_agg', ' ')")
+
+TASK_CARDS_SQL = _VIEWERS_CTE + f"""
+SELECT v.viewer, t.task_id, t.title, {_STATUS_LABEL_SQL} AS status_label,
+       CASE WHEN t.status IN ('pending', 'in_progress', 'completed', 'followup_needed') THEN t.status
+            ELSE 'pending' END AS status_category,
+       coalesce((SELECT list({{'message_id': m.message_id,
+                               'shown_sender': CASE WHEN m.sender = 'System' THEN NULL ELSE m.sender END,
+                               'body': m.message,
+                               'kind': CASE WHEN m.sender = 'System' THEN 'system'
+                                            WHEN m.sender = v.viewer THEN 'sender' ELSE 'receiver' END,
+                               'shown_at': strftime(m.timestamp, '%b %d at %I:%M %p')}}
+                              ORDER BY m.timestamp, m.message_id)
+                 FROM messages m WHERE m.task_id = t.task_id), []) AS thread
+FROM v JOIN tasks t ON t.task_id = v.task_id
+"""
+
+MEMBER_PROFILE_SQL = _VIEWERS_CTE + f"""
+, c AS (
+  SELECT a.assigned_to AS username, count(*) AS total,
+         sum(CASE WHEN t.status = 'completed' THEN 1 ELSE 0 END) AS completed,
+         sum(CASE WHEN t.status = 'in_progress' THEN 1 ELSE 0 END) AS in_progress,
+         sum(CASE WHEN t.status = 'pending' THEN 1 ELSE 0 END) AS pending,
+         sum(CASE WHEN t.status = 'followup_needed' THEN 1 ELSE 0 END) AS followup_needed
+  FROM task_assignments a JOIN tasks t ON t.task_id = a.task_id GROUP BY a.assigned_to
+)
+SELECT u.username, replace(upper(substr(u.username, 1, 1)), 'ẞ', 'SS') AS initial,
+       coalesce((SELECT list({{'task_id': t.task_id, 'title': t.title, 'status_label': {_STATUS_LABEL_SQL}}}
+                              ORDER BY t.created_at DESC, t.task_id DESC)
+                 FROM v JOIN tasks t ON t.task_id = v.task_id WHERE v.viewer = u.username), []) AS tasks,
+       CAST(coalesce(c.total, 0) AS BIGINT) AS total, CAST(c.completed AS BIGINT) AS completed,
+       CAST(c.in_progress AS BIGINT) AS in_progress, CAST(c.pending AS BIGINT) AS pending,
+       CAST(c.followup_needed AS BIGINT) AS followup_needed
+FROM users u LEFT JOIN c ON c.username = u.username
+WHERE u.role = 'member'
+"""

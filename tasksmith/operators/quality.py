@@ -16,9 +16,6 @@ from pyspark.sql import types as T
 from tasksmith import schemas
 from tasksmith.sources.tables import Tables
 
-VIOLATION_SCHEMA = "table_name string, check string, column_name string, rows bigint, blocking boolean"
-
-
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -202,3 +199,35 @@ UNION ALL SELECT 'tasks', count(*) FROM tasks
 UNION ALL SELECT 'task_assignments', count(*) FROM task_assignments
 UNION ALL SELECT 'messages', count(*) FROM messages
 """
+
+USERNAME_CASE_COLLISIONS_SQL = r"""
+SELECT folded_name, list(username ORDER BY username) AS usernames, CAST(count(*) AS BIGINT) AS accounts
+FROM (SELECT username,
+             lower(regexp_replace(username, '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g')) AS folded_name
+      FROM users WHERE username IS NOT NULL)
+GROUP BY folded_name HAVING count(*) >= 2
+"""
+
+TABLE_PROFILE_SQL = """
+WITH cols(table_name, column_name, position, data_type, primary_key, nullable) AS (VALUES
+  ('users', 'username', 1, 'string', 'Yes', 'No'), ('users', 'password', 2, 'string', 'No', 'No'),
+  ('users', 'role', 3, 'string', 'No', 'No'),
+  ('tasks', 'task_id', 1, 'bigint', 'Yes', 'No'), ('tasks', 'title', 2, 'string', 'No', 'No'),
+  ('tasks', 'description', 3, 'string', 'No', 'No'), ('tasks', 'assigned_by', 4, 'string', 'No', 'No'),
+  ('tasks', 'due_date', 5, 'date', 'No', 'No'), ('tasks', 'status', 6, 'string', 'No', 'No'),
+  ('tasks', 'created_at', 7, 'timestamp_ntz', 'No', 'No'),
+  ('task_assignments', 'task_id', 1, 'bigint', 'Yes', 'No'),
+  ('task_assignments', 'assigned_to', 2, 'string', 'Yes', 'No'),
+  ('messages', 'message_id', 1, 'bigint', 'Yes', 'No'), ('messages', 'task_id', 2, 'bigint', 'No', 'Yes'),
+  ('messages', 'sender', 3, 'string', 'No', 'No'), ('messages', 'message', 4, 'string', 'No', 'No'),
+  ('messages', 'timestamp', 5, 'timestamp_ntz', 'No', 'No'), ('messages', 'message_type', 6, 'string', 'No', 'Yes')
+), counts AS (
+  SELECT 'users' AS table_name, count(*) AS row_count FROM users
+  UNION ALL SELECT 'tasks', count(*) FROM tasks
+  UNION ALL SELECT 'task_assignments', count(*) FROM task_assignments
+  UNION ALL SELECT 'messages', count(*) FROM messages
+)
+SELECT c.table_name, c.column_name, CAST(c.position AS INTEGER) AS position, c.data_type, c.primary_key, c.nullable,
+       CAST(n.row_count AS BIGINT) AS row_count
+FROM cols c JOIN counts n ON n.table_name = c.table_name
+"""

@@ -42,3 +42,8 @@ def sql_select(spark: SparkSession, root: str, query: str = DEFAULT_QUERY) -> Se
 
 def sql_select_result(spark: SparkSession, root: str) -> DataFrame:
     return sql_select(spark, root).result
+
+
+# The default administrator query in DuckDB's dialect, for checking the console.
+DEFAULT_QUERY_SQL = ("SELECT status, count(*) AS tasks, count(DISTINCT assigned_by) AS creators "
+                     "FROM tasks GROUP BY status")

@@ -202,3 +202,24 @@ def message_counts(spark: SparkSession, root: str) -> DataFrame:
 def username_exists(spark: SparkSession, root: str) -> DataFrame:
     """Which names asked for in sign-ups are already taken."""
     return joins.username_exists(read_table(spark, root, "users"), read_requests(spark, root, "signup_requests"))
+
+
+_ISO_SQL = ("strftime({c}, '%Y-%m-%dT%H:%M:%S') || CASE WHEN strftime({c}, '%f') = '000000' THEN '' "
+            "ELSE '.' || strftime({c}, '%f') END")
+
+DISPLAY_TIMESTAMPS_SQL = f"""
+WITH x AS (SELECT message_id, {_ISO_SQL.format(c='timestamp')} AS timestamp_text FROM messages),
+y AS (SELECT message_id, timestamp_text, split_part(timestamp_text, '.', 1) AS head FROM x)
+SELECT message_id, timestamp_text,
+       CASE WHEN regexp_full_match(head, '[0-9]+-[0-9]+-[0-9]+T[0-9]+:[0-9]+:[0-9]+')
+             AND try_strptime(head, '%Y-%m-%dT%H:%M:%S') IS NOT NULL
+            THEN strftime(try_strptime(head, '%Y-%m-%dT%H:%M:%S'), '%b %d at %I:%M %p')
+            ELSE timestamp_text END AS shown
+FROM y
+"""
+
+ISO_TEXT_EXPORT_SQL = f"""
+SELECT task_id, title, description, assigned_by, strftime(due_date, '%Y-%m-%d') AS due_date_text, status,
+       {_ISO_SQL.format(c='created_at')} AS created_at_text
+FROM tasks
+"""

@@ -196,3 +196,22 @@ def restore_snapshot(spark: SparkSession, root: str, at: dt.datetime = SNAPSHOT_
     store.replace_text(spark, f"{store_root}/{store.CURRENT}", live)
     return store.restore_snapshot(spark, snapshots, store.snapshot_name(at), store_root)
 
+
+
+SEED_USERS_SQL = """
+SELECT username, password, role FROM users
+UNION ALL
+SELECT s.username, sha256(s.plain) AS password, s.role
+FROM (VALUES ('seed.boss', 'change-me-boss', 'boss'), ('seed.dba', 'change-me-dba', 'database')) AS s(username, plain, role)
+WHERE s.username NOT IN (SELECT username FROM users)
+"""
+
+INGEST_REQUEST_FEEDS_SQL = " UNION ALL ".join(f"""
+SELECT '{feed}' AS feed, CAST(count(*) AS BIGINT) AS rows_read,
+       CAST(count(DISTINCT request_id) FILTER (WHERE request_id IS NOT NULL AND requested_at IS NOT NULL) AS BIGINT)
+         AS rows_kept,
+       CAST(count(*) - count(DISTINCT request_id) FILTER (WHERE request_id IS NOT NULL AND requested_at IS NOT NULL)
+            - count(*) FILTER (WHERE request_id IS NULL OR requested_at IS NULL) AS BIGINT) AS repeats_dropped,
+       CAST(count(*) FILTER (WHERE request_id IS NULL OR requested_at IS NULL) AS BIGINT) AS quarantined
+FROM {feed}""" for feed in ["signup_requests", "login_attempts", "task_requests", "self_assign_requests",
+                            "status_changes", "message_posts", "access_checks"])

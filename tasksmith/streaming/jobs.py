@@ -423,3 +423,21 @@ SELECT username, window_start, CAST(count(*) FILTER (WHERE NOT ok) AS BIGINT) AS
        CAST(count(*) AS BIGINT) AS attempts
 FROM j GROUP BY username, window_start HAVING count(*) FILTER (WHERE NOT ok) > 0
 """
+
+LIVE_USER_TASK_STATS_SQL = """
+WITH w AS (SELECT task_id, arg_max(new_status, request_id) AS s FROM status_changes
+           WHERE new_status IS NOT NULL AND request_id IS NOT NULL GROUP BY task_id),
+nt AS (SELECT t.task_id, coalesce(w.s, t.status) AS status FROM tasks t LEFT JOIN w ON w.task_id = t.task_id),
+c AS (
+  SELECT a.assigned_to AS username, count(*) AS total,
+         sum(CASE WHEN nt.status = 'completed' THEN 1 ELSE 0 END) AS completed,
+         sum(CASE WHEN nt.status = 'in_progress' THEN 1 ELSE 0 END) AS in_progress,
+         sum(CASE WHEN nt.status = 'pending' THEN 1 ELSE 0 END) AS pending,
+         sum(CASE WHEN nt.status = 'followup_needed' THEN 1 ELSE 0 END) AS followup_needed
+  FROM task_assignments a JOIN nt ON nt.task_id = a.task_id GROUP BY a.assigned_to
+)
+SELECT u.username, CAST(coalesce(c.total, 0) AS BIGINT) AS total, CAST(c.completed AS BIGINT) AS completed,
+       CAST(c.in_progress AS BIGINT) AS in_progress, CAST(c.pending AS BIGINT) AS pending,
+       CAST(c.followup_needed AS BIGINT) AS followup_needed
+FROM users u LEFT JOIN c ON c.username = u.username
+"""

@@ -10,7 +10,7 @@ import pytest
 from conftest import duckdb_rows, spark_rows
 
 from tasksmith.operators import access, accounts, audit, boards, joins, quality, stats, workflow
-from tasksmith.plans import reports, writes
+from tasksmith.plans import console, reports, writes
 from tasksmith.streaming import jobs as streams
 
 CASES = {
@@ -53,6 +53,16 @@ CASES = {
     "assignees_per_task": (reports.assignees_per_task, joins.ASSIGNEES_PER_TASK_SQL),
     "message_counts": (reports.message_counts, joins.MESSAGE_COUNTS_SQL),
     "username_exists": (reports.username_exists, joins.USERNAME_EXISTS_SQL),
+    "task_cards": (reports.task_cards, boards.TASK_CARDS_SQL),
+    "member_profile": (reports.member_profile, boards.MEMBER_PROFILE_SQL),
+    "username_case_collisions": (reports.username_case_collisions, quality.USERNAME_CASE_COLLISIONS_SQL),
+    "table_profile": (reports.table_profile, quality.TABLE_PROFILE_SQL),
+    "display_timestamps": (reports.display_timestamps, reports.DISPLAY_TIMESTAMPS_SQL),
+    "iso_text_export": (writes.iso_text_export, reports.ISO_TEXT_EXPORT_SQL),
+    "seed_users": (writes.seed_users, writes.SEED_USERS_SQL),
+    "ingest_request_feeds": (writes.ingest_request_feeds, writes.INGEST_REQUEST_FEEDS_SQL),
+    "sql_select": (console.sql_select_result, console.DEFAULT_QUERY_SQL),
+    "live_user_task_stats": (streams.run_user_task_stats, streams.LIVE_USER_TASK_STATS_SQL),
     "live_thread_stats": (streams.run_thread_stats, stats.THREAD_SUMMARY_SQL),
     "hourly_login_failures": (streams.run_hourly_login_failures, streams.HOURLY_LOGIN_FAILURES_SQL),
 }
