@@ -19,6 +19,10 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     # Checkpoints written by the numbering helpers are removed once unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state (request ids seen, per-thread counters) lives in RocksDB
+    # on local disk with changelogs in the checkpoint, not on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
