@@ -193,7 +193,7 @@ def restore_snapshot(spark: SparkSession, root: str, at: dt.datetime = SNAPSHOT_
     live = f"{store_root}/live"
     for name, df in t.items():
         store.write_table(df, live, name)
-    store.replace_text(spark, f"{store_root}/{store.CURRENT}", live)
+    store.set_current(spark, store_root, live)
     return store.restore_snapshot(spark, snapshots, store.snapshot_name(at), store_root)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from tasksmith import schemas
 from tasksmith.sources.tables import read_table, table_path
 
 COMMITTED = "_COMMITTED"
-CURRENT = "CURRENT"
+POINTERS = "_current"
 
 
 def _path(spark: SparkSession, path: str):
@@ -60,18 +61,6 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def replace_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write ``text`` beside ``path`` and rename it into place."""
-    tmp = f"{path}.{uuid.uuid4().hex}.tmp"
-    write_text(spark, tmp, text)
-    p, fs = _path(spark, path)
-    t, _ = _path(spark, tmp)
-    if fs.exists(p):
-        fs.delete(p, False)
-    if not fs.rename(t, p):
-        raise IOError(f"could not move {tmp} to {path}")
-
-
 def is_complete_table(spark: SparkSession, root: str, name: str) -> bool:
     """A table folder written by Spark's committer carries ``_SUCCESS``."""
     return exists(spark, f"{table_path(root, name)}/_SUCCESS")
@@ -134,9 +123,24 @@ def snapshot_tables(spark: SparkSession, root: str, snapshot_root: str, at: dt.d
     return spark.createDataFrame(rows, "table_name string, snapshot_name string, row_count bigint")
 
 
+def set_current(spark: SparkSession, store_root: str, target: str) -> None:
+    """Point a store at ``target`` by adding a new pointer file; old ones stay.
+
+    Pointer names sort by time, so the newest one is the current root. No
+    file is ever replaced, so a reader never sees a half-written pointer.
+    """
+    name = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    write_text(spark, f"{store_root.rstrip('/')}/{POINTERS}/{name}", target)
+
+
 def current_root(spark: SparkSession, store_root: str) -> str:
-    """The data folder a store's ``CURRENT`` pointer names."""
-    return read_text(spark, f"{store_root.rstrip('/')}/{CURRENT}").strip()
+    """The data folder named by a store's newest pointer."""
+    path = f"{store_root.rstrip('/')}/{POINTERS}"
+    p, fs = _path(spark, path)
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p))
+    if not names:
+        raise FileNotFoundError(f"no pointer under {path}")
+    return read_text(spark, f"{path}/{names[-1]}").strip()
 
 
 def restore_snapshot(spark: SparkSession, snapshot_root: str, name: str, store_root: str) -> DataFrame:
@@ -144,7 +148,7 @@ def restore_snapshot(spark: SparkSession, snapshot_root: str, name: str, store_r
 
     Every table of the snapshot must be complete, or nothing changes. The
     tables are copied into a fresh folder under ``store_root`` and only then
-    does ``CURRENT`` switch to it. Returns (table_name, row_count).
+    does the store's pointer switch to it. Returns (table_name, row_count).
     """
     source = f"{snapshot_root.rstrip('/')}/{name}"
     missing = [t for t in schemas.STORED_ORDER if not is_complete_table(spark, source, t)]
@@ -154,7 +158,7 @@ def restore_snapshot(spark: SparkSession, snapshot_root: str, name: str, store_r
     for table in schemas.STORED_ORDER:
         write_table(read_table(spark, source, table), target, table)
     commit(spark, target, {"restored_from": name})
-    replace_text(spark, f"{store_root.rstrip('/')}/{CURRENT}", target)
+    set_current(spark, store_root, target)
     rows = [(t, read_table(spark, target, t).count()) for t in schemas.STORED_ORDER]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 

@@ -1,11 +1,14 @@
 """Restartable Structured Streaming versions of the write and statistics jobs.
 
 Every job reads its feed with the file stream source and writes through
-``foreachBatch`` into per-epoch folders (``{out}/{table}/epoch=N``). A
-micro-batch replayed after a failure overwrites its own folder, so output is
-exactly-once; the checkpoint under ``{out}/_checkpoint`` keeps source
-progress and operator state across restarts. Ids issued in epoch N continue
-from the ledger of the last earlier epoch, so a replay reissues the same ids.
+``foreachBatch``. Each attempt at micro-batch N writes new folders
+(``{out}/{table}/epoch=N/attempt=A``) and then a commit marker
+``{out}/_commits/N.json`` naming the attempt; nothing is overwritten. Readers
+take only committed attempts, and a micro-batch replayed after its commit is
+skipped, so output is exactly-once. The checkpoint under
+``{out}/_checkpoint`` keeps source progress and operator state across
+restarts. Ids issued in epoch N continue from those recorded in the commit
+of the last earlier epoch, so a replayed epoch issues the same ids.
 
 Each job has a ``*_view`` function resolving the epoch folders into the
 current result. Acceptance rules are those of the batch jobs in
@@ -16,6 +19,7 @@ judged against the stored tables as they were when the stream started.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +32,7 @@ from tasksmith.sources import store
 from tasksmith.sources.tables import read_tables, table_path
 
 _EPOCH = "epoch"
+_COMMITS = "_commits"
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
@@ -44,40 +49,58 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
     return reader.option("pathGlobFilter", base).parquet(parent)
 
 
-def _epoch_path(out: str, table: str, epoch: int) -> str:
-    return f"{out}/{table}/{_EPOCH}={epoch:012d}"
+def _epoch_path(out: str, table: str, epoch: int, attempt: str) -> str:
+    return f"{out}/{table}/{_EPOCH}={epoch:012d}/attempt={attempt}"
 
 
-def write_epoch(df: DataFrame, out: str, table: str, epoch: int) -> None:
-    df.write.mode("overwrite").parquet(_epoch_path(out, table, epoch))
+def _new_attempt() -> str:
+    # A letter first, so partition discovery reads the folder name as text.
+    return "a" + uuid.uuid4().hex[:12]
 
 
-def read_epochs(spark: SparkSession, out: str, table: str, schema: str | None = None) -> DataFrame:
-    """All epochs of one output table, with an ``epoch`` column."""
+def write_epoch(df: DataFrame, out: str, table: str, epoch: int, attempt: str) -> DataFrame:
+    """Write one table of one attempt at a micro-batch and read it back."""
+    path = _epoch_path(out, table, epoch, attempt)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _commit_path(out: str, epoch: int) -> str:
+    return f"{out}/{_COMMITS}/{epoch:012d}.json"
+
+
+def _is_committed(spark: SparkSession, out: str, epoch: int) -> bool:
+    return store.exists(spark, _commit_path(out, epoch))
+
+
+def _commit_epoch(spark: SparkSession, out: str, epoch: int, attempt: str, ids: dict | None = None) -> None:
+    store.write_text(spark, _commit_path(out, epoch),
+                     json.dumps({"epoch": epoch, "attempt": attempt, "ids": ids or {}}))
+
+
+def read_epochs(spark: SparkSession, out: str, table: str, schema: str) -> DataFrame:
+    """Committed rows of one output table, with an ``epoch`` column."""
     path = f"{out}/{table}"
-    if not store.exists(spark, path):
-        if schema is None:
-            raise FileNotFoundError(path)
+    commits = f"{out}/{_COMMITS}"
+    if not (store.exists(spark, path) and store.exists(spark, commits)):
         return spark.createDataFrame([], f"{schema}, {_EPOCH} bigint")
-    return spark.read.parquet(path).withColumn(_EPOCH, F.col(_EPOCH).cast("bigint"))
+    done = spark.read.schema("epoch bigint, attempt string").json(commits)
+    rows = spark.read.parquet(path).withColumn(_EPOCH, F.col(_EPOCH).cast("bigint"))
+    return rows.join(done, [_EPOCH, "attempt"]).drop("attempt")
 
 
 def _ledger_before(spark: SparkSession, out: str, epoch: int, start: dict) -> dict:
-    """Last issued ids after the latest epoch before ``epoch``."""
-    path = f"{out}/_ids"
+    """Ids recorded by the latest committed epoch before ``epoch``."""
+    path = f"{out}/{_COMMITS}"
     if not store.exists(spark, path):
         return dict(start)
     p, fs = store._path(spark, path)
-    epochs = sorted(int(s.getPath().getName().split(".")[0]) for s in fs.listStatus(p)
-                    if s.getPath().getName().endswith(".json"))
+    epochs = sorted(int(st.getPath().getName().split(".")[0]) for st in fs.listStatus(p)
+                    if st.getPath().getName().endswith(".json"))
     earlier = [e for e in epochs if e < epoch]
     if not earlier:
         return dict(start)
-    return json.loads(store.read_text(spark, f"{path}/{earlier[-1]:012d}.json"))
-
-
-def _write_ledger(spark: SparkSession, out: str, epoch: int, ids: dict) -> None:
-    store.write_text(spark, f"{out}/_ids/{epoch:012d}.json", json.dumps(ids), overwrite=True)
+    return json.loads(store.read_text(spark, _commit_path(out, earlier[-1])))["ids"] or dict(start)
 
 
 def _latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -115,12 +138,15 @@ def stream_message_posts(spark: SparkSession, root: str, out: str, max_files: in
     start = {"message_id": max_value(t.messages, "message_id")}
 
     def handle(batch: DataFrame, epoch: int) -> None:
+        if _is_committed(spark, out, epoch):
+            return
+        attempt = _new_attempt()
         ids = _ledger_before(spark, out, epoch, start)
         result = workflow.post_messages(t, batch, last_message_id=ids["message_id"])
-        write_epoch(result.accepted, out, "accepted", epoch)
-        write_epoch(result.refused, out, "refused", epoch)
-        written = spark.read.parquet(_epoch_path(out, "accepted", epoch))
-        _write_ledger(spark, out, epoch, {"message_id": _max_or(written, "message_id", ids["message_id"])})
+        written = write_epoch(result.accepted, out, "accepted", epoch, attempt)
+        write_epoch(result.refused, out, "refused", epoch, attempt)
+        _commit_epoch(spark, out, epoch, attempt,
+                      {"message_id": _max_or(written, "message_id", ids["message_id"])})
 
     _run(_requests(stream_table(spark, root, "message_posts", max_files)), out, handle, "message_posts")
 
@@ -140,16 +166,18 @@ def stream_task_requests(spark: SparkSession, root: str, out: str, max_files: in
     start = {"task_id": max_value(t.tasks, "task_id")}
 
     def handle(batch: DataFrame, epoch: int) -> None:
+        if _is_committed(spark, out, epoch):
+            return
+        attempt = _new_attempt()
         ids = _ledger_before(spark, out, epoch, start)
         result = workflow.create_tasks(t, batch, last_task_id=ids["task_id"])
-        write_epoch(result.accepted, out, "accepted", epoch)
-        written = spark.read.parquet(_epoch_path(out, "accepted", epoch))
-        # A task and its assignments are written in the same epoch folder set.
-        write_epoch(written.select(*schemas.TASKS.fieldNames()), out, "tasks_added", epoch)
+        written = write_epoch(result.accepted, out, "accepted", epoch, attempt)
+        # A task and its assignments become visible together, with the epoch's commit.
+        write_epoch(written.select(*schemas.TASKS.fieldNames()), out, "tasks_added", epoch, attempt)
         write_epoch(written.select("task_id", F.explode("assigned_to").alias("assigned_to")),
-                    out, "task_assignments_added", epoch)
-        write_epoch(result.refused, out, "refused", epoch)
-        _write_ledger(spark, out, epoch, {"task_id": _max_or(written, "task_id", ids["task_id"])})
+                    out, "task_assignments_added", epoch, attempt)
+        write_epoch(result.refused, out, "refused", epoch, attempt)
+        _commit_epoch(spark, out, epoch, attempt, {"task_id": _max_or(written, "task_id", ids["task_id"])})
 
     _run(_requests(stream_table(spark, root, "task_requests", max_files)), out, handle, "task_requests")
 
@@ -174,13 +202,17 @@ def stream_signups(spark: SparkSession, root: str, out: str, max_files: int | No
     users = read_tables(spark, root).users
 
     def handle(batch: DataFrame, epoch: int) -> None:
+        if _is_committed(spark, out, epoch):
+            return
+        attempt = _new_attempt()
         judged = accounts.prejudge_signups(users, batch)
         final = F.coalesce(F.col("_early"), F.when(F.col("_stored"), F.lit("name_taken")))
         write_epoch(judged.where(final.isNull()).select(
             "request_id", "username", accounts.X.password_digest("password").alias("password"),
-            F.coalesce(F.col("role"), F.lit("member")).alias("role")), out, "candidates", epoch)
+            F.coalesce(F.col("role"), F.lit("member")).alias("role")), out, "candidates", epoch, attempt)
         write_epoch(judged.where(final.isNotNull()).select("request_id", "username", final.alias("reject_reason")),
-                    out, "refused", epoch)
+                    out, "refused", epoch, attempt)
+        _commit_epoch(spark, out, epoch, attempt)
 
     _run(_requests(stream_table(spark, root, "signup_requests", max_files)), out, handle, "signups")
 
@@ -217,21 +249,26 @@ def stream_status_changes(spark: SparkSession, root: str, out: str, max_files: i
     start = {"message_id": max_value(t.messages, "message_id")}
 
     def handle(batch: DataFrame, epoch: int) -> None:
+        if _is_committed(spark, out, epoch):
+            return
+        attempt = _new_attempt()
         judged = workflow.judge_status_changes(t, batch)
         write_epoch(judged.where(F.col("reject_reason").isNotNull())
-                    .select("request_id", "actor", "task_id", "reject_reason"), out, "refused", epoch)
-        write_epoch(judged.where(F.col("reject_reason").isNull())
-                    .select("request_id", "requested_at", "task_id", "new_status"), out, "allowed", epoch)
-        allowed = read_epochs(spark, out, "allowed").where(F.col(_EPOCH) <= epoch).drop(_EPOCH)
-        touched = spark.read.parquet(_epoch_path(out, "allowed", epoch)).select("task_id").distinct()
-        history = allowed.join(touched, "task_id", "left_semi").dropDuplicates(["request_id"])
+                    .select("request_id", "actor", "task_id", "reject_reason"), out, "refused", epoch, attempt)
+        now = write_epoch(judged.where(F.col("reject_reason").isNull())
+                          .select("request_id", "requested_at", "task_id", "new_status"),
+                          out, "allowed", epoch, attempt)
+        earlier = read_epochs(spark, out, "allowed", _ALLOWED_COLUMNS).where(F.col(_EPOCH) < epoch).drop(_EPOCH)
+        touched = now.select("task_id").distinct()
+        history = (earlier.join(touched, "task_id", "left_semi").unionByName(now)
+                   .dropDuplicates(["request_id"]))
         ids = _ledger_before(spark, out, epoch, start)
-        applied = workflow.audited_changes(history, t.tasks, ids["message_id"])
-        write_epoch(applied, out, "applied", epoch)
+        applied = write_epoch(workflow.audited_changes(history, t.tasks, ids["message_id"]),
+                              out, "applied", epoch, attempt)
         final = history.groupBy("task_id").agg(F.max_by("new_status", "request_id").alias("status"))
-        write_epoch(final, out, "task_status", epoch)
-        written = spark.read.parquet(_epoch_path(out, "applied", epoch))
-        _write_ledger(spark, out, epoch, {"message_id": _max_or(written, "message_id", ids["message_id"])})
+        write_epoch(final, out, "task_status", epoch, attempt)
+        _commit_epoch(spark, out, epoch, attempt,
+                      {"message_id": _max_or(applied, "message_id", ids["message_id"])})
 
     _run(_requests(stream_table(spark, root, "status_changes", max_files)), out, handle, "status_changes")
 
@@ -278,7 +315,11 @@ def live_thread_stats(spark: SparkSession, root: str, out: str, max_files: int |
                         F.col("_last.sender").alias("last_sender"), "system_messages"))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch, out, "threads", epoch)
+        if _is_committed(spark, out, epoch):
+            return
+        attempt = _new_attempt()
+        write_epoch(batch, out, "threads", epoch, attempt)
+        _commit_epoch(spark, out, epoch, attempt)
 
     query = (counters.writeStream.outputMode("update").foreachBatch(handle)
              .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
@@ -321,7 +362,11 @@ def hourly_login_failures(spark: SparkSession, root: str, out: str, max_files: i
                       "failures", "attempts"))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch, out, "hours", epoch)
+        if _is_committed(spark, out, epoch):
+            return
+        attempt = _new_attempt()
+        write_epoch(batch, out, "hours", epoch, attempt)
+        _commit_epoch(spark, out, epoch, attempt)
 
     query = (hourly.writeStream.outputMode("update").foreachBatch(handle)
              .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
@@ -350,7 +395,11 @@ def live_user_task_stats(spark: SparkSession, root: str, out: str, max_files: in
               .select("task_id", F.col("_w.new_status").alias("status")))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch, out, "task_status", epoch)
+        if _is_committed(spark, out, epoch):
+            return
+        attempt = _new_attempt()
+        write_epoch(batch, out, "task_status", epoch, attempt)
+        _commit_epoch(spark, out, epoch, attempt)
 
     query = (latest.writeStream.outputMode("update").foreachBatch(handle)
              .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())

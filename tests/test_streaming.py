@@ -136,3 +136,14 @@ def test_live_thread_stats_with_late_rows(spark, tmp_path, data_dir):
         streams.live_thread_stats(spark, str(root), out, max_files=1)
     want = stats.thread_summary(read_tables(spark, str(data_dir / "odd")).messages)
     assert sorted(streams.thread_stats_view(spark, out).collect()) == sorted(want.collect())
+
+
+def test_uncommitted_attempts_are_ignored(spark, tmp_path):
+    out = str(tmp_path / "out")
+    rows = spark.createDataFrame([(1, "a")], "task_id bigint, status string")
+    streams.write_epoch(rows, out, "task_status", 0, "a1")
+    streams._commit_epoch(spark, out, 0, "a1")
+    # A stopped attempt at the next micro-batch leaves files but no commit.
+    streams.write_epoch(spark.createDataFrame([(1, "b")], "task_id bigint, status string"), out, "task_status", 1, "a2")
+    got = streams.read_epochs(spark, out, "task_status", "task_id bigint, status string").collect()
+    assert [(r["task_id"], r["status"], r["epoch"]) for r in got] == [(1, "a", 0)]
