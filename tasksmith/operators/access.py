@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from tasksmith.sources.tables import Tables
 
-TASK_ACTIONS = ["view_task", "post_message", "change_status"]
-
-
 def with_task_facts(requests: DataFrame, t: Tables, actor: str, task: str = "task_id") -> DataFrame:
     """Add the facts the matrix needs for (actor, task) pairs.
 

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tasksmith.operators import accounts, diff, replay, workflow
+from tasksmith.operators.ranking import max_value
 from tasksmith.plans.reports import iso_text
 from tasksmith.session import fresh_root
 from tasksmith.sources import store
@@ -45,18 +46,13 @@ def _write_result(spark: SparkSession, label: str, result: workflow.WriteResult,
     accepted = _read(spark, out, "accepted")
     info = {}
     if result.prior_task_id is not None:
-        info["last_task_id"] = _max(accepted, "task_id", result.prior_task_id)
+        info["last_task_id"] = max_value(accepted, "task_id", result.prior_task_id)
     if result.prior_message_id is not None:
-        info["last_message_id"] = _max(accepted, "message_id", result.prior_message_id)
+        info["last_message_id"] = max_value(accepted, "message_id", result.prior_message_id)
     store.commit(spark, out, info)
     return out
 
 
-def _max(df: DataFrame, col: str, default: int) -> int:
-    got = df.agg({col: "max"}).first()[0]
-    return default if got is None else int(got)
-
-
 def create_tasks(spark: SparkSession, root: str) -> DataFrame:
     result = workflow.create_tasks(read_tables(spark, root), read_requests(spark, root, "task_requests"))
     out = _write_result(spark, "create_tasks", result, ["tasks", "task_assignments"])

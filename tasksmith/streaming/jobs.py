@@ -123,10 +123,6 @@ def _run(stream: DataFrame, out: str, handler, name: str) -> None:
     query.awaitTermination()
 
 
-def _max_or(df: DataFrame, col: str, default: int) -> int:
-    return max_value(df, col, default=default)
-
-
 # --- message posts -----------------------------------------------------------------------------
 
 _POST_COLUMNS = ("request_id bigint, message_id bigint, task_id bigint, sender string, message string, "
@@ -146,7 +142,7 @@ def stream_message_posts(spark: SparkSession, root: str, out: str, max_files: in
         written = write_epoch(result.accepted, out, "accepted", epoch, attempt)
         write_epoch(result.refused, out, "refused", epoch, attempt)
         _commit_epoch(spark, out, epoch, attempt,
-                      {"message_id": _max_or(written, "message_id", ids["message_id"])})
+                      {"message_id": max_value(written, "message_id", ids["message_id"])})
 
     _run(_requests(stream_table(spark, root, "message_posts", max_files)), out, handle, "message_posts")
 
@@ -177,7 +173,7 @@ def stream_task_requests(spark: SparkSession, root: str, out: str, max_files: in
         write_epoch(written.select("task_id", F.explode("assigned_to").alias("assigned_to")),
                     out, "task_assignments_added", epoch, attempt)
         write_epoch(result.refused, out, "refused", epoch, attempt)
-        _commit_epoch(spark, out, epoch, attempt, {"task_id": _max_or(written, "task_id", ids["task_id"])})
+        _commit_epoch(spark, out, epoch, attempt, {"task_id": max_value(written, "task_id", ids["task_id"])})
 
     _run(_requests(stream_table(spark, root, "task_requests", max_files)), out, handle, "task_requests")
 
@@ -268,7 +264,7 @@ def stream_status_changes(spark: SparkSession, root: str, out: str, max_files: i
         final = history.groupBy("task_id").agg(F.max_by("new_status", "request_id").alias("status"))
         write_epoch(final, out, "task_status", epoch, attempt)
         _commit_epoch(spark, out, epoch, attempt,
-                      {"message_id": _max_or(applied, "message_id", ids["message_id"])})
+                      {"message_id": max_value(applied, "message_id", ids["message_id"])})
 
     _run(_requests(stream_table(spark, root, "status_changes", max_files)), out, handle, "status_changes")
 

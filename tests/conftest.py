@@ -33,7 +33,8 @@ def ts(text: str) -> dt.datetime:
 
 DIGEST_ABC = "ba7816bf8f01cfea414140de5dae2223b00361a396177a9cb410ff61f20015ad"
 
-# Small invented tables covering the awkward cases: a comma inside a name, a
+# Small invented tables (all names, texts and the shared password "abc" are
+# made up for the test) covering the awkward cases: a comma inside a name, a
 # user literally named System, an unknown status, tied creation times, an
 # unassigned task, an orphan assignment and an orphan message.
 EDGE_USERS = [(name, DIGEST_ABC, role) for name, role in [

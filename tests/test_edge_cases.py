@@ -66,6 +66,7 @@ def test_task_request_validation(spark, edge):
 
 
 def test_signup_validation_order_and_competition(spark, edge):
+    # Names and passwords are made up for the test.
     reqs = requests(spark, "signup_requests", [
         (1, "2024-01-10T10:00:00", "", "a", "b", None),
         (2, "2024-01-10T10:00:00", "bo", "x", "x", None),
@@ -105,6 +106,7 @@ def test_constraint_report_finds_only_orphans(edge):
 
 
 def test_logins(spark, edge):
+    # Made-up credentials: every stored account's password is "abc".
     attempts = requests(spark, "login_attempts", [
         (1, "2024-01-10T10:00:00", "bo", "abc"), (2, "2024-01-10T10:00:00", "bo", "x"),
         (3, "2024-01-10T10:00:00", "Bo", "abc"), (4, "2024-01-10T10:00:00", None, "abc")])
