@@ -311,3 +311,31 @@ SELECT u.username, replace(upper(substr(u.username, 1, 1)), 'ẞ', 'SS') AS init
 FROM users u LEFT JOIN c ON c.username = u.username
 WHERE u.role = 'member'
 """
+
+
+def overdue_tasks(t: Tables, as_of) -> DataFrame:
+    """Tasks due before ``as_of`` (a date) whose status is not exactly ``completed``.
+
+    Each row carries the sorted assignees and how many days it is overdue, so a
+    boss can chase the oldest first.
+    """
+    day = F.lit(as_of).cast("date")
+    late = t.tasks.where((F.col("due_date") < day) & ~F.coalesce(F.col("status") == "completed", F.lit(False)))
+    names = (t.task_assignments.where(F.col("assigned_to").isNotNull()).groupBy("task_id")
+             .agg(F.sort_array(F.collect_set("assigned_to")).alias("assigned_to")))
+    return (late.join(names, "task_id", "left")
+            .select("task_id", "title", "assigned_by", F.coalesce("assigned_to", _empty_names()).alias("assigned_to"),
+                    "due_date", "status", F.datediff(day, F.col("due_date")).cast("bigint").alias("days_overdue")))
+
+
+# The date the registered overdue report is taken on; both sides use it.
+OVERDUE_AS_OF = "2026-12-31"
+
+OVERDUE_TASKS_SQL = """
+SELECT t.task_id, t.title, t.assigned_by,
+       coalesce((SELECT list(DISTINCT a.assigned_to ORDER BY a.assigned_to) FROM task_assignments a
+                 WHERE a.task_id = t.task_id AND a.assigned_to IS NOT NULL), []) AS assigned_to,
+       t.due_date, t.status, CAST(DATE '2026-12-31' - t.due_date AS BIGINT) AS days_overdue
+FROM tasks t
+WHERE t.due_date < DATE '2026-12-31' AND NOT coalesce(t.status = 'completed', false)
+"""

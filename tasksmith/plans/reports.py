@@ -223,3 +223,7 @@ SELECT task_id, title, description, assigned_by, strftime(due_date, '%Y-%m-%d')
        {_ISO_SQL.format(c='created_at')} AS created_at_text
 FROM tasks
 """
+
+
+def overdue_tasks(spark: SparkSession, root: str, as_of: str = boards.OVERDUE_AS_OF) -> DataFrame:
+    return boards.overdue_tasks(read_tables(spark, root), as_of)

@@ -54,6 +54,7 @@ CASES = {
     "message_counts": (reports.message_counts, joins.MESSAGE_COUNTS_SQL),
     "username_exists": (reports.username_exists, joins.USERNAME_EXISTS_SQL),
     "task_cards": (reports.task_cards, boards.TASK_CARDS_SQL),
+    "overdue_tasks": (reports.overdue_tasks, boards.OVERDUE_TASKS_SQL),
     "member_profile": (reports.member_profile, boards.MEMBER_PROFILE_SQL),
     "username_case_collisions": (reports.username_case_collisions, quality.USERNAME_CASE_COLLISIONS_SQL),
     "table_profile": (reports.table_profile, quality.TABLE_PROFILE_SQL),
