@@ -61,7 +61,8 @@ def display_timestamp_text(col: Column | str) -> Column:
     head = F.substring_index(c, ".", 1)
     parts = [F.regexp_extract(head, _LOOSE_ISO, i) for i in range(1, 7)]
     matched = head.rlike(_LOOSE_ISO)
-    nums = [F.when(matched, p.cast("int")) for p in parts]
+    # try_cast: a digit run too long for an int is simply not a valid date.
+    nums = [F.when(matched, p.try_cast("int")) for p in parts]
     parsed = F.when(
         matched & (nums[5] < 60),
         F.try_make_timestamp_ntz(nums[0], nums[1], nums[2], nums[3], nums[4], nums[5]))
