@@ -38,7 +38,8 @@ def task_status_as_of(tasks: DataFrame, messages: DataFrame, at: dt.datetime) ->
     that, the first later transition gives its old status; failing both, the
     stored status stands.
     """
-    t = F.lit(at).cast("timestamp_ntz")
+    # From ISO text, so no time zone (of this process or the session) applies.
+    t = F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
     per_task = transitions(messages).groupBy("task_id").agg(
         F.max(F.when(F.col("changed_at") <= t, F.struct("changed_at", "message_id", "to_status"))).alias("b"),
         F.min(F.when(F.col("changed_at") > t, F.struct("changed_at", "message_id", "from_status"))).alias("a"))
