@@ -31,15 +31,27 @@ _BEFORE = "__before"
 _ROW = "__row"
 
 
+# Rows per range partition when the count is chosen from the input size.
+ROWS_PER_RANGE = 1_000_000
+
+
 def _ranged(df: DataFrame, sort_cols: list[Column], partitions: int | None) -> DataFrame:
-    """Range-partition ``df`` and pin each row's partition id in a checkpoint."""
+    """Range-partition ``df`` and pin each row's partition id in a checkpoint.
+
+    The input is cached so its row count, range sampling, the shuffle and
+    the checkpoint write evaluate it once; the caches are released once the
+    copy exists. Without an explicit count, partitions hold about
+    ``ROWS_PER_RANGE`` rows each, capped by ``spark.sql.shuffle.partitions``,
+    so a small batch is not spread over thousands of empty tasks.
+    """
     checkpoint_dir(df.sparkSession)
-    n = partitions or shuffle_partitions(df.sparkSession)
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if partitions:
+        n = partitions
+    else:
+        n = max(1, min(shuffle_partitions(df.sparkSession), -(-source.count() // ROWS_PER_RANGE)))
     # An explicit partition count is never coalesced by adaptive execution, so
     # partition ids follow the range order.
-    # The input is cached so range sampling, the shuffle and the checkpoint
-    # write evaluate it once; the caches are released once the copy exists.
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = source.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols) \
         .withColumn(_P, F.spark_partition_id()).withColumn(_ROW, F.monotonically_increasing_id()) \
         .persist(StorageLevel.MEMORY_AND_DISK)
