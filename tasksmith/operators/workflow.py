@@ -349,3 +349,74 @@ SELECT request_id, CAST((SELECT max(task_id) FROM tasks) + k AS BIGINT) AS task_
        'System updated: Task self-assigned by ' || actor AS message
 FROM n
 """
+
+REJECTION_SUMMARY_SQL = """
+WITH su AS (SELECT DISTINCT request_id, username, password, confirm_password FROM signup_requests),
+su_e AS (
+  SELECT *, CASE WHEN coalesce(password, '') <> coalesce(confirm_password, '') THEN 'password_mismatch'
+                 WHEN coalesce(username, '') = '' OR coalesce(password, '') = '' THEN 'empty_field' END AS early,
+         username IN (SELECT username FROM users) AS stored
+  FROM su
+), su_w AS (SELECT username, min(request_id) AS winner FROM su_e WHERE early IS NULL AND NOT stored GROUP BY username),
+su_r AS (
+  SELECT 'signup_requests' AS feed,
+         coalesce(e.early, CASE WHEN e.stored OR e.request_id <> w.winner THEN 'name_taken' END) AS reason
+  FROM su_e e LEFT JOIN su_w w ON w.username = e.username
+),
+tr AS (SELECT DISTINCT ON (request_id) * FROM task_requests),
+tr_bad AS (
+  SELECT request_id, bool_or(m.username IS NULL) AS bad
+  FROM (SELECT request_id, unnest(assigned_to) AS name FROM tr) e
+  LEFT JOIN (SELECT DISTINCT username FROM users WHERE role = 'member') m ON m.username = e.name
+  GROUP BY request_id
+),
+tr_r AS (
+  SELECT 'task_requests' AS feed,
+    CASE WHEN u.role IS NULL OR u.role = 'database' THEN 'not_allowed'
+         WHEN coalesce(length(r.title), 0) = 0 OR coalesce(length(r.description), 0) = 0
+              OR r.assigned_to IS NULL OR len(r.assigned_to) = 0 THEN 'missing_field'
+         WHEN coalesce(b.bad, false) THEN 'assignee_not_member'
+         WHEN r.due_date IS NULL OR r.due_date < CAST(r.requested_at AS DATE) THEN 'due_date_invalid' END AS reason
+  FROM tr r LEFT JOIN users u ON u.username = r.actor LEFT JOIN tr_bad b ON b.request_id = r.request_id
+),
+sa AS (SELECT DISTINCT request_id, requested_at, actor, title, description, due_date FROM self_assign_requests),
+sa_r AS (
+  SELECT 'self_assign_requests' AS feed,
+    CASE WHEN u.role IS NULL OR u.role = 'database' THEN 'not_allowed'
+         WHEN coalesce(length(r.title), 0) = 0 OR coalesce(length(r.description), 0) = 0 THEN 'missing_field'
+         WHEN r.due_date IS NULL OR r.due_date < CAST(r.requested_at AS DATE) THEN 'due_date_invalid' END AS reason
+  FROM sa r LEFT JOIN users u ON u.username = r.actor
+),
+sc AS (SELECT DISTINCT request_id, actor, task_id, new_status FROM status_changes),
+sc_r AS (
+  SELECT 'status_changes' AS feed,
+    CASE WHEN t.task_id IS NULL THEN 'task_not_found'
+         WHEN u.role IS NULL THEN 'unknown_actor'
+         WHEN u.role = 'database' THEN 'not_allowed'
+         WHEN u.role <> 'boss' AND NOT EXISTS (SELECT 1 FROM task_assignments a
+              WHERE a.task_id = r.task_id AND a.assigned_to = r.actor) THEN 'not_assignee'
+         WHEN r.new_status IS NULL OR r.new_status NOT IN ('pending', 'in_progress', 'completed', 'followup_needed')
+              THEN 'invalid_status' END AS reason
+  FROM sc r LEFT JOIN users u ON u.username = r.actor LEFT JOIN tasks t ON t.task_id = r.task_id
+),
+mp AS (SELECT DISTINCT request_id, task_id, sender, message, message_type FROM message_posts),
+mp_f AS (
+  SELECT r.*, coalesce(r.message_type, 'user') AS typ, u.role, t.task_id IS NOT NULL AS ex, t.assigned_by AS creator,
+         EXISTS (SELECT 1 FROM task_assignments a WHERE a.task_id = r.task_id) AS has_rows,
+         EXISTS (SELECT 1 FROM task_assignments a WHERE a.task_id = r.task_id AND a.assigned_to = r.sender) AS asg
+  FROM mp r LEFT JOIN users u ON u.username = r.sender LEFT JOIN tasks t ON t.task_id = r.task_id
+),
+mp_r AS (
+  SELECT 'message_posts' AS feed,
+    CASE WHEN typ NOT IN ('user', 'system') THEN 'invalid_type'
+         WHEN typ = 'user' AND coalesce(length(message), 0) = 0 THEN 'empty_message'
+         WHEN typ = 'user' AND NOT coalesce(ex AND (role = 'boss' OR (role IS NOT NULL AND role NOT IN ('boss', 'database')
+              AND (asg OR (creator = sender AND has_rows)))), false) THEN 'not_allowed' END AS reason
+  FROM mp_f
+)
+SELECT feed, reason, CAST(count(*) AS BIGINT) AS requests
+FROM (SELECT * FROM su_r UNION ALL SELECT * FROM tr_r UNION ALL SELECT * FROM sa_r
+      UNION ALL SELECT * FROM sc_r UNION ALL SELECT * FROM mp_r)
+WHERE reason IS NOT NULL
+GROUP BY feed, reason
+"""

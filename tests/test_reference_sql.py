@@ -45,6 +45,7 @@ CASES = {
     "set_task_status": (writes.set_task_status, workflow.SET_TASK_STATUS_SQL),
     "change_status_audited": (writes.change_status_audited, workflow.CHANGE_STATUS_AUDITED_SQL),
     "post_messages": (writes.post_messages, workflow.POST_MESSAGES_SQL),
+    "rejection_summary": (reports.rejection_summary, workflow.REJECTION_SUMMARY_SQL),
     "team_members": (reports.team_members, joins.TEAM_MEMBERS_SQL),
     "user_directory": (reports.user_directory, joins.USER_DIRECTORY_SQL),
     "assigned_tasks": (reports.assigned_tasks, joins.ASSIGNED_TASKS_SQL),
