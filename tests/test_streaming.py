@@ -147,3 +147,50 @@ def test_uncommitted_attempts_are_ignored(spark, tmp_path):
     streams.write_epoch(spark.createDataFrame([(1, "b")], "task_id bigint, status string"), out, "task_status", 1, "a2")
     got = streams.read_epochs(spark, out, "task_status", "task_id bigint, status string").collect()
     assert [(r["task_id"], r["status"], r["epoch"]) for r in got] == [(1, "a", 0)]
+
+
+def _time_ordered_parts(source: Path, root: Path, feed: str, parts: int) -> list[Path]:
+    """Stored tables copied; the feed cut into time-ordered files, last one repeating rows."""
+    root.mkdir(parents=True, exist_ok=True)
+    for name in STORED:
+        shutil.copy(source / f"{name}.parquet", root / f"{name}.parquet")
+    table = pq.read_table(source / f"{feed}.parquet")
+    table = table.filter(pc.is_valid(table["requested_at"]))
+    table = table.take(pc.sort_indices(table, sort_keys=[("requested_at", "ascending")]))
+    step = -(-table.num_rows // parts)
+    files = []
+    for i in range(parts):
+        chunk = table.slice(i * step, step)
+        if i == parts - 1:
+            chunk = pa_concat(chunk, chunk.slice(0, 5))
+        path = root.parent / f"{feed}-t{i}.parquet"
+        pq.write_table(chunk, path)
+        files.append(path)
+    (root / f"{feed}.parquet").mkdir()
+    return files
+
+
+def test_hourly_failures_across_restarts(spark, tmp_path, data_dir):
+    from conftest import duckdb_rows, spark_rows
+
+    root = tmp_path / "root"
+    files = _time_ordered_parts(data_dir / "odd", root, "login_attempts", 3)
+    out = str(tmp_path / "out")
+    _restarted(spark, streams.hourly_login_failures, root, "login_attempts", files, out)
+    got = spark_rows(streams.hourly_failures_view(spark, out))
+    odd = data_dir / "odd"
+    sql = streams.HOURLY_LOGIN_FAILURES_SQL.replace(
+        "FROM login_attempts",
+        "FROM (SELECT * FROM login_attempts WHERE requested_at IS NOT NULL AND request_id IS NOT NULL)")
+    assert got == duckdb_rows(odd, sql)
+
+
+def test_live_user_counters_across_restarts(spark, staged, tmp_path, data_dir):
+    root, files = staged("status_changes")
+    out = str(tmp_path / "out")
+    _restarted(spark, streams.live_user_task_stats, root, "status_changes", files, out)
+    odd = str(data_dir / "odd")
+    t = read_tables(spark, odd)
+    raw = spark.read.parquet(str(data_dir / "odd" / "status_changes.parquet")).where("request_id IS NOT NULL")
+    want = stats.user_task_stats(t.with_table("tasks", workflow.set_task_status(t.tasks, raw)))
+    assert sorted(streams.user_task_stats_view(spark, str(root), out).collect()) == sorted(want.collect())
