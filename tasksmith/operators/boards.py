@@ -139,24 +139,34 @@ def task_cards(t: Tables) -> DataFrame:
         F.transform(F.coalesce("_thread", empty), card_item).alias("thread"))
 
 
-def member_profile(t: Tables, stats: DataFrame) -> DataFrame:
+def member_profile(t: Tables) -> DataFrame:
     """Team overview: every member with initial, board tasks and counters.
 
-    ``stats`` is :func:`tasksmith.operators.stats.user_task_stats` output.
+    One join of assignments to tasks feeds both parts: exploded into viewers
+    it gives each member's board tasks, and grouped by assignee it gives the
+    counters (assignments to existing tasks, as ``user_task_stats`` counts).
     """
     members = t.users.where(F.col("role") == "member").select("username")
+    joined = t.task_assignments.join(
+        t.tasks.select("task_id", "assigned_by", "title", "status", "created_at"), "task_id")
+    viewers = F.explode(F.array_distinct(F.array("assigned_to", "assigned_by")))
     item = F.struct("created_at", "task_id", "title", X.status_label("status").alias("status_label"))
-    lists = (visible_assignments(t).select(F.col("viewer").alias("username"), "task_id")
+    board = (joined.select(viewers.alias("username"), "task_id", "title", "status", "created_at")
              .join(members, "username", "left_semi")
-             .join(t.tasks.select("task_id", "title", "status", "created_at"), "task_id")
-             .groupBy("username").agg(F.sort_array(F.collect_list(item), asc=False).alias("_tasks")))
+             .dropDuplicates(["username", "task_id"]))
+    lists = board.groupBy("username").agg(F.sort_array(F.collect_list(item), asc=False).alias("_tasks"))
+    counters = (joined.groupBy(F.col("assigned_to").alias("username"))
+                .agg(F.count(F.lit(1)).alias("total"),
+                     *[F.count_if(F.col("status") == s).alias(s)
+                       for s in ["completed", "in_progress", "pending", "followup_needed"]]))
     empty = F.array().cast("array<struct<task_id:bigint,title:string,status_label:string>>")
     shown = F.transform("_tasks", lambda x: F.struct(
         x["task_id"].alias("task_id"), x["title"].alias("title"), x["status_label"].alias("status_label")))
-    return (members.join(lists, "username", "left").join(stats, "username", "left")
+    return (members.join(lists, "username", "left").join(counters, "username", "left")
             .select("username", X.user_initial("username").alias("initial"),
                     F.coalesce(shown, empty).alias("tasks"),
-                    "total", "completed", "in_progress", "pending", "followup_needed"))
+                    F.coalesce("total", F.lit(0)).alias("total"),
+                    "completed", "in_progress", "pending", "followup_needed"))
 
 
 def unassigned_tasks(t: Tables) -> DataFrame:

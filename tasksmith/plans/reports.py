@@ -37,8 +37,7 @@ def task_cards(spark: SparkSession, root: str) -> DataFrame:
 
 
 def member_profile(spark: SparkSession, root: str) -> DataFrame:
-    t = read_tables(spark, root)
-    return boards.member_profile(t, stats.user_task_stats(t))
+    return boards.member_profile(read_tables(spark, root))
 
 
 def user_task_stats(spark: SparkSession, root: str) -> DataFrame:
