@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from tasksmith import schemas
 
-_DISPLAY_PATTERN = "MMM dd 'at' hh:mm a"
-_ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
 # ISO date-time text with one or more digits per field, as the display rule accepts.
 _LOOSE_ISO = r"^([0-9]+)-([0-9]+)-([0-9]+)T([0-9]+):([0-9]+):([0-9]+)$"
 _AUDIT_PREFIX = "System updated: Task status changed from "
@@ -31,22 +29,44 @@ def password_digest(col: Column | str) -> Column:
     return F.sha2(_c(col), 256)
 
 
+# English month abbreviations for display, January first.
+MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+
+
+def _two(col: Column) -> Column:
+    return F.lpad(col.cast("string"), 2, "0")
+
+
 def display_time(col: Column | str) -> Column:
-    """Render a timestamp like ``Jan 01 at 12:05 AM``."""
-    return F.date_format(_c(col), _DISPLAY_PATTERN)
+    """Render a zone-less timestamp like ``Jan 01 at 12:05 AM``.
+
+    Built from the stored fields, so no session time zone (and no daylight
+    saving gap) can shift the wall-clock time shown.
+    """
+    c = _c(col)
+    hour = F.hour(c)
+    month = F.element_at(F.array(*[F.lit(m) for m in MONTHS]), F.month(c))
+    hour12 = F.pmod(hour + 11, F.lit(12)) + 1
+    return F.when(c.isNotNull(), F.concat(
+        month, F.lit(" "), _two(F.dayofmonth(c)), F.lit(" at "), _two(hour12), F.lit(":"), _two(F.minute(c)),
+        F.when(hour < 12, F.lit(" AM")).otherwise(F.lit(" PM"))))
 
 
 def iso_text(col: Column | str) -> Column:
-    """ISO text of a timestamp: seconds, then six fraction digits unless zero."""
-    c = _c(col)
-    fraction = F.date_format(c, "SSSSSS")
-    return F.when(c.isNull(), F.lit(None)).otherwise(
-        F.concat(F.date_format(c, _ISO_SECONDS),
-                 F.when(fraction == "000000", F.lit("")).otherwise(F.concat(F.lit("."), fraction))))
+    """ISO text of a zone-less timestamp: seconds, then six fraction digits unless zero.
+
+    Casting a ``timestamp_ntz`` to text is zone-free and drops trailing zero
+    digits of the fraction, which are padded back to six.
+    """
+    text = _c(col).cast("string")
+    base = F.regexp_replace(F.substring(text, 1, 19), " ", "T")
+    fraction = F.when(text.contains("."), F.concat(F.lit("."), F.rpad(F.substring_index(text, ".", -1), 6, "0")))
+    return F.concat(base, F.coalesce(fraction, F.lit("")))
 
 
 def iso_date_text(col: Column | str) -> Column:
-    return F.date_format(_c(col), "yyyy-MM-dd")
+    """``yyyy-MM-dd`` text of a date, without going through any time zone."""
+    return _c(col).cast("string")
 
 
 def display_timestamp_text(col: Column | str) -> Column:

@@ -70,3 +70,17 @@ def test_audit_transition(spark, text, parsed):
     df = spark.createDataFrame([(text,)], "m string")
     old, new = X.audit_transition("m")
     assert tuple(df.select(old, new).first()) == parsed
+
+
+def test_display_ignores_session_zone(spark):
+    # 02:30 on this day does not exist in Los Angeles (clocks jump to 03:00).
+    gap = dt.datetime(2026, 3, 8, 2, 30, 0, 250000)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([(gap, dt.date(2026, 3, 8))], "t timestamp_ntz, d date")
+        row = df.select(X.display_time("t").alias("a"), X.iso_text("t").alias("b"),
+                        X.iso_date_text("d").alias("c")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert tuple(row) == ("Mar 08 at 02:30 AM", "2026-03-08T02:30:00.250000", "2026-03-08")
