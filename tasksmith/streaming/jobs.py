@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tasksmith import schemas
 from tasksmith.operators import accounts, stats, workflow
-from tasksmith.operators.ranking import max_value
+from tasksmith.operators.ranking import max_value, number_rows
 from tasksmith.session import fresh_root
 from tasksmith.sources import store
 from tasksmith.sources.tables import read_tables, table_path
@@ -232,41 +232,116 @@ _APPLIED_COLUMNS = ("request_id bigint, message_id bigint, task_id bigint, old_s
                     "message string, timestamp timestamp_ntz")
 
 
-def stream_status_changes(spark: SparkSession, root: str, out: str, max_files: int | None = None) -> None:
-    """Apply audited status changes, re-chaining every task a batch touches.
+_CHAIN_OUT = ("kind string, request_id long, task_id long, actor string, requested_at timestamp_ntz, "
+              "old_status string, new_status string, reject_reason string")
+_CHAIN_STATE = "ids array<long>, ats array<long>, news array<string>"
+
+
+def _chain_function():
+    """The per-task state function, built here so it is shipped by value.
+
+    Python workers then need nothing from this package to run it.
+    """
+    columns = ["kind", "request_id", "task_id", "actor", "requested_at", "old_status", "new_status",
+               "reject_reason"]
+
+    def _chain_task(key, batches, state):
+        """Keep one task's allowed status requests in state; emit its chain when touched.
+
+        Refused requests pass straight through. Allowed ones are merged with
+        those already held (a re-delivered id counts once), ordered by request
+        id, and chained: each change's old status is the previous allowed new
+        status, or the stored status for the first. Changes equal to their old
+        status are no-ops. The whole current chain is emitted, plus one
+        ``touched`` row carrying the task's final status.
+        """
+        import pandas as pd
+
+        frames = [b for b in batches if len(b)]
+        rows = pd.concat(frames) if frames else pd.DataFrame()
+        if not len(rows):
+            return
+        rows = rows.drop_duplicates("request_id")
+        refused = rows[rows["reject_reason"].notna()]
+        if len(refused):
+            yield refused.assign(kind="refused", old_status=None)[columns]
+        allowed = rows[rows["reject_reason"].isna()]
+        if not len(allowed) or key[0] is None:
+            return
+        if state.exists:
+            ids, ats, news = state.get
+            held = pd.DataFrame({"request_id": list(ids), "at": list(ats), "new_status": list(news)})
+        else:
+            held = pd.DataFrame({"request_id": [], "at": [], "new_status": []})
+        fresh = pd.DataFrame({"request_id": allowed["request_id"].astype("int64"),
+                              "at": allowed["requested_at"].astype("datetime64[us]").astype("int64"),
+                              "new_status": allowed["new_status"]})
+        held = pd.concat([held, fresh]).drop_duplicates("request_id").sort_values("request_id")
+        held["request_id"] = held["request_id"].astype("int64")
+        held["at"] = held["at"].astype("int64")
+        state.update((held["request_id"].tolist(), held["at"].tolist(), held["new_status"].tolist()))
+        stored = allowed["_stored"].iloc[0]
+        old = held["new_status"].shift(1)
+        old.iloc[0] = stored
+        chain = held.assign(old_status=old.values)
+        applied = chain[chain["new_status"] != chain["old_status"]]
+        out = pd.DataFrame({
+            "kind": "applied", "request_id": applied["request_id"], "task_id": key[0], "actor": None,
+            "requested_at": pd.to_datetime(applied["at"], unit="us"), "old_status": applied["old_status"],
+            "new_status": applied["new_status"], "reject_reason": None})
+        touched = pd.DataFrame({
+            "kind": ["touched"], "request_id": [int(held["request_id"].iloc[-1])], "task_id": [key[0]], "actor": [None],
+            "requested_at": [pd.NaT], "old_status": [None], "new_status": [held["new_status"].iloc[-1]],
+            "reject_reason": [None]})
+        yield pd.concat([out, touched])[columns]
+
+    return _chain_task
+
 
-    Permission and domain checks depend only on the stored tables, so they
-    are settled per request. A task's chain depends on every earlier request
-    to it, including ones that arrive late, so each batch recomputes the
-    chains of the tasks it touches from all allowed requests seen so far and
-    writes them as the tasks' new version, with fresh audit message ids.
+def stream_status_changes(spark: SparkSession, root: str, out: str, max_files: int | None = None) -> None:
+    """Apply audited status changes, keeping each task's chain in streaming state.
+
+    Permission, existence and domain checks depend only on the stored tables,
+    so every request is judged as it arrives (stream-static joins). A task's
+    chain depends on every allowed request to it, including ones arriving
+    late, so the allowed requests of each task are kept in state
+    (``applyInPandasWithState``); a batch that touches a task emits its whole
+    current chain, written as the task's new version with fresh audit
+    message ids.
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     t = read_tables(spark, root)
     start = {"message_id": max_value(t.messages, "message_id")}
+    stream = (stream_table(spark, root, "status_changes", max_files)
+              .where(F.col("request_id").isNotNull() & F.col("requested_at").isNotNull()))
+    judged = (workflow.judge_status_changes(t, stream)
+              .join(t.tasks.select("task_id", F.col("status").alias("_stored")), "task_id", "left")
+              .select("request_id", "task_id", "actor", "requested_at", "new_status", "reject_reason", "_stored"))
+    chains = judged.groupBy("task_id").applyInPandasWithState(
+        _chain_function(), _CHAIN_OUT, _CHAIN_STATE, "update", GroupStateTimeout.NoTimeout)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         if _is_committed(spark, out, epoch):
             return
         attempt = _new_attempt()
-        judged = workflow.judge_status_changes(t, batch)
-        write_epoch(judged.where(F.col("reject_reason").isNotNull())
+        write_epoch(batch.where(F.col("kind") == "refused")
                     .select("request_id", "actor", "task_id", "reject_reason"), out, "refused", epoch, attempt)
-        now = write_epoch(judged.where(F.col("reject_reason").isNull())
-                          .select("request_id", "requested_at", "task_id", "new_status"),
-                          out, "allowed", epoch, attempt)
-        earlier = read_epochs(spark, out, "allowed", _ALLOWED_COLUMNS).where(F.col(_EPOCH) < epoch).drop(_EPOCH)
-        touched = now.select("task_id").distinct()
-        history = (earlier.join(touched, "task_id", "left_semi").unionByName(now)
-                   .dropDuplicates(["request_id"]))
         ids = _ledger_before(spark, out, epoch, start)
-        applied = write_epoch(workflow.audited_changes(history, t.tasks, ids["message_id"]),
-                              out, "applied", epoch, attempt)
-        final = history.groupBy("task_id").agg(F.max_by("new_status", "request_id").alias("status"))
-        write_epoch(final, out, "task_status", epoch, attempt)
+        changes = batch.where(F.col("kind") == "applied")
+        numbered = number_rows(changes, ["request_id"], ids["message_id"] + 1, "message_id")
+        applied = write_epoch(numbered.select(
+            "request_id", "message_id", "task_id", "old_status", "new_status",
+            accounts.X.status_change_text("old_status", "new_status").alias("message"),
+            F.col("requested_at").alias("timestamp")), out, "applied", epoch, attempt)
+        write_epoch(batch.where(F.col("kind") == "touched").select("task_id", F.col("new_status").alias("status")),
+                    out, "task_status", epoch, attempt)
         _commit_epoch(spark, out, epoch, attempt,
                       {"message_id": max_value(applied, "message_id", ids["message_id"])})
 
-    _run(_requests(stream_table(spark, root, "status_changes", max_files)), out, handle, "status_changes")
+    query = (chains.writeStream.outputMode("update").foreachBatch(handle)
+             .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 def status_changes_view(spark: SparkSession, out: str) -> DataFrame:
