@@ -85,3 +85,17 @@ def test_write_jobs_commit_fresh_folders(spark, data_dir):
     assert store.is_committed(spark, folder)
     info = store.read_commit_info(spark, folder)
     assert info["last_task_id"] == max(r["task_id"] for r in a.collect())
+
+
+def test_jobs_run_on_an_empty_store(spark, tmp_path):
+    from tasksmith.plans import reports as r
+    root = str(tmp_path / "store")
+    store.init_tables(spark, root).collect()
+    for name in schemas.FEED_ORDER + ["task_edits"]:
+        store.write_table(spark.createDataFrame([], schemas.ALL_SCHEMAS[name]), root, name)
+    assert r.boss_task_board(spark, root).count() == 0
+    assert r.task_thread(spark, root).count() == 0
+    assert writes.create_tasks(spark, root).count() == 0
+    quantiles = r.thread_length_quantiles(spark, root).collect()
+    assert [(q["q"], q["thread_length"], q["threads"]) for q in quantiles] == [
+        (0.5, None, 0), (0.9, None, 0), (0.99, None, 0), (1.0, None, 0)]
