@@ -128,3 +128,19 @@ USERNAME_EXISTS_SQL = """
 SELECT DISTINCT s.username, s.username IN (SELECT username FROM users) AS taken
 FROM signup_requests s WHERE s.username IS NOT NULL
 """
+
+VISIBLE_ASSIGNMENTS_SQL = """
+WITH j AS (
+  SELECT t.task_id, a.assigned_to, t.assigned_by FROM tasks t JOIN task_assignments a ON a.task_id = t.task_id
+), v AS (
+  SELECT assigned_to AS viewer, task_id, assigned_to FROM j WHERE assigned_to IS NOT NULL
+  UNION ALL
+  SELECT assigned_by, task_id, assigned_to FROM j
+  WHERE assigned_by IS NOT NULL AND assigned_to IS DISTINCT FROM assigned_by
+)
+SELECT viewer, task_id,
+       coalesce(list(DISTINCT assigned_to ORDER BY assigned_to) FILTER (WHERE assigned_to IS NOT NULL), [])
+         AS assigned_to,
+       CAST(count(*) AS BIGINT) AS visible_rows
+FROM v GROUP BY viewer, task_id
+"""

@@ -67,3 +67,19 @@ def test_update_where_sees_old_row(edge):
     assert (res.rows_affected, row["status"], row["title"]) == (1, "followup_needed", "Odd:blocked")
     with pytest.raises(diff.ChangeRefused):
         diff.update_where(edge.tasks, "tasks", "task_id = 1", {"title": "NULL"})
+
+
+def test_insert_rows_numbers_new_rows_after_last_id(spark, edge):
+    rows = [(None, "a", "d", "bo", dt.date(2024, 3, 1), "pending", dt.datetime(2024, 2, 1)),
+            (None, "a", "d", "bo", dt.date(2024, 3, 1), "pending", dt.datetime(2024, 2, 1)),
+            (None, "b", "d", "cy", dt.date(2024, 3, 2), "pending", dt.datetime(2024, 2, 2))]
+    new = spark.createDataFrame(rows, schemas.TASKS)
+    res = diff.insert_rows(edge.tasks, new, "tasks", "task_id", last_id=9)
+    added = sorted((r["task_id"], r["title"]) for r in res.table.where("task_id > 5").collect())
+    assert res.inserted == 3 and [i for i, _ in added] == [10, 11, 12]
+    assert sorted(t for _, t in added) == ["a", "a", "b"]
+    assert res.table.where("task_id <= 5").count() == 5
+    bad = spark.createDataFrame([(None, None, "d", "bo", dt.date(2024, 3, 1), "pending", dt.datetime(2024, 2, 1))],
+                                schemas.TASKS)
+    with pytest.raises(diff.ChangeRefused):
+        diff.insert_rows(edge.tasks, bad, "tasks", "task_id")

@@ -52,6 +52,7 @@ CASES = {
     "tasks_with_assignments": (reports.tasks_with_assignments, joins.TASKS_WITH_ASSIGNMENTS_SQL),
     "tasks_with_messages": (reports.tasks_with_messages, joins.TASKS_WITH_MESSAGES_SQL),
     "assignees_per_task": (reports.assignees_per_task, joins.ASSIGNEES_PER_TASK_SQL),
+    "visible_assignments": (reports.visible_assignments, joins.VISIBLE_ASSIGNMENTS_SQL),
     "message_counts": (reports.message_counts, joins.MESSAGE_COUNTS_SQL),
     "username_exists": (reports.username_exists, joins.USERNAME_EXISTS_SQL),
     "task_cards": (reports.task_cards, boards.TASK_CARDS_SQL),
