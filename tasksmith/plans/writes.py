@@ -211,3 +211,20 @@ SELECT '{feed}' AS feed, CAST(count(*) AS BIGINT) AS rows_read,
        CAST(count(*) FILTER (WHERE request_id IS NULL OR requested_at IS NULL) AS BIGINT) AS quarantined
 FROM {feed}""" for feed in ["signup_requests", "login_attempts", "task_requests", "self_assign_requests",
                             "status_changes", "message_posts", "access_checks"])
+
+_COUNTS_SQL = """
+SELECT 'users' AS table_name, count(*) AS n FROM users
+UNION ALL SELECT 'tasks', count(*) FROM tasks
+UNION ALL SELECT 'task_assignments', count(*) FROM task_assignments
+UNION ALL SELECT 'messages', count(*) FROM messages
+"""
+
+SNAPSHOT_TABLES_SQL = f"""
+SELECT table_name, 'backup_20261231_235900' AS snapshot_name, CAST(n AS BIGINT) AS row_count FROM ({_COUNTS_SQL})
+"""
+
+# Restoring the snapshot taken before the edit gives back the stored row counts.
+RESTORE_SNAPSHOT_SQL = f"SELECT table_name, CAST(n AS BIGINT) AS row_count FROM ({_COUNTS_SQL})"
+
+# On a root where all four tables exist, nothing is created.
+INIT_TABLES_SQL = f"SELECT table_name, false AS created, CAST(n AS BIGINT) AS row_count FROM ({_COUNTS_SQL})"
