@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasksmith import schemas
+from tasksmith.functions import columns as X
 from tasksmith.operators import accounts, stats, workflow
 from tasksmith.operators.ranking import max_value, number_rows
 from tasksmith.session import fresh_root
@@ -115,9 +116,8 @@ def _requests(stream: DataFrame) -> DataFrame:
             .dropDuplicates(["request_id"]))
 
 
-def _run(stream: DataFrame, out: str, handler, name: str) -> None:
-    query = (stream.writeStream.queryName(f"{name}_{abs(hash(out)) % 10**8}")
-             .foreachBatch(handler)
+def _run(stream: DataFrame, out: str, handler) -> None:
+    query = (stream.writeStream.foreachBatch(handler)
              .option("checkpointLocation", f"{out}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -144,7 +144,7 @@ def stream_message_posts(spark: SparkSession, root: str, out: str, max_files: in
         _commit_epoch(spark, out, epoch, attempt,
                       {"message_id": max_value(written, "message_id", ids["message_id"])})
 
-    _run(_requests(stream_table(spark, root, "message_posts", max_files)), out, handle, "message_posts")
+    _run(_requests(stream_table(spark, root, "message_posts", max_files)), out, handle)
 
 
 def message_posts_view(spark: SparkSession, out: str) -> DataFrame:
@@ -175,7 +175,7 @@ def stream_task_requests(spark: SparkSession, root: str, out: str, max_files: in
         write_epoch(result.refused, out, "refused", epoch, attempt)
         _commit_epoch(spark, out, epoch, attempt, {"task_id": max_value(written, "task_id", ids["task_id"])})
 
-    _run(_requests(stream_table(spark, root, "task_requests", max_files)), out, handle, "task_requests")
+    _run(_requests(stream_table(spark, root, "task_requests", max_files)), out, handle)
 
 
 def task_requests_view(spark: SparkSession, out: str) -> DataFrame:
@@ -204,13 +204,13 @@ def stream_signups(spark: SparkSession, root: str, out: str, max_files: int | No
         judged = accounts.prejudge_signups(users, batch)
         final = F.coalesce(F.col("_early"), F.when(F.col("_stored"), F.lit("name_taken")))
         write_epoch(judged.where(final.isNull()).select(
-            "request_id", "username", accounts.X.password_digest("password").alias("password"),
+            "request_id", "username", X.password_digest("password").alias("password"),
             F.coalesce(F.col("role"), F.lit("member")).alias("role")), out, "candidates", epoch, attempt)
         write_epoch(judged.where(final.isNotNull()).select("request_id", "username", final.alias("reject_reason")),
                     out, "refused", epoch, attempt)
         _commit_epoch(spark, out, epoch, attempt)
 
-    _run(_requests(stream_table(spark, root, "signup_requests", max_files)), out, handle, "signups")
+    _run(_requests(stream_table(spark, root, "signup_requests", max_files)), out, handle)
 
 
 def signups_view(spark: SparkSession, out: str) -> DataFrame:
@@ -332,7 +332,7 @@ def stream_status_changes(spark: SparkSession, root: str, out: str, max_files: i
         numbered = number_rows(changes, ["request_id"], ids["message_id"] + 1, "message_id")
         applied = write_epoch(numbered.select(
             "request_id", "message_id", "task_id", "old_status", "new_status",
-            accounts.X.status_change_text("old_status", "new_status").alias("message"),
+            X.status_change_text("old_status", "new_status").alias("message"),
             F.col("requested_at").alias("timestamp")), out, "applied", epoch, attempt)
         write_epoch(batch.where(F.col("kind") == "touched").select("task_id", F.col("new_status").alias("status")),
                     out, "task_status", epoch, attempt)
@@ -446,7 +446,7 @@ def hourly_login_failures(spark: SparkSession, root: str, out: str, max_files: i
 
 def _judge_stream(users: DataFrame, attempts: DataFrame) -> DataFrame:
     stored = users.select(F.col("username").alias("_u"), F.col("password").alias("_p"))
-    digest = accounts.X.password_digest("password")
+    digest = X.password_digest("password")
     return (attempts.join(stored, (F.col("username") == F.col("_u")) & (digest == F.col("_p")), "left")
             .select("request_id", "username", "_event", F.col("_u").isNotNull().alias("authenticated")))
 
