@@ -69,24 +69,29 @@ def iso_date_text(col: Column | str) -> Column:
     return _c(col).cast("string")
 
 
+def parse_loose_iso(col: Column | str) -> Column:
+    """Zone-less timestamp read from ISO-like text, or null if it cannot be read.
+
+    The text is cut at its first dot (dropping a fraction and anything after
+    it), then must be year-month-dayThour:minute:second with one or more
+    digits per field; an impossible date or time gives null.
+    """
+    head = F.substring_index(_c(col), ".", 1)
+    fields = F.split(head, "[-T:]", 6)
+    # try_cast: a digit run too long for an int is simply not a valid date.
+    nums = [F.element_at(fields, i).try_cast("int") for i in range(1, 7)]
+    return F.when(head.rlike(_LOOSE_ISO) & (nums[5] < 60),
+                  F.try_make_timestamp_ntz(nums[0], nums[1], nums[2], nums[3], nums[4], nums[5]))
+
+
 def display_timestamp_text(col: Column | str) -> Column:
     """Display form of ISO timestamp text, or the text unchanged if unreadable.
 
-    The text is cut at its first dot (dropping a fraction and anything after
-    it), then read as year-month-dayThour:minute:second with one or more
-    digits per field. Anything else, an impossible date, or null is returned
-    as given.
+    For large inputs, add :func:`parse_loose_iso` as its own column first and
+    render that with :func:`display_time`, so the parse runs once per row.
     """
     c = _c(col)
-    head = F.substring_index(c, ".", 1)
-    parts = [F.regexp_extract(head, _LOOSE_ISO, i) for i in range(1, 7)]
-    matched = head.rlike(_LOOSE_ISO)
-    # try_cast: a digit run too long for an int is simply not a valid date.
-    nums = [F.when(matched, p.try_cast("int")) for p in parts]
-    parsed = F.when(
-        matched & (nums[5] < 60),
-        F.try_make_timestamp_ntz(nums[0], nums[1], nums[2], nums[3], nums[4], nums[5]))
-    return F.coalesce(display_time(parsed), c)
+    return F.coalesce(display_time(parse_loose_iso(c)), c)
 
 
 def status_label(col: Column | str) -> Column:

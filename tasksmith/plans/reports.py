@@ -8,6 +8,7 @@ lazy, so the caller decides where the result goes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tasksmith.operators import access, accounts, audit, boards, joins, quality, stats
 from tasksmith.operators import workflow
@@ -156,7 +157,10 @@ def rejection_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def display_timestamps(spark: SparkSession, root: str) -> DataFrame:
     m = read_table(spark, root, "messages").select("message_id", X.iso_text("timestamp").alias("timestamp_text"))
-    return m.select("message_id", "timestamp_text", X.display_timestamp_text("timestamp_text").alias("shown"))
+    # Parsed in its own step, so rendering reads the parsed value instead of re-parsing.
+    parsed = m.withColumn("_parsed", X.parse_loose_iso("timestamp_text"))
+    shown = F.coalesce(X.display_time("_parsed"), F.col("timestamp_text"))
+    return parsed.select("message_id", "timestamp_text", shown.alias("shown"))
 
 
 def iso_text(tasks: DataFrame) -> DataFrame:
