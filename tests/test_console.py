@@ -23,3 +23,12 @@ def test_spark_sql_dialect(spark, data_dir):
     row = console.sql_select(spark, str(data_dir / "sf0.001"),
                              "SELECT 7 / 2 AS a, 7 div 2 AS b, try_divide(1, 0) AS c, 'A' ILIKE 'a' AS d").result.first()
     assert (row["a"], row["b"], row["c"], row["d"]) == (3.5, 3, None, True)
+
+
+def test_command_line_runs_a_job(spark, data_dir, tmp_path):
+    from tasksmith import cli
+
+    assert {"boss_task_board", "create_tasks", "stream_signups", "sql_select"} <= set(cli.jobs())
+    out = tmp_path / "board"
+    assert cli.main(["boss_task_board", str(data_dir / "sf0.001"), str(out)]) == 0
+    assert spark.read.parquet(str(out)).count() == spark.read.parquet(str(data_dir / "sf0.001" / "tasks.parquet")).count()
