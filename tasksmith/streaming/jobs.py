@@ -21,7 +21,7 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tasksmith import schemas
@@ -233,7 +233,7 @@ _APPLIED_COLUMNS = ("request_id bigint, message_id bigint, task_id bigint, old_s
 
 
 _CHAIN_OUT = ("kind string, request_id long, task_id long, actor string, requested_at timestamp_ntz, "
-              "old_status string, new_status string, reject_reason string")
+              "old_status string, new_status string, reject_reason string, cutoff long")
 _CHAIN_STATE = "ids array<long>, ats array<long>, news array<string>"
 
 
@@ -243,18 +243,20 @@ def _chain_function():
     Python workers then need nothing from this package to run it.
     """
     columns = ["kind", "request_id", "task_id", "actor", "requested_at", "old_status", "new_status",
-               "reject_reason"]
+               "reject_reason", "cutoff"]
 
     def _chain_task(key, batches, state):
-        """Keep one task's allowed status requests in state; emit its chain when touched.
+        """Keep one task's allowed status requests in state; emit what a batch changes.
 
         Refused requests pass straight through. Allowed ones are merged with
-        those already held (a re-delivered id counts once), ordered by request
-        id, and chained: each change's old status is the previous allowed new
-        status, or the stored status for the first. Changes equal to their old
-        status are no-ops. The whole current chain is emitted, plus one
-        ``touched`` row carrying the task's final status.
+        those already held (a re-delivered id counts once) in request-id
+        order, and chained: each change's old status is the previous allowed
+        new status, or the stored status for the first; a change equal to its
+        old status is a no-op. Only requests at or after the earliest new id
+        can change, so only that suffix is emitted, with a ``touched`` row
+        carrying the cutoff id and the task's final status.
         """
+        import numpy as np
         import pandas as pd
 
         frames = [b for b in batches if len(b)]
@@ -264,35 +266,41 @@ def _chain_function():
         rows = rows.drop_duplicates("request_id")
         refused = rows[rows["reject_reason"].notna()]
         if len(refused):
-            yield refused.assign(kind="refused", old_status=None)[columns]
+            yield refused.assign(kind="refused", old_status=None, cutoff=None)[columns]
         allowed = rows[rows["reject_reason"].isna()]
         if not len(allowed) or key[0] is None:
             return
         if state.exists:
             ids, ats, news = state.get
-            held = pd.DataFrame({"request_id": list(ids), "at": list(ats), "new_status": list(news)})
+            held = pd.DataFrame({"request_id": np.asarray(ids, dtype="int64"),
+                                 "at": np.asarray(ats, dtype="int64"), "new_status": list(news)})
         else:
-            held = pd.DataFrame({"request_id": [], "at": [], "new_status": []})
-        fresh = pd.DataFrame({"request_id": allowed["request_id"].astype("int64"),
-                              "at": allowed["requested_at"].astype("datetime64[us]").astype("int64"),
-                              "new_status": allowed["new_status"]})
-        held = pd.concat([held, fresh]).drop_duplicates("request_id").sort_values("request_id")
-        held["request_id"] = held["request_id"].astype("int64")
-        held["at"] = held["at"].astype("int64")
+            held = pd.DataFrame({"request_id": np.array([], dtype="int64"), "at": np.array([], dtype="int64"),
+                                 "new_status": []})
+        fresh = pd.DataFrame({"request_id": allowed["request_id"].astype("int64").values,
+                              "at": allowed["requested_at"].astype("datetime64[us]").astype("int64").values,
+                              "new_status": allowed["new_status"].values})
+        fresh = fresh[~fresh["request_id"].isin(held["request_id"])]
+        if not len(fresh):
+            return
+        held = pd.concat([held, fresh]).sort_values("request_id", kind="stable").reset_index(drop=True)
         state.update((held["request_id"].tolist(), held["at"].tolist(), held["new_status"].tolist()))
-        stored = allowed["_stored"].iloc[0]
-        old = held["new_status"].shift(1)
-        old.iloc[0] = stored
-        chain = held.assign(old_status=old.values)
-        applied = chain[chain["new_status"] != chain["old_status"]]
+        cutoff = int(fresh["request_id"].min())
+        first = int(np.searchsorted(held["request_id"].values, cutoff))
+        before = held["new_status"].iloc[first - 1] if first > 0 else allowed["_stored"].iloc[0]
+        tail = held.iloc[first:]
+        old = tail["new_status"].shift(1)
+        old.iloc[0] = before
+        tail = tail.assign(old_status=old.values)
+        applied = tail[tail["new_status"] != tail["old_status"]]
         out = pd.DataFrame({
             "kind": "applied", "request_id": applied["request_id"], "task_id": key[0], "actor": None,
             "requested_at": pd.to_datetime(applied["at"], unit="us"), "old_status": applied["old_status"],
-            "new_status": applied["new_status"], "reject_reason": None})
+            "new_status": applied["new_status"], "reject_reason": None, "cutoff": cutoff})
         touched = pd.DataFrame({
-            "kind": ["touched"], "request_id": [int(held["request_id"].iloc[-1])], "task_id": [key[0]], "actor": [None],
-            "requested_at": [pd.NaT], "old_status": [None], "new_status": [held["new_status"].iloc[-1]],
-            "reject_reason": [None]})
+            "kind": ["touched"], "request_id": [int(held["request_id"].iloc[-1])], "task_id": [key[0]],
+            "actor": [None], "requested_at": [pd.NaT], "old_status": [None],
+            "new_status": [held["new_status"].iloc[-1]], "reject_reason": [None], "cutoff": [cutoff]})
         yield pd.concat([out, touched])[columns]
 
     return _chain_task
@@ -305,9 +313,9 @@ def stream_status_changes(spark: SparkSession, root: str, out: str, max_files: i
     so every request is judged as it arrives (stream-static joins). A task's
     chain depends on every allowed request to it, including ones arriving
     late, so the allowed requests of each task are kept in state
-    (``applyInPandasWithState``); a batch that touches a task emits its whole
-    current chain, written as the task's new version with fresh audit
-    message ids.
+    (``applyInPandasWithState``); a batch that touches a task emits the part
+    of its chain from the earliest new request on, with fresh audit message
+    ids, and the view keeps each change from the latest batch covering it.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -334,7 +342,8 @@ def stream_status_changes(spark: SparkSession, root: str, out: str, max_files: i
             "request_id", "message_id", "task_id", "old_status", "new_status",
             X.status_change_text("old_status", "new_status").alias("message"),
             F.col("requested_at").alias("timestamp")), out, "applied", epoch, attempt)
-        write_epoch(batch.where(F.col("kind") == "touched").select("task_id", F.col("new_status").alias("status")),
+        write_epoch(batch.where(F.col("kind") == "touched")
+                    .select("task_id", F.col("new_status").alias("status"), "cutoff"),
                     out, "task_status", epoch, attempt)
         _commit_epoch(spark, out, epoch, attempt,
                       {"message_id": max_value(applied, "message_id", ids["message_id"])})
@@ -345,16 +354,26 @@ def stream_status_changes(spark: SparkSession, root: str, out: str, max_files: i
 
 
 def status_changes_view(spark: SparkSession, out: str) -> DataFrame:
-    versions = _latest_per_key(read_epochs(spark, out, "task_status", "task_id bigint, status string"),
-                               ["task_id"])
+    """The applied changes as they stand after every batch so far.
+
+    A batch re-emits a task's changes from its cutoff id on, so a change
+    written in epoch e stands unless a later epoch touched the task with a
+    cutoff at or below its request id. The smallest later cutoff per (task,
+    epoch) comes from a window over the per-epoch touch rows (one per epoch
+    that touched the task), then one equi-join decides every change.
+    """
+    touches = read_epochs(spark, out, "task_status", "task_id bigint, status string, cutoff bigint")
+    later = Window.partitionBy("task_id").orderBy(F.col(_EPOCH).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    bounds = touches.select("task_id", _EPOCH, F.min("cutoff").over(later).alias("_next_cutoff"))
     applied = read_epochs(spark, out, "applied", _APPLIED_COLUMNS)
-    return (applied.join(versions.select("task_id", _EPOCH), ["task_id", _EPOCH])
-            .select("request_id", "message_id", "task_id", "old_status", "new_status", "message", "timestamp"))
+    standing = (applied.join(bounds, ["task_id", _EPOCH])
+                .where(F.col("_next_cutoff").isNull() | (F.col("request_id") < F.col("_next_cutoff"))))
+    return standing.select("request_id", "message_id", "task_id", "old_status", "new_status", "message", "timestamp")
 
 
 def status_tasks_view(spark: SparkSession, root: str, out: str) -> DataFrame:
     """The tasks table with each task's last applied status."""
-    versions = _latest_per_key(read_epochs(spark, out, "task_status", "task_id bigint, status string"),
+    versions = _latest_per_key(read_epochs(spark, out, "task_status", "task_id bigint, status string, cutoff bigint"),
                                ["task_id"]).select("task_id", F.col("status").alias("_new"))
     return (read_tables(spark, root).tasks.join(versions, "task_id", "left")
             .withColumn("status", F.coalesce("_new", "status")).select(*schemas.TASKS.fieldNames()))
