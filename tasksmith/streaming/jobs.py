@@ -93,6 +93,9 @@ def read_epochs(spark: SparkSession, out: str, table: str, schema: str) -> DataF
 def _ledger_before(spark: SparkSession, out: str, epoch: int, start: dict) -> dict:
     """Ids recorded by the latest committed epoch before ``epoch``."""
     path = f"{out}/{_COMMITS}"
+    if epoch > 0 and store.exists(spark, _commit_path(out, epoch - 1)):
+        # Every epoch commits, so the previous one is nearly always there.
+        return json.loads(store.read_text(spark, _commit_path(out, epoch - 1)))["ids"] or dict(start)
     if not store.exists(spark, path):
         return dict(start)
     p, fs = store._path(spark, path)
