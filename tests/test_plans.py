@@ -17,7 +17,9 @@ REPORTS = ["boss_task_board", "member_task_board", "task_thread", "thread_pages"
            "domain_violations", "orphan_rows", "username_case_collisions", "table_row_counts",
            "table_profile", "table_diff", "authorize_requests", "password_digests", "verify_logins",
            "failed_login_counts", "validate_signups", "validate_task_requests", "rejection_summary",
-           "display_timestamps"]
+           "display_timestamps", "team_members", "assigned_tasks", "tasks_with_assignments",
+           "tasks_with_messages", "visible_assignments", "assignees_per_task", "message_counts",
+           "username_exists", "overdue_tasks"]
 
 FORBIDDEN = ["BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython",
              "FlatMapGroupsInPandas", "MapInPandas"]

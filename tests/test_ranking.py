@@ -45,3 +45,33 @@ def test_running_max_per_key(spark):
     for i, k, v in rows:
         best[k] = max(best.get(k, v), v)
         assert got[(k, i)] == best[k]
+
+
+def _double_posts_by_hand(rows, window_us):
+    found = {}
+    ordered = sorted(rows, key=lambda r: (r[4], r[0]))
+    for i, m in enumerate(ordered):
+        for e in ordered[:i]:
+            same = (e[1], e[2], e[3]) == (m[1], m[2], m[3])
+            if same and m[4] - e[4] <= window_us:
+                found[m[0]] = (e[0], (m[4] - e[4]) / 1e6)
+                break
+    return found
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([1, 2]), st.sampled_from(["a", "b"]), st.sampled_from(["hi", "Hi"]),
+                          st.integers(0, 12_000_000)), min_size=1, max_size=25))
+def test_double_posts_match_brute_force(spark, posts):
+    import datetime as dt
+
+    from tasksmith import schemas
+    from tasksmith.operators.stats import duplicate_messages
+
+    base = dt.datetime(2024, 1, 1)
+    # Times cluster on whole seconds so bucket edges and exact-window gaps occur.
+    rows = [(i + 1, task, sender, text, (us // 500_000) * 500_000) for i, (task, sender, text, us) in enumerate(posts)]
+    df = spark.createDataFrame([(i, t, s, m, base + dt.timedelta(microseconds=u), "user") for i, t, s, m, u in rows],
+                               schemas.MESSAGES)
+    got = {r["message_id"]: (r["duplicate_of"], r["gap_seconds"]) for r in duplicate_messages(df, 5).collect()}
+    assert got == _double_posts_by_hand(rows, 5_000_000)
