@@ -75,3 +75,16 @@ def test_double_posts_match_brute_force(spark, posts):
                                schemas.MESSAGES)
     got = {r["message_id"]: (r["duplicate_of"], r["gap_seconds"]) for r in duplicate_messages(df, 5).collect()}
     assert got == _double_posts_by_hand(rows, 5_000_000)
+
+
+def test_hot_key_is_split_across_partitions(spark):
+    from tasksmith.operators import ranking
+
+    # Key 1 holds a third of the rows; the other keys are small.
+    rows = [(i, 1 if i % 3 == 0 else 2 + i % 500, i % 7) for i in range(6000)]
+    df = spark.createDataFrame(rows, "id long, k long, t long")
+    pinned = ranking._ranged(df, [F.col("k"), F.col("t"), F.col("id")], 6)
+    pieces = pinned.where("k = 1").select(ranking._P).distinct().count()
+    largest = pinned.groupBy(ranking._P).count().agg(F.max("count")).first()[0]
+    assert pieces >= 2
+    assert largest <= 2 * len(rows) / 6
