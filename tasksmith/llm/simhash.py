@@ -19,6 +19,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tasksmith.llm.components import connected_components
 from tasksmith.llm.shared import read, staged, utf8
@@ -66,7 +67,7 @@ def fingerprint(text: bytes, shingle: int = SHINGLE) -> int:
     return int(bits.view(">i8")[0])
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def fingerprints(texts: pd.Series, shingle: pd.Series) -> pd.Series:
     return pd.Series(map(fingerprint, texts, shingle), dtype="int64")
 
@@ -86,6 +87,8 @@ def spanning_links(left: np.ndarray, right: np.ndarray, radius: int) -> list[tup
         while len(frontier):
             waiting[frontier] = False
             found = np.flatnonzero(near[frontier].any(axis=0) & ~reached)
+            if not len(found):
+                break
             reached[found] = True
             links += zip(left[frontier[near[np.ix_(frontier, found)].argmax(axis=0)]].tolist(), right[found].tolist())
             frontier = np.flatnonzero(near[:, found].any(axis=1) & waiting)
