@@ -28,11 +28,12 @@ KINDS = ("assign", "access", "hex", "novel")
 
 # Words that make a string after them worth a closer look, and how near it must be.
 SENSITIVE = re.compile(r"passw|passphrase|secret|token|key|auth|credential|private|bearer|cookie|session", re.I | re.A)
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+# Keys mix digits or cases; plain long words do not.
+CANDIDATE = re.compile(r"(?=[A-Za-z+/_=-]*(?:[0-9]|[a-z][A-Z]))[A-Za-z0-9+/_=-]{16,}")
 REACH = 48
 CONTEXT = 400
-# Compressed bytes that a candidate must add per character; random hexadecimal digits add about 0.5.
-NOVELTY = 0.45
+# Compressed bytes that a candidate must add per character: random keys of this length add 1, identifiers 0.5 to 0.75.
+NOVELTY = 0.8
 
 # Identifiers and words that code, settings and logs are full of.
 IDENTIFIERS = b"""access_key api_key api_token application authentication authorization aws_access_key_id
