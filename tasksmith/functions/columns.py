@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tasksmith import schemas
 
 # ISO date-time text with one or more digits per field, as the display rule accepts.
-_LOOSE_ISO = r"^([0-9]+)-([0-9]+)-([0-9]+)T([0-9]+):([0-9]+):([0-9]+)$"
+_LOOSE_ISO = r"^([0-9]+)-([0-9]+)-([0-9]+)T([0-9]+):([0-9]+):([0-9]+)\z"
 _AUDIT_PREFIX = "System updated: Task status changed from "
 
 

@@ -91,7 +91,7 @@ def set_task_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seed_users(spark: SparkSession, root: str, seeds: list[tuple[str, str, str]] | None = None) -> DataFrame:
-    new_users = accounts.seed_users(read_table(spark, root, "users"), seeds or DEFAULT_SEEDS)
+    new_users = accounts.seed_users(read_table(spark, root, "users"), DEFAULT_SEEDS if seeds is None else seeds)
     out = _write_all(spark, "seed_users", {"users": new_users}, {})
     return read_table(spark, out, "users")
 

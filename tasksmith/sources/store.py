@@ -36,13 +36,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
+def has_text(spark: SparkSession, path: str) -> bool:
+    """Whether a marker file exists and holds something; an empty one is no marker."""
     p, fs = _path(spark, path)
-    out = fs.create(p, overwrite)
+    return bool(fs.exists(p)) and fs.getFileStatus(p).getLen() > 0
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a marker file whole: it gets its name only once its text is stored."""
+    if has_text(spark, path):
+        raise FileExistsError(path)
+    folder, _, name = path.rpartition("/")
+    p, fs = _path(spark, path)
+    unfinished, _ = _path(spark, f"{folder}/.{name}.{uuid.uuid4().hex[:12]}")
+    out = fs.create(unfinished, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(unfinished, p):
+        raise OSError(f"could not write {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -78,7 +91,7 @@ def commit(spark: SparkSession, root: str, info: dict | None = None) -> None:
 
 
 def is_committed(spark: SparkSession, root: str) -> bool:
-    return exists(spark, f"{root.rstrip('/')}/{COMMITTED}")
+    return has_text(spark, f"{root.rstrip('/')}/{COMMITTED}")
 
 
 def read_commit_info(spark: SparkSession, root: str) -> dict:

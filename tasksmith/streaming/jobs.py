@@ -71,7 +71,7 @@ def _commit_path(out: str, epoch: int) -> str:
 
 
 def _is_committed(spark: SparkSession, out: str, epoch: int) -> bool:
-    return store.exists(spark, _commit_path(out, epoch))
+    return store.has_text(spark, _commit_path(out, epoch))
 
 
 def _commit_epoch(spark: SparkSession, out: str, epoch: int, attempt: str, ids: dict | None = None) -> None:
@@ -93,7 +93,7 @@ def read_epochs(spark: SparkSession, out: str, table: str, schema: str) -> DataF
 def _ledger_before(spark: SparkSession, out: str, epoch: int, start: dict) -> dict:
     """Ids recorded by the latest committed epoch before ``epoch``."""
     path = f"{out}/{_COMMITS}"
-    if epoch > 0 and store.exists(spark, _commit_path(out, epoch - 1)):
+    if epoch > 0 and store.has_text(spark, _commit_path(out, epoch - 1)):
         # Every epoch commits, so the previous one is nearly always there.
         return json.loads(store.read_text(spark, _commit_path(out, epoch - 1)))["ids"] or dict(start)
     if not store.exists(spark, path):
@@ -119,8 +119,25 @@ def _requests(stream: DataFrame) -> DataFrame:
             .dropDuplicates(["request_id"]))
 
 
-def _run(stream: DataFrame, out: str, handler) -> None:
-    query = (stream.writeStream.foreachBatch(handler)
+def _run(stream: DataFrame, out: str, handler, mode: str = "append") -> None:
+    """Run ``handler`` once for every micro-batch that is not committed yet.
+
+    A micro-batch that was committed before the query stopped comes again after
+    a restart. It is read through without effect, because the query fails if
+    the state of its operators is not brought up to date.
+    """
+
+    def once(batch: DataFrame, epoch: int) -> None:
+        if _is_committed(batch.sparkSession, out, epoch):
+            batch.write.format("noop").mode("overwrite").save()
+            return
+        batch.persist()
+        try:
+            handler(batch, epoch)
+        finally:
+            batch.unpersist()
+
+    query = (stream.writeStream.outputMode(mode).foreachBatch(once)
              .option("checkpointLocation", f"{out}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -137,8 +154,6 @@ def stream_message_posts(spark: SparkSession, root: str, out: str, max_files: in
     start = {"message_id": max_value(t.messages, "message_id")}
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if _is_committed(spark, out, epoch):
-            return
         attempt = _new_attempt()
         ids = _ledger_before(spark, out, epoch, start)
         result = workflow.post_messages(t, batch, last_message_id=ids["message_id"])
@@ -165,8 +180,6 @@ def stream_task_requests(spark: SparkSession, root: str, out: str, max_files: in
     start = {"task_id": max_value(t.tasks, "task_id")}
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if _is_committed(spark, out, epoch):
-            return
         attempt = _new_attempt()
         ids = _ledger_before(spark, out, epoch, start)
         result = workflow.create_tasks(t, batch, last_task_id=ids["task_id"])
@@ -201,8 +214,6 @@ def stream_signups(spark: SparkSession, root: str, out: str, max_files: int | No
     users = read_tables(spark, root).users
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if _is_committed(spark, out, epoch):
-            return
         attempt = _new_attempt()
         judged = accounts.prejudge_signups(users, batch)
         final = F.coalesce(F.col("_early"), F.when(F.col("_stored"), F.lit("name_taken")))
@@ -333,8 +344,6 @@ def stream_status_changes(spark: SparkSession, root: str, out: str, max_files: i
         _chain_function(), _CHAIN_OUT, _CHAIN_STATE, "update", GroupStateTimeout.NoTimeout)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if _is_committed(spark, out, epoch):
-            return
         attempt = _new_attempt()
         write_epoch(batch.where(F.col("kind") == "refused")
                     .select("request_id", "actor", "task_id", "reject_reason"), out, "refused", epoch, attempt)
@@ -351,9 +360,7 @@ def stream_status_changes(spark: SparkSession, root: str, out: str, max_files: i
         _commit_epoch(spark, out, epoch, attempt,
                       {"message_id": max_value(applied, "message_id", ids["message_id"])})
 
-    query = (chains.writeStream.outputMode("update").foreachBatch(handle)
-             .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
+    _run(chains, out, handle, "update")
 
 
 def status_changes_view(spark: SparkSession, out: str) -> DataFrame:
@@ -408,15 +415,11 @@ def live_thread_stats(spark: SparkSession, root: str, out: str, max_files: int |
                         F.col("_last.sender").alias("last_sender"), "system_messages"))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if _is_committed(spark, out, epoch):
-            return
         attempt = _new_attempt()
         write_epoch(batch, out, "threads", epoch, attempt)
         _commit_epoch(spark, out, epoch, attempt)
 
-    query = (counters.writeStream.outputMode("update").foreachBatch(handle)
-             .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
+    _run(counters, out, handle, "update")
 
 
 def thread_stats_view(spark: SparkSession, out: str) -> DataFrame:
@@ -455,15 +458,11 @@ def hourly_login_failures(spark: SparkSession, root: str, out: str, max_files: i
                       "failures", "attempts"))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if _is_committed(spark, out, epoch):
-            return
         attempt = _new_attempt()
         write_epoch(batch, out, "hours", epoch, attempt)
         _commit_epoch(spark, out, epoch, attempt)
 
-    query = (hourly.writeStream.outputMode("update").foreachBatch(handle)
-             .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
+    _run(hourly, out, handle, "update")
 
 
 def _judge_stream(users: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -488,15 +487,11 @@ def live_user_task_stats(spark: SparkSession, root: str, out: str, max_files: in
               .select("task_id", F.col("_w.new_status").alias("status")))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if _is_committed(spark, out, epoch):
-            return
         attempt = _new_attempt()
         write_epoch(batch, out, "task_status", epoch, attempt)
         _commit_epoch(spark, out, epoch, attempt)
 
-    query = (latest.writeStream.outputMode("update").foreachBatch(handle)
-             .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
+    _run(latest, out, handle, "update")
 
 
 def user_task_stats_view(spark: SparkSession, root: str, out: str) -> DataFrame:

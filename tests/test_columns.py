@@ -29,6 +29,7 @@ def test_digest(spark):
     ("2024-02-30T09:00:00", "2024-02-30T09:00:00"),
     ("2024-01-01T09:00:60", "2024-01-01T09:00:60"),
     ("junk", "junk"),
+    ("2024-01-01T09:00:00\n", "2024-01-01T09:00:00\n"),
     ("99999999999-1-5T9:3:0", "99999999999-1-5T9:3:0"),
     ("2024-01-01T24:00:00", "2024-01-01T24:00:00"),
     (None, None),

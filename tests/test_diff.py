@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import EDGE_TASKS
+from edge_rows import EDGE_TASKS
 
 from tasksmith import schemas
 from tasksmith.operators import diff

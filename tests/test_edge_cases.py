@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import DIGEST_ABC, plain, requests
+from edge_rows import DIGEST_ABC, plain, requests
 
 from tasksmith.operators import access, accounts, audit, boards, quality, stats, workflow
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import EDGE_TASKS, requests
+from edge_rows import EDGE_TASKS, requests
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 

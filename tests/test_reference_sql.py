@@ -7,7 +7,7 @@ out-of-domain values; the SQL states each result with plain joins.
 from __future__ import annotations
 
 import pytest
-from conftest import duckdb_rows, spark_rows
+from edge_rows import duckdb_rows, spark_rows
 
 from tasksmith.operators import access, accounts, audit, boards, joins, quality, stats, workflow
 from tasksmith.plans import console, reports, writes

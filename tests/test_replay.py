@@ -11,7 +11,7 @@ import datetime as dt
 import hashlib
 import random
 
-from conftest import EDGE_ASSIGNMENTS, EDGE_MESSAGES, EDGE_TASKS, EDGE_USERS
+from edge_rows import EDGE_ASSIGNMENTS, EDGE_MESSAGES, EDGE_TASKS, EDGE_USERS
 
 from tasksmith import schemas
 from tasksmith.operators.replay import FEED_RANK, replay_request_log

@@ -171,7 +171,7 @@ def _time_ordered_parts(source: Path, root: Path, feed: str, parts: int) -> list
 
 
 def test_hourly_failures_across_restarts(spark, tmp_path, data_dir):
-    from conftest import duckdb_rows, spark_rows
+    from edge_rows import duckdb_rows, spark_rows
 
     root = tmp_path / "root"
     files = _time_ordered_parts(data_dir / "odd", root, "login_attempts", 3)
@@ -194,3 +194,30 @@ def test_live_user_counters_across_restarts(spark, staged, tmp_path, data_dir):
     raw = spark.read.parquet(str(data_dir / "odd" / "status_changes.parquet")).where("request_id IS NOT NULL")
     want = stats.user_task_stats(t.with_table("tasks", workflow.set_task_status(t.tasks, raw)))
     assert sorted(streams.user_task_stats_view(spark, str(root), out).collect()) == sorted(want.collect())
+
+
+@pytest.mark.parametrize("feed,run,view", [
+    ("message_posts", streams.stream_message_posts, streams.message_posts_view),
+    ("task_requests", streams.stream_task_requests, streams.task_requests_view),
+    ("signup_requests", streams.stream_signups, streams.signups_view),
+    ("status_changes", streams.stream_status_changes, streams.status_changes_view),
+    ("messages", streams.live_thread_stats, streams.thread_stats_view),
+    ("login_attempts", streams.hourly_login_failures, streams.hourly_failures_view),
+])
+def test_a_micro_batch_that_comes_again_changes_nothing(spark, tmp_path, data_dir, feed, run, view):
+    root, out = tmp_path / "root", str(tmp_path / "out")
+    root.mkdir()
+    for name in {*STORED, feed}:
+        shutil.copy(data_dir / "odd" / f"{name}.parquet", root / f"{name}.parquet")
+    table = pq.read_table(root / f"{feed}.parquet")
+    (root / f"{feed}.parquet").rename(root / "whole")
+    (root / f"{feed}.parquet").mkdir()
+    pq.write_table(table, root / f"{feed}.parquet" / "part-0.parquet")
+    run(spark, str(root), out)
+    before = sorted(map(repr, view(spark, out).collect()))
+    # As if the query had stopped after our commit and before Spark's.
+    last = max(p for p in (tmp_path / "out" / "_checkpoint" / "commits").iterdir() if p.name.isdigit())
+    last.unlink()
+    (last.parent / f".{last.name}.crc").unlink(missing_ok=True)
+    run(spark, str(root), out)
+    assert before and sorted(map(repr, view(spark, out).collect())) == before
