@@ -64,24 +64,25 @@ def mix(docs: DataFrame, size: Column, *, seed: int = 17, weights=WEIGHTS, budge
     sized = (docs.withColumn("mix_size", size)
              .withColumn("_turn", F.xxhash64(F.lit(seed), F.col("doc_id")))
              .withColumn("_slice", F.pmod("_turn", F.lit(SLICES)))
-             .withColumn("_source", F.col("source")))
-    slices = sized.groupBy("_source", "_slice").agg(F.sum("mix_size").alias("_slice_size"))
+             # Never null, so that join and window can share one shuffle of the texts.
+             .withColumn("_source", F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))))
+    slices = sized.groupBy("_source", "_slice").agg(F.sum("mix_size").alias("_slice_size"), F.max("source").alias("source"))
     before = Window.partitionBy("_source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    targets = source_targets(slices.groupBy(F.col("_source").alias("source")).agg(F.sum("_slice_size").alias("source_size")),
+    targets = source_targets(slices.groupBy("_source").agg(F.max("source").alias("source"), F.sum("_slice_size").alias("source_size")),
                              weights, budget_share, max_repeats)
-    placed = (slices.withColumn("_before", F.coalesce(F.sum("_slice_size").over(before), F.lit(0)))
-              .join(targets, F.col("_source").eqNullSafe(F.col("source")))
-              .select(F.col("_source").alias("_s"), F.col("_slice").alias("_l"), "_before",
+    placed = (slices.drop("source").withColumn("_before", F.coalesce(F.sum("_slice_size").over(before), F.lit(0)))
+              .join(targets.withColumn("_source", F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))), "_source")
+              .select("_source", "_slice", "_before",
                       F.col("source_size").alias("mix_source_size"), F.col("target").alias("mix_target")))
     in_slice = (Window.partitionBy("_source", "_slice").orderBy("_turn", "doc_id", "mix_size")
                 .rowsBetween(Window.unboundedPreceding, -1))
     start = F.col("_before") + F.coalesce(F.sum("mix_size").over(in_slice), F.lit(0))
     turn = lambda k: (start + F.lit(k) * F.col("mix_source_size") + F.col("mix_size") / 2) <= F.col("mix_target")
     copies = sum((F.when(turn(k), 1).otherwise(0) for k in range(max_repeats)), F.lit(0))
-    return (sized.join(placed, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_slice") == F.col("_l")))
+    return (sized.join(placed, ["_source", "_slice"])
             .withColumn("mix_starts", F.coalesce(F.try_divide(start.cast("double"), F.col("mix_target")), F.lit(0.0)))
             .withColumn("mix_copies", F.when(F.col("mix_size") == 0, 1).otherwise(copies))
-            .drop("_turn", "_slice", "_source", "_s", "_l", "_before"))
+            .drop("_turn", "_slice", "_source", "_before"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
