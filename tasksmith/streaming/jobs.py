@@ -119,19 +119,21 @@ def _requests(stream: DataFrame) -> DataFrame:
             .dropDuplicates(["request_id"]))
 
 
-def _run(stream: DataFrame, out: str, handler, mode: str = "append") -> None:
+def _run(stream: DataFrame, out: str, handler, mode: str = "append", reused: bool = True) -> None:
     """Run ``handler`` once for every micro-batch that is not committed yet.
 
     A micro-batch that was committed before the query stopped comes again after
     a restart. It is read through without effect, because the query fails if
-    the state of its operators is not brought up to date.
+    the state of its operators is not brought up to date. ``reused`` says that
+    the handler reads a micro-batch more than once.
     """
 
     def once(batch: DataFrame, epoch: int) -> None:
         if _is_committed(batch.sparkSession, out, epoch):
             batch.write.format("noop").mode("overwrite").save()
             return
-        batch.persist()
+        if reused:
+            batch.persist()
         try:
             handler(batch, epoch)
         finally:
@@ -419,7 +421,7 @@ def live_thread_stats(spark: SparkSession, root: str, out: str, max_files: int |
         write_epoch(batch, out, "threads", epoch, attempt)
         _commit_epoch(spark, out, epoch, attempt)
 
-    _run(counters, out, handle, "update")
+    _run(counters, out, handle, "update", reused=False)
 
 
 def thread_stats_view(spark: SparkSession, out: str) -> DataFrame:
@@ -462,7 +464,7 @@ def hourly_login_failures(spark: SparkSession, root: str, out: str, max_files: i
         write_epoch(batch, out, "hours", epoch, attempt)
         _commit_epoch(spark, out, epoch, attempt)
 
-    _run(hourly, out, handle, "update")
+    _run(hourly, out, handle, "update", reused=False)
 
 
 def _judge_stream(users: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -491,7 +493,7 @@ def live_user_task_stats(spark: SparkSession, root: str, out: str, max_files: in
         write_epoch(batch, out, "task_status", epoch, attempt)
         _commit_epoch(spark, out, epoch, attempt)
 
-    _run(latest, out, handle, "update")
+    _run(latest, out, handle, "update", reused=False)
 
 
 def user_task_stats_view(spark: SparkSession, root: str, out: str) -> DataFrame:
