@@ -22,17 +22,18 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 SYMBOLS = "[#*$%&|<>]"
 
-# Measure, the most a good text has, and the least a bad text has.
+# Measure, the most a good text has, and the least a bad text has. The estimation takes votes to be independent among
+# texts of one quality, so there is one rule for each kind of fault: several for one kind would outvote the others.
 RULES = {
     "symbols_per_word": (0.05, 0.3),
     "repeat_share": (0.05, 0.2),
-    "dup_line_share": (0.1, 0.3),
-    "same_neighbour_share": (0.03, 0.15),
     "upper_share": (0.15, 0.4),
-    "exclamations_per_word": (0.05, 0.3),
-    "vocabulary_lack": (0.6, 0.85),
+    "dup_line_share": (0.1, 0.3),
 }
 ROUNDS = 50
+# Least share of a rule's votes for bad that are taken to be right. Without it the estimation settles on the most
+# common kind of fault and calls texts with any other fault good.
+MIN_PRECISION = 0.98
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -53,11 +54,7 @@ def measured(docs: DataFrame) -> DataFrame:
     return (worded
             .withColumn("n_repeat_words", F.when(F.col("n_words") <= WINDOW, 0)
                         .otherwise(bind(F.transform("_words", lambda w: F.xxhash64(w)), _repeated_words)).cast("long"))
-            .withColumn("n_distinct_words", F.size(F.array_distinct("_words")))
-            .withColumn("n_same_neighbours", F.when(F.col("n_words") < 2, 0).otherwise(bind(F.col("_words"), lambda w: F.size(
-                F.filter(w, lambda word, i: (i > 0) & (word == F.get(w, i - 1)))))))
             .withColumn("n_upper", F.regexp_count(text, F.lit(r"\p{Lu}")))
-            .withColumn("n_exclamations", F.regexp_count(text, F.lit("!+")))
             .drop("_words"))
 
 
@@ -90,42 +87,45 @@ def votes(measures: DataFrame) -> dict[str, Column]:
         "symbols_per_word": per_word("n_symbols"),
         "repeat_share": per_word("n_repeat_words"),
         "dup_line_share": F.try_divide(F.col("n_dup_lines"), F.col("n_lines")),
-        "same_neighbour_share": per_word("n_same_neighbours"),
         "upper_share": F.try_divide(F.col("n_upper"), F.col("word_chars")),
-        "exclamations_per_word": per_word("n_exclamations"),
-        # Long texts repeat common words, so the expected vocabulary grows with the square root.
-        "vocabulary_lack": 1 - F.try_divide(F.col("n_distinct_words"), F.least(F.col("n_words"), 10 * F.sqrt("n_words"))),
     }
     return {name: F.when(values[name] <= good, 1).when(values[name] >= bad, -1).otherwise(0)
             for name, (good, bad) in RULES.items()}
 
 
-def estimate(patterns: list[tuple[tuple[int, ...], int]]) -> tuple[float, list[float]]:
-    """Share of good texts and each rule's accuracy, from vote patterns and how often they occur.
+def estimate(patterns: list[tuple[tuple[int, ...], int]]) -> tuple[float, list[dict[int, float]]]:
+    """Log odds that a text is good, and what each rule's vote adds to them.
 
-    Starts from rules that are right four times in five. Accuracies stay
-    between 0.55 and 0.99, so "good" cannot change places with "bad" and no
-    single vote decides.
+    ``patterns`` are vote patterns with how often they occur. For every rule,
+    the chances of its votes on good and on bad texts are estimated apart: most
+    bad texts have one fault, which one rule sees and the others do not. Starts
+    from texts without a vote for bad being good; their share stays the share of
+    good texts, which votes alone do not determine. A vote never speaks against
+    what it says, so "good" and "bad" cannot change places.
     """
-    n_rules = len(patterns[0][0]) if patterns else len(RULES)
-    good, right = 0.8, [0.8] * n_rules
     total = sum(n for _, n in patterns)
+    n_rules = len(patterns[0][0]) if patterns else len(RULES)
+    unblamed = sum(n for pattern, n in patterns if -1 not in pattern)
+    prior, weights = math.log((unblamed + 1) / (total - unblamed + 1)), [{-1: 0.0, 0: 0.0, 1: 0.0} for _ in range(n_rules)]
+    chances = [0.1 if -1 in pattern else 0.95 for pattern, _ in patterns]
     for _ in range(ROUNDS if total else 0):
-        share, agreed, cast = 0.0, [1.6] * n_rules, [2.0] * n_rules
-        for pattern, n in patterns:
-            p = 1 / (1 + math.exp(-log_odds(pattern, good, right)))
-            share += n * p
-            for j, vote in enumerate(pattern):
-                if vote:
-                    agreed[j] += n * (p if vote > 0 else 1 - p)
-                    cast[j] += n
-        good = min(0.99, max(0.01, share / total))
-        right = [min(0.99, max(0.55, a / c)) for a, c in zip(agreed, cast)]
-    return good, right
+        share = sum(p * n for p, (_, n) in zip(chances, patterns))
+        for j in range(n_rules):
+            for vote in (-1, 0, 1):
+                good = sum(p * n for p, (pattern, n) in zip(chances, patterns) if pattern[j] == vote)
+                cast = sum(n for pattern, n in patterns if pattern[j] == vote)
+                if vote < 0:
+                    good = min(good, (1 - MIN_PRECISION) * cast)
+                bad = cast - good
+                odds = math.log((good + 0.01) / (share + 0.03)) - math.log((bad + 0.01) / (total - share + 0.03))
+                weights[j][vote] = 0.0 if vote == 0 else max(0.0, odds) if vote > 0 else min(0.0, odds)
+        chances = [probability(pattern, prior, weights) for pattern, _ in patterns]
+    return prior, weights
 
 
-def log_odds(pattern: tuple[int, ...], good: float, right: list[float]) -> float:
-    return math.log(good / (1 - good)) + sum(v * math.log(a / (1 - a)) for v, a in zip(pattern, right))
+def probability(pattern: tuple[int, ...], prior: float, weights: list[dict[int, float]]) -> float:
+    """Probability that a text with these votes is good."""
+    return 1 / (1 + math.exp(-max(-500.0, prior + sum(w[v] for v, w in zip(pattern, weights)))))
 
 
 def judged(docs: DataFrame) -> DataFrame:
@@ -139,8 +139,8 @@ def judged(docs: DataFrame) -> DataFrame:
     names = [f"vote_{name}" for name in RULES]
     # At most 3 ** len(RULES) rows.
     patterns = [(tuple(r[n] for n in names), r["count"]) for r in cast.groupBy(*names).count().orderBy(*names).collect()]
-    good, right = estimate(patterns)
-    odds = sum((F.col(n) * F.lit(math.log(a / (1 - a))) for n, a in zip(names, right)), F.lit(math.log(good / (1 - good))))
+    prior, weights = estimate(patterns)
+    odds = sum((F.when(F.col(n) > 0, w[1]).when(F.col(n) < 0, w[-1]).otherwise(0.0) for n, w in zip(names, weights)), F.lit(prior))
     return cast.withColumn("quality_probability", 1 / (1 + F.exp(-odds)))
 
 
