@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasksmith.llm.shared import read
+from tasksmith.llm.shared import read, staged
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|title)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|\Z)"""
                     r"""|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.I)
@@ -48,6 +48,8 @@ SELF_CLOSING = {"p": BLOCKS, "li": {"li"}, "td": {"td", "th", "tr"}, "th": {"td"
                 "dd": {"dt", "dd"}, "option": {"option"}}
 # Share of a host's text that the main slot holds at least.
 MOST = 0.7
+# A host's pages meet its template in so many groups, so that one host's pages are spread over many tasks.
+SPREAD = 64
 
 
 def blocks(html: str) -> Iterator[tuple[str, str, bool]]:
@@ -138,9 +140,9 @@ def main_slots(pages: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["host", "slot", "times", "chars", "page"])
 
     counted = pages.select("page_id", "url", "html").mapInPandas(count, "host string, slot string, times long, chars long, page long")
-    vectors = counted.groupBy("host", "slot").agg(
+    vectors = staged(counted.groupBy("host", "slot").agg(
         F.sum(F.xxhash64("page", "times").cast("decimal(38,0)")).alias("vector"), F.count("*").alias("pages"),
-        F.max("times").alias("times"), F.sum("chars").alias("chars"))
+        F.max("times").alias("times"), F.sum("chars").alias("chars")), "page-slots")
     # A class of the template: elements with one vector, once in each of several pages.
     classes = vectors.where("times = 1 and pages > 1").groupBy("host", "vector").agg(
         F.collect_list(F.struct("slot", "chars", "pages")).alias("members"))
@@ -170,9 +172,12 @@ def extracted(pages: DataFrame) -> DataFrame:
     """
     host_of = F.udf(host, "string", useArrow=True)
     text_of = F.pandas_udf(lambda html, slot: pd.Series(map(main_text, html, slot), dtype=object), "string")
-    template = main_slots(pages).withColumnRenamed("host", "_host").withColumnRenamed("slot", "_slot")
-    return (pages.withColumn("_of", host_of("url")).join(template, F.col("_of") == F.col("_host"), "left")
-            .withColumn("text", text_of("html", "_slot")).drop("_of", "_host", "_slot"))
+    template = main_slots(pages).select(F.col("host").alias("_host"), F.col("slot").alias("_slot"),
+                                        F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_group"))
+    return (pages.withColumn("_host", host_of("url"))
+            .withColumn("_group", F.pmod(F.xxhash64("page_id", "url"), F.lit(SPREAD)).cast("int"))
+            .join(template, ["_host", "_group"], "left")
+            .withColumn("text", text_of("html", "_slot")).drop("_host", "_slot", "_group"))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
