@@ -17,24 +17,29 @@ from pyspark.sql import functions as F
 
 from tasksmith.sources.tables import Tables
 
+
 def with_task_facts(requests: DataFrame, t: Tables, actor: str, task: str = "task_id") -> DataFrame:
     """Add the facts the matrix needs for (actor, task) pairs.
 
     ``_role`` (null for an unknown actor), ``_exists``, ``_creator``,
-    ``_has_rows`` (the task has any assignment row) and ``_is_assignee``.
-    Usernames and task ids are unique in their tables and the assignment
-    facts are made distinct, so these joins never multiply request rows.
+    ``_has_rows`` (the actor created the task and it has assignment rows) and
+    ``_is_assignee``. Usernames, task ids and the pairs are unique in their
+    tables, so these joins never multiply request rows.
+
+    Only the join with ``tasks`` gathers requests by task alone. Both its sides
+    come straight from a shuffle and the next join needs another one, so
+    adaptive execution can split the requests of a hot task or without a task.
     """
     roles = t.users.select(F.col("username").alias(actor), F.col("role").alias("_role"))
     tasks = t.tasks.select(F.col("task_id").alias(task), F.lit(True).alias("_exists"),
                            F.col("assigned_by").alias("_creator"))
-    has_rows = (t.task_assignments.select(F.col("task_id").alias(task)).distinct()
-                .withColumn("_has_rows", F.lit(True)))
-    pairs = (t.task_assignments.where(F.col("assigned_to").isNotNull())
-             .select(F.col("task_id").alias(task), F.col("assigned_to").alias(actor)).distinct()
-             .withColumn("_is_assignee", F.lit(True)))
-    return (requests.join(roles, actor, "left").join(tasks, task, "left")
-            .join(has_rows, task, "left").join(pairs, [task, actor], "left")
+    assigned = t.task_assignments.select(F.col("task_id").alias(task)).distinct()
+    creators = assigned.join(tasks, task).select(task, F.col("_creator").alias(actor), F.lit(False).alias("_is_assignee"))
+    assignees = t.task_assignments.select(F.col("task_id").alias(task), F.col("assigned_to").alias(actor),
+                                          F.lit(True).alias("_is_assignee"))
+    pairs = (assignees.unionByName(creators).where(F.col(actor).isNotNull()).groupBy(task, actor)
+             .agg(F.bool_or("_is_assignee").alias("_is_assignee"), F.bool_or(~F.col("_is_assignee")).alias("_has_rows")))
+    return (requests.join(roles, actor, "left").join(tasks, task, "left").join(pairs, [task, actor], "left")
             .fillna(False, subset=["_exists", "_has_rows", "_is_assignee"]))
 
 

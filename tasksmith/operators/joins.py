@@ -29,7 +29,8 @@ def user_directory(users: DataFrame) -> DataFrame:
 def _left_by_parts(tasks: DataFrame, child: DataFrame, child_cols: list[str]) -> DataFrame:
     """``tasks`` left-joined to ``child`` on task_id, as inner join plus childless tasks."""
     matched = tasks.join(child, "task_id")
-    alone = tasks.join(child.select("task_id"), "task_id", "left_anti")
+    # The right side of an anti join is never split, so a hot task's rows are reduced to one before it.
+    alone = tasks.join(child.select("task_id").distinct(), "task_id", "left_anti")
     for c in child_cols:
         alone = alone.withColumn(c, F.lit(None).cast(child.schema[c].dataType))
     return matched.unionByName(alone)

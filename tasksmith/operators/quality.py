@@ -1,8 +1,9 @@
 """Constraint, domain and catalog reports over the stored tables.
 
 Parquet enforces no keys, NOT NULL or foreign keys, so these reports stand in
-for the constraints the tables declare. Write jobs run the same checks on
-their results and refuse the whole batch when a blocking one fails.
+for the constraints the tables declare. Merges,
+inserts and updates of an edited table run the same checks on their results and
+refuse the whole batch when a blocking one fails.
 """
 
 from __future__ import annotations

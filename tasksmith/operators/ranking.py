@@ -5,8 +5,8 @@ task, so a key holding a third of all rows (the company-wide task's thread, a
 hot account) would become one giant sort. These helpers range-partition on the
 full ordering instead, so a large key is split across many partitions, number
 rows inside each partition, and add the counts of earlier partitions. The
-correction table has at most one row per partition, a size fixed by the
-partition count and not by the data, so it is safe to broadcast.
+correction table has at most one row per partition, that is per million input
+rows, so it is safe to broadcast.
 
 The range partitioner samples with a seed tied to the plan, so two branches
 of one query could cut the ranges differently. The partitioned rows are
@@ -23,7 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tasksmith.session import checkpoint_dir, shuffle_partitions
+from tasksmith.session import checkpoint_dir
 
 _P = "__part"
 _LOCAL = "__local"
@@ -41,15 +41,15 @@ def _ranged(df: DataFrame, sort_cols: list[Column], partitions: int | None) -> D
     The input is cached so its row count, range sampling, the shuffle and
     the checkpoint write evaluate it once; the caches are released once the
     copy exists. Without an explicit count, partitions hold about
-    ``ROWS_PER_RANGE`` rows each, capped by ``spark.sql.shuffle.partitions``,
-    so a small batch is not spread over thousands of empty tasks.
+    ``ROWS_PER_RANGE`` rows each, so ranges stay bounded on large inputs and a
+    small batch is not spread over thousands of empty tasks.
     """
     checkpoint_dir(df.sparkSession)
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
     if partitions:
         n = partitions
     else:
-        n = max(1, min(shuffle_partitions(df.sparkSession), -(-source.count() // ROWS_PER_RANGE)))
+        n = max(1, -(-source.count() // ROWS_PER_RANGE))
     # An explicit partition count is never coalesced by adaptive execution, so
     # partition ids follow the range order.
     ranged = source.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols) \

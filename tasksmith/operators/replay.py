@@ -129,9 +129,10 @@ def _task_timelines(t: Tables, created: DataFrame):
 def _with_task_facts(requests: DataFrame, users_tl: DataFrame, timelines, actor: str) -> DataFrame:
     tasks_tl, rows_tl, pairs_tl = timelines
     r = _with_actor(requests, users_tl, actor)
-    r = (r.join(tasks_tl.withColumnRenamed("_since", "_ts"), "task_id", "left")
-         .withColumn("_exists", F.col("_creator").isNotNull() & (F.col("_ts").isNull() | (F.col("_ts") < F.col("_pos")))))
-    r = (r.join(rows_tl.withColumnRenamed("_since", "_rs").withColumn("_any", F.lit(True)), "task_id", "left")
+    facts = tasks_tl.withColumnRenamed("_since", "_ts").join(
+        rows_tl.withColumnRenamed("_since", "_rs").withColumn("_any", F.lit(True)), "task_id", "left")
+    r = (r.join(facts, "task_id", "left")
+         .withColumn("_exists", F.col("_creator").isNotNull() & (F.col("_ts").isNull() | (F.col("_ts") < F.col("_pos"))))
          .withColumn("_has_rows", F.coalesce(F.col("_any") & (F.col("_rs").isNull() | (F.col("_rs") < F.col("_pos"))),
                                               F.lit(False))))
     pairs = pairs_tl.select("task_id", F.col("assigned_to").alias(actor), F.col("_since").alias("_ps"),

@@ -40,8 +40,8 @@ def sql_select(spark: SparkSession, root: str, query: str = DEFAULT_QUERY) -> Se
     return SelectResult(spark.sql(query))
 
 
-def sql_select_result(spark: SparkSession, root: str) -> DataFrame:
-    return sql_select(spark, root).result
+def sql_select_result(spark: SparkSession, root: str, query: str = DEFAULT_QUERY) -> DataFrame:
+    return sql_select(spark, root, query).result
 
 
 # The default administrator query in DuckDB's dialect, for checking the console.

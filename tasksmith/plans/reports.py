@@ -1,8 +1,9 @@
 """Read-only reports over a storage root: each takes (spark, root) and returns a DataFrame.
 
 These are the entry points a scheduler or notebook calls; each reads the
-whole stored tables (and request feeds) under ``root`` and leaves the plan
-lazy, so the caller decides where the result goes.
+whole stored tables (and request feeds) under ``root`` and leaves
+the result to the caller. Reports that number rows or check for repeated keys
+run Spark jobs when called; the others only build a plan.
 """
 
 from __future__ import annotations

@@ -19,10 +19,6 @@ from tasksmith.session import fresh_root
 from tasksmith.sources import store
 from tasksmith.sources.tables import read_requests, read_table, read_tables, table_path
 
-# Seed accounts used when a caller supplies none: one boss and one database
-# administrator, with invented passwords that operators are expected to change.
-DEFAULT_SEEDS = [("seed.boss", "change-me-boss", "boss"), ("seed.dba", "change-me-dba", "database")]
-
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
@@ -90,21 +86,22 @@ def set_task_status(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, out, "tasks")
 
 
-def seed_users(spark: SparkSession, root: str, seeds: list[tuple[str, str, str]] | None = None) -> DataFrame:
-    new_users = accounts.seed_users(read_table(spark, root, "users"), DEFAULT_SEEDS if seeds is None else seeds)
+def seed_users(spark: SparkSession, root: str, seeds: list[tuple[str, str, str]]) -> DataFrame:
+    """Add the accounts (name, password, role) whose names are free."""
+    new_users = accounts.seed_users(read_table(spark, root, "users"), seeds)
     out = _write_all(spark, "seed_users", {"users": new_users}, {})
     return read_table(spark, out, "users")
 
 
 def apply_changes(spark: SparkSession, root: str, last_task_id: int | None = None) -> DataFrame:
-    """Merge the grid edits into tasks; a refused change set leaves tasks as stored."""
+    """Merge the grid edits into tasks; a refused change set writes no table and returns tasks as stored."""
     tasks = read_table(spark, root, "tasks")
     try:
         merged = diff.apply_changes(tasks, read_table(spark, root, "task_edits"), ["task_id"], "tasks",
                                     last_id=last_task_id, id_column="task_id")
     except diff.ChangeRefused as refused:
-        out = _write_all(spark, "apply_changes", {"tasks": tasks}, {"refused": str(refused)})
-        return read_table(spark, out, "tasks")
+        _write_all(spark, "apply_changes", {}, {"refused": str(refused)})
+        return tasks
     out = _write_all(spark, "apply_changes", {"tasks": merged.table},
                      {"deleted": merged.deleted, "updated": merged.updated, "inserted": merged.inserted})
     return read_table(spark, out, "tasks")
@@ -117,24 +114,24 @@ def insert_rows(spark: SparkSession, root: str, last_task_id: int | None = None)
     try:
         res = diff.insert_rows(tasks, new_rows, "tasks", "task_id", last_id=last_task_id)
     except diff.ChangeRefused as refused:
-        out = _write_all(spark, "insert_rows", {"tasks": tasks}, {"refused": str(refused), "rows_affected": 0})
-        return read_table(spark, out, "tasks")
+        _write_all(spark, "insert_rows", {}, {"refused": str(refused), "rows_affected": 0})
+        return tasks
     out = _write_all(spark, "insert_rows", {"tasks": res.table}, {"rows_affected": res.inserted})
     return read_table(spark, out, "tasks")
 
 
 def update_where(spark: SparkSession, root: str, predicate: str = "status = 'blocked'",
-                 assignments: dict[str, str] | None = None) -> DataFrame:
-    tasks = read_table(spark, root, "tasks")
-    res = diff.update_where(tasks, "tasks", predicate, assignments or {"status": "'followup_needed'"})
-    out = _write_all(spark, "update_where", {"tasks": res.table}, {"rows_affected": res.rows_affected})
-    return read_table(spark, out, "tasks")
+                 assignments: dict[str, str] | None = None, table: str = "tasks") -> DataFrame:
+    res = diff.update_where(read_table(spark, root, table), table, predicate, assignments or {"status": "'followup_needed'"})
+    out = _write_all(spark, "update_where", {table: res.table}, {"rows_affected": res.rows_affected})
+    return read_table(spark, out, table)
 
 
-def delete_where(spark: SparkSession, root: str, predicate: str = "message_type <> 'user'") -> DataFrame:
-    res = diff.delete_where(read_table(spark, root, "messages"), predicate)
-    out = _write_all(spark, "delete_where", {"messages": res.table}, {"rows_affected": res.rows_affected})
-    return read_table(spark, out, "messages")
+def delete_where(spark: SparkSession, root: str, predicate: str = "message_type <> 'user'",
+                 table: str = "messages") -> DataFrame:
+    res = diff.delete_where(read_table(spark, root, table), predicate)
+    out = _write_all(spark, "delete_where", {table: res.table}, {"rows_affected": res.rows_affected})
+    return read_table(spark, out, table)
 
 
 def iso_text_export(spark: SparkSession, root: str) -> DataFrame:
@@ -171,36 +168,19 @@ def init_tables(spark: SparkSession, root: str) -> DataFrame:
     return store.init_tables(spark, root)
 
 
-# Snapshot time used by the registered backup job.
-SNAPSHOT_AT = dt.datetime(2026, 12, 31, 23, 59, 0)
-
-
-def snapshot_tables(spark: SparkSession, root: str, at: dt.datetime = SNAPSHOT_AT) -> DataFrame:
-    return store.snapshot_tables(spark, root, fresh_root(spark, "snapshots"), at)
+def snapshot_tables(spark: SparkSession, root: str, at: dt.datetime = dt.datetime(2026, 12, 31, 23, 59),
+                    snapshots: str | None = None) -> DataFrame:
+    """Back up the tables under ``snapshots``, named for the time ``at``; fails if that backup exists.
 
-
-def restore_snapshot(spark: SparkSession, root: str, at: dt.datetime = SNAPSHOT_AT) -> DataFrame:
-    """Snapshot the tables, delete some messages in a new store, then restore."""
-    snapshots = fresh_root(spark, "snapshots")
-    store.snapshot_tables(spark, root, snapshots, at)
-    store_root = fresh_root(spark, "store")
-    edited = diff.delete_where(read_table(spark, root, "messages"), "message_type <> 'user'").table
-    t = read_tables(spark, root).with_table("messages", edited)
-    live = f"{store_root}/live"
-    for name, df in t.items():
-        store.write_table(df, live, name)
-    store.set_current(spark, store_root, live)
-    return store.restore_snapshot(spark, snapshots, store.snapshot_name(at), store_root)
+    Without a folder for backups, a fresh one is made for this run.
+    """
+    return store.snapshot_tables(spark, root, snapshots or fresh_root(spark, "snapshots"), at)
 
 
+def restore_snapshot(spark: SparkSession, root: str, snapshots: str, name: str) -> DataFrame:
+    """Make the backup ``name`` under ``snapshots`` the current tables of the store at ``root``."""
+    return store.restore_snapshot(spark, snapshots, name, root)
 
-SEED_USERS_SQL = """
-SELECT username, password, role FROM users
-UNION ALL
-SELECT s.username, sha256(s.plain) AS password, s.role
-FROM (VALUES ('seed.boss', 'change-me-boss', 'boss'), ('seed.dba', 'change-me-dba', 'database')) AS s(username, plain, role)
-WHERE s.username NOT IN (SELECT username FROM users)
-"""
 
 INGEST_REQUEST_FEEDS_SQL = " UNION ALL ".join(f"""
 SELECT '{feed}' AS feed, CAST(count(*) AS BIGINT) AS rows_read,
@@ -223,8 +203,5 @@ SNAPSHOT_TABLES_SQL = f"""
 SELECT table_name, 'backup_20261231_235900' AS snapshot_name, CAST(n AS BIGINT) AS row_count FROM ({_COUNTS_SQL})
 """
 
-# Restoring the snapshot taken before the edit gives back the stored row counts.
-RESTORE_SNAPSHOT_SQL = f"SELECT table_name, CAST(n AS BIGINT) AS row_count FROM ({_COUNTS_SQL})"
-
 # On a root where all four tables exist, nothing is created.
 INIT_TABLES_SQL = f"SELECT table_name, false AS created, CAST(n AS BIGINT) AS row_count FROM ({_COUNTS_SQL})"

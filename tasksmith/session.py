@@ -61,7 +61,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def fresh_root(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared work folder for one job run."""
     return f"{checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -7,6 +7,8 @@ import datetime as dt
 from edge_rows import DIGEST_ABC, plain, requests
 
 from tasksmith.operators import access, accounts, audit, boards, quality, stats, workflow
+from tasksmith.plans import writes
+from tasksmith.sources import store
 
 
 def test_boss_board_order_counts_and_empty_assignees(edge):
@@ -201,3 +203,20 @@ def test_unassigned_and_participants(edge):
     parts = {r["task_id"]: r for r in boards.task_participants(edge).collect()}
     assert parts[1]["participants"] == ["ada", "bo", "cy"]
     assert (parts[1]["assignees"], parts[1]["writers"]) == (2, 2)
+
+
+def test_daily_senders_are_exact_while_few(spark):
+    rows = [(dt.datetime(2026, 1, day, hour), name) for day, names in ((1, ["ada", "bo", "ada"]), (2, [None]))
+            for hour, name in enumerate(names)]
+    messages = spark.createDataFrame(rows, "timestamp timestamp_ntz, sender string")
+    got = {r["day"].day: r["active_senders_est"] for r in stats.approx_daily_active_senders(messages).collect()}
+    assert got == {1: 2.0, 2: 0.0}
+
+
+def test_refused_merge_writes_no_table(edge, spark, tmp_path):
+    for name, df in edge.items():
+        store.write_table(df, str(tmp_path), name)
+    store.write_table(edge.tasks.unionByName(edge.tasks), str(tmp_path), "task_edits")
+    kept = writes.apply_changes(spark, str(tmp_path))
+    assert sorted(kept.collect()) == sorted(edge.tasks.collect())
+    assert all(str(tmp_path) in path for path in kept.inputFiles())

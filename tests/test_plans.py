@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -42,3 +43,17 @@ def test_scans_are_pruned_and_filtered(spark, data_dir):
     text = plan_text(reports.thread_summary(spark, str(data_dir / "sf0.001")))
     assert "PushedFilters: [IsNotNull(task_id)]" in text
     assert "message_type" not in text.split("ReadSchema:")[1].splitlines()[0]
+
+
+def test_hot_tasks_can_be_split_where_requests_meet_tasks(spark, data_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tree = plan_text(reports.authorize_requests(spark, str(data_dir / "sf0.001"))).split("\n\n")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    nodes = [re.sub(r"[\s:+|-]+", " ", line).split("(")[0].strip() for line in tree.splitlines()]
+    joins = [i for i, node in enumerate(nodes) if node == "SortMergeJoin LeftOuter"]
+    # Pairs, tasks and accounts, from the top down: each gets the requests from a shuffle of its own.
+    assert len(joins) == 3
+    assert all(nodes[i + 1:i + 3] == ["Sort", "Exchange"] for i in joins)

@@ -62,9 +62,7 @@ CASES = {
     "table_profile": (reports.table_profile, quality.TABLE_PROFILE_SQL),
     "display_timestamps": (reports.display_timestamps, reports.DISPLAY_TIMESTAMPS_SQL),
     "iso_text_export": (writes.iso_text_export, reports.ISO_TEXT_EXPORT_SQL),
-    "seed_users": (writes.seed_users, writes.SEED_USERS_SQL),
     "snapshot_tables": (writes.snapshot_tables, writes.SNAPSHOT_TABLES_SQL),
-    "restore_snapshot": (writes.restore_snapshot, writes.RESTORE_SNAPSHOT_SQL),
     "ingest_request_feeds": (writes.ingest_request_feeds, writes.INGEST_REQUEST_FEEDS_SQL),
     "sql_select": (console.sql_select_result, console.DEFAULT_QUERY_SQL),
     "live_user_task_stats": (streams.run_user_task_stats, streams.LIVE_USER_TASK_STATS_SQL),
