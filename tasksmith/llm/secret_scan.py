@@ -34,6 +34,8 @@ REACH = 48
 CONTEXT = 400
 # Compressed bytes that a candidate must add per character: random keys of this length add 1, identifiers 0.5 to 0.75.
 NOVELTY = 0.8
+# From 64 characters on, zstandard also saves on strings that only use few different characters, however random.
+SLICE = 63
 
 # Identifiers and words that code, settings and logs are full of.
 IDENTIFIERS = b"""access_key api_key api_token application authentication authorization aws_access_key_id
@@ -51,11 +53,18 @@ SECRETS = ArrayType(StructType().add("kind", StringType()).add("start", IntegerT
 
 
 def added_bytes(text: str, start: int, end: int) -> int:
-    """Compressed bytes that ``text[start:end]`` adds, given the identifiers and the text around it."""
-    around = (text[max(0, start - CONTEXT):start] + text[end:end + CONTEXT]).encode("utf-8", "replace")
-    primed = zstandard.ZstdCompressionDict(IDENTIFIERS + around, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    compressor = zstandard.ZstdCompressor(level=9, dict_data=primed, write_checksum=False, write_content_size=False)
-    return len(compressor.compress(text[start:end].encode())) - len(compressor.compress(b""))
+    """Compressed bytes that ``text[start:end]`` adds, given the identifiers and the text around it.
+
+    Long strings are measured in slices, each given what stands before it.
+    """
+    slices, added = -(-(end - start) // SLICE), 0
+    cuts = [start + (end - start) * i // slices for i in range(slices + 1)]
+    for left, right in zip(cuts, cuts[1:]):
+        around = (text[max(0, left - CONTEXT):left] + text[end:end + CONTEXT]).encode("utf-8", "replace")
+        primed = zstandard.ZstdCompressionDict(IDENTIFIERS + around, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        compressor = zstandard.ZstdCompressor(level=9, dict_data=primed, write_checksum=False, write_content_size=False)
+        added += len(compressor.compress(text[left:right].encode())) - len(compressor.compress(b""))
+    return added
 
 
 def find_in(text: str) -> list[dict]:
