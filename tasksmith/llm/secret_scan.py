@@ -11,6 +11,8 @@ keys cost nearly their full entropy.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections.abc import Iterator
 
 import pandas as pd
 import zstandard
@@ -26,10 +28,12 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 MIN_VALUE = 8
 KINDS = ("assign", "access", "hex", "novel")
 
-# Words that make a string after them worth a closer look, and how near it must be.
+# Words that make a string beside them worth a closer look, and how near it must be.
 SENSITIVE = re.compile(r"passw|passphrase|secret|token|key|auth|credential|private|bearer|cookie|session", re.I | re.A)
+MIN_RUN = 16
+RUN = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_RUN},}}")
 # Keys mix digits or cases; plain long words do not.
-CANDIDATE = re.compile(r"(?=[A-Za-z+/_=-]*(?:[0-9]|[a-z][A-Z]))[A-Za-z0-9+/_=-]{16,}")
+MIXED = re.compile(r"[0-9]|[a-z][A-Z]")
 REACH = 48
 CONTEXT = 400
 # Compressed bytes that a candidate must add per character: random keys of this length add 1, identifiers 0.5 to 0.75.
@@ -67,6 +71,21 @@ def added_bytes(text: str, start: int, end: int) -> int:
     return added
 
 
+def candidates(text: str) -> Iterator[tuple[int, int]]:
+    """Places of strings that could be keys and have a sensitive word within reach on either side."""
+    words = [m.span() for m in SENSITIVE.finditer(text)]
+    runs = [m.span() for m in RUN.finditer(text)] if words else []
+    ends = [end for _, end in runs]
+    for first, last in words:
+        for start, end in runs[bisect_left(ends, first - REACH):]:
+            if start > last + REACH:
+                break
+            # A word inside a run parts it in two.
+            for span in {(start, min(end, first)), (max(start, last), end)}:
+                if span[1] - span[0] >= MIN_RUN and MIXED.search(text, *span):
+                    yield span
+
+
 def find_in(text: str) -> list[dict]:
     """All secrets of a text by position; ``start`` and ``end`` count code points."""
     lowered = text.lower()
@@ -76,14 +95,14 @@ def find_in(text: str) -> list[dict]:
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known, novel = sorted((start, end) for _, start, end in found), {}
-    for word in SENSITIVE.finditer(text):
-        for m in CANDIDATE.finditer(text, word.end()):
-            if m.start() > word.end() + REACH:
-                break
-            if m.span() not in novel and not any(start < m.end() and m.start() < end for start, end in known):
-                novel[m.span()] = added_bytes(text, *m.span())
-    found += [("novel", *span) for span, cost in novel.items() if cost >= NOVELTY * (span[1] - span[0])]
+    taken, novel = [(start, end) for _, start, end in found], {}
+    # The longest first, as words that happen to stand in a key part it.
+    for span in sorted(set(candidates(text)), key=lambda s: (s[0] - s[1], s)):
+        if not any(start < span[1] and span[0] < end for start, end in taken):
+            if (cost := added_bytes(text, *span)) >= NOVELTY * (span[1] - span[0]):
+                taken.append(span)
+                novel[span] = cost
+    found += [("novel", *span) for span in novel]
     return [{"kind": kind, "start": start, "end": end, "value": text[start:end], "added_bytes": novel.get((start, end))}
             for start, kind, end in sorted(((s, k, e) for k, s, e in found), key=lambda x: (x[0], KINDS.index(x[1])))]
 
