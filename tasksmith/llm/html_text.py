@@ -1,30 +1,29 @@
 """Main text of web pages, by deducing the template that a site's pages share.
 
-Pages of one host are filled-in copies of a template. An element that belongs to
-the template occurs equally often in the same pages as the rest of it, so
-elements are grouped by their occurrence vectors over the host's pages. The
-groups whose elements occur once in every page that has them form the
-template; nested by path, they leave slots, which hold what differs from page to
-page. The main slot is the innermost one that holds most of the host's text, and
-what is left after removing menus, adverts and the like inside it is the text.
-
-Occurrence vectors are never gathered: a sum of hashes over (page, count)
+Pages of one host are filled-in copies of a template. What belongs to the
+template occurs in the same pages as the rest of it, so elements and text blocks
+are grouped by their occurrence vectors over the host's pages. A text that
+shares the vector of an element is part of the template, such as a notice that
+comes with every article. All other texts fill its slots, and those that are not
+in menus, adverts and the like are the page's text, in page order.
+
+Occurrence vectors are never gathered: the exclusive or of the pages' hashes
 stands for each, so a host of any size is aggregated where its pages are read.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
 from urllib.parse import urlsplit
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasksmith.llm.shared import read, staged
+from tasksmith.llm.shared import read
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|title)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|\Z)"""
                     r"""|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.I)
@@ -46,32 +45,41 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # An element of these is closed by the next one of its kind.
 SELF_CLOSING = {"p": BLOCKS, "li": {"li"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}, "dt": {"dt", "dd"},
                 "dd": {"dt", "dd"}, "option": {"option"}}
-# Share of a host's text that the main slot holds at least.
-MOST = 0.7
+# Pages that a text of the template is on at least: fewer may be versions of one article.
+MANY = 6
 # A host's pages meet its template in so many groups, so that one host's pages are spread over many tasks.
 SPREAD = 64
 
 
-def blocks(html: str) -> Iterator[tuple[str, str, bool]]:
-    """(path of containers, text, whether inside an article) of every text block that is not left out.
+def left_out(tag: str, named: dict[str, str], in_main: bool) -> tuple[bool, bool]:
+    """Whether an element is left out, and whether it is in doubt, by its tag and attributes."""
+    if tag in LEFT_OUT or "hidden" in named:
+        return True, False
+    whole = " ".join(named.get(k, "") for k in ("class", "role", "id")).lower().split()
+    words = set(re.split(r"[\s_-]+", " ".join(whole)))
+    if not in_main and (tag in PAGE_HEADERS or (tag not in MAIN and not words.isdisjoint(PAGE_HEADERS))):
+        return True, False
+    if tag in MAIN or tag == "body" or words.isdisjoint(LEFT_OUT_NAMES):
+        return False, False
+    return True, False
+
+
+def blocks(html: str) -> Iterator[tuple[str, str, bool, bool]]:
+    """(path of containers, text, whether inside an article, whether in doubt) of every text block that is not left out.
 
     A path names the open containers with their classes. Markup that is never
     closed lasts to the end of the element around it or of the page.
     """
-    open_tags: list[tuple[str, str, bool]] = []
+    open_tags: list[tuple[str, str, bool, bool]] = []
     pieces: list[str] = []
 
-    def state() -> tuple[str, bool, bool]:
-        path = "/".join(name for _, name, _ in open_tags if name)
-        return path, any(tag in MAIN for tag, _, _ in open_tags), any(out for _, _, out in open_tags)
-
-    def flush() -> Iterator[tuple[str, str, bool]]:
+    def flush() -> Iterator[tuple[str, str, bool, bool]]:
         if pieces:
             text = " ".join(unescape("".join(pieces)).split())
             pieces.clear()
-            path, inside, out = state()
-            if text and not out:
-                yield path, text, inside
+            if text and not any(out for _, _, out, _ in open_tags):
+                yield ("/".join(name for _, name, _, _ in open_tags if name), text, any(tag in MAIN for tag, _, _, _ in open_tags),
+                       any(doubt for _, _, _, doubt in open_tags))
 
     at = 0
     for m in MARKUP.finditer(html):
@@ -94,12 +102,8 @@ def blocks(html: str) -> Iterator[tuple[str, str, bool]]:
             while open_tags and tag in SELF_CLOSING.get(open_tags[-1][0], ()):
                 open_tags.pop()
             named = {k.lower(): (a or b or c or "") for k, a, b, c in ATTRIBUTE.findall(m[4])} if m[4].strip() else {}
-            names = set(re.split(r"[\s_-]+", " ".join(named.get(k, "") for k in ("class", "id", "role")).lower()))
-            in_main = any(t in MAIN for t, _, _ in open_tags)
-            out = (tag in LEFT_OUT or "hidden" in named or (tag not in MAIN and tag != "body" and not names.isdisjoint(LEFT_OUT_NAMES))
-                   or (not in_main and (tag in PAGE_HEADERS or (tag not in MAIN and not names.isdisjoint(PAGE_HEADERS)))))
             name = tag + "".join(f".{c}" for c in named.get("class", "").split()) if tag in CONTAINERS else ""
-            open_tags.append((tag, name, out))
+            open_tags.append((tag, name, *left_out(tag, named, any(t in MAIN for t, _, _, _ in open_tags))))
     pieces.append(html[at:])
     yield from flush()
 
@@ -112,56 +116,52 @@ def host(url: str | None) -> str:
         return ""
 
 
-def slots(path: str) -> Iterator[str]:
-    """A path's containers from the outermost in, none deeper than an article."""
-    parts = path.split("/") if path else []
-    for depth, part in enumerate(parts, start=1):
-        yield "/".join(parts[:depth])
-        if part.split(".")[0] in MAIN:
-            return
+def token(kind: str, value: str) -> int:
+    """A 64-bit hash that stands for an element or a text of a host."""
+    return xxhash.xxh64_intdigest(f"{kind} {value}".encode("utf-8", "replace")) - (1 << 63)
 
 
-def main_slots(pages: DataFrame) -> DataFrame:
-    """The main slot (``host``, ``slot``) of every host whose pages share a template with one."""
+def templates(pages: DataFrame) -> DataFrame:
+    """The texts (``fixed``, as tokens) in the template of every ``host`` with enough pages to tell."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for page, (url, html) in enumerate(zip(batch["url"], batch["html"])):
-                chars, elements, seen = Counter(), Counter(), None
-                for path, text, _ in blocks(html or ""):
-                    inner = list(slots(path))
-                    chars.update({slot: len(text) for slot in inner})
-                    # A slot is entered anew when the block before was outside it.
-                    elements.update(slot for slot in inner if seen is None or slot not in seen)
-                    seen = set(inner)
-                key = hash((batch["page_id"].iloc[page] if "page_id" in batch else page, len(html or "")))
-                rows += [(host(url), slot, elements[slot], n, key) for slot, n in chars.items()]
-            yield pd.DataFrame(rows, columns=["host", "slot", "times", "chars", "page"])
-
-    counted = pages.select("page_id", "url", "html").mapInPandas(count, "host string, slot string, times long, chars long, page long")
-    vectors = staged(counted.groupBy("host", "slot").agg(
-        F.sum(F.xxhash64("page", "times").cast("decimal(38,0)")).alias("vector"), F.count("*").alias("pages"),
-        F.max("times").alias("times"), F.sum("chars").alias("chars")), "page-slots")
-    # A class of the template: elements with one vector, once in each of several pages.
-    classes = vectors.where("times = 1 and pages > 1").groupBy("host", "vector").agg(
-        F.collect_list(F.struct("slot", "chars", "pages")).alias("members"))
-    members = classes.select("host", F.explode("members").alias("m")).select("host", "m.*")
-    whole = vectors.groupBy("host").agg(F.max("chars").alias("all_chars"))
-    return (members.join(whole, "host").where(F.col("chars") >= MOST * F.col("all_chars"))
-            .groupBy("host").agg(F.max(F.struct(F.size(F.split("slot", "/")).alias("depth"), "slot")).alias("deepest"))
-            .select("host", "deepest.slot"))
-
-
-def main_text(html: str | None, slot: str | None) -> str:
-    """The blocks of a page's main slot, one per line.
-
-    A page that lacks the slot, or whose host has none, gives the blocks of its
-    article, or else all that are not left out.
+            seen: dict[tuple[str, int, str], list[int]] = {}
+            for place, (page_id, url, html) in enumerate(zip(batch["page_id"], batch["url"], batch["html"])):
+                page, site = token("page", f"{place} {page_id} {url}"), host(url)
+                found = {(site, token("element", ""), "element")}
+                for path, text, _, doubt in blocks(html or ""):
+                    found.add((site, token("text", text), "doubt" if doubt else "text"))
+                    while path and (key := (site, token("element", path), "element")) not in found:
+                        found.add(key)
+                        path = path.rpartition("/")[0]
+                for key in found:
+                    vector = seen.setdefault(key, [0, 0])
+                    vector[0] ^= page
+                    vector[1] += 1
+            yield pd.DataFrame([(*key, *vector) for key, vector in seen.items()], columns=["host", "token", "kind", "vector", "pages"])
+
+    classes = (pages.select("page_id", "url", "html").mapInPandas(count, "host string, token long, kind string, vector long, pages long")
+               .groupBy("host", "token", "kind").agg(F.bit_xor("vector").alias("vector"), F.sum("pages").alias("pages"))
+               .where(F.col("pages") >= MANY)
+               .groupBy("host", "vector", "pages").agg(
+                   F.bool_or(F.col("kind") == "element").alias("framed"),
+                   F.collect_list(F.when(F.col("kind") == "text", F.col("token"))).alias("texts"),
+                   F.collect_list(F.when(F.col("kind") == "doubt", F.col("token"))).alias("doubts")))
+    fixed = F.col("doubts")
+    return classes.groupBy("host").agg(F.flatten(F.collect_list(fixed)).alias("fixed"))
+
+
+def main_text(html: str | None, fixed: Iterable[int] | None) -> str:
+    """The blocks of a page that are not in its host's template, one per line.
+
+    If the template is not known, or leaves nothing as all pages are alike, these
+    are the blocks of the page's article, or else all that are not left out.
     """
     found = list(blocks(html or ""))
-    inside = [text for path, text, _ in found if slot and (path == slot or path.startswith(slot + "/"))]
-    return "\n".join(inside or [text for _, text, article in found if article] or [text for _, text, _ in found])
+    known = set() if fixed is None else set(fixed)
+    own = [text for _, text, _, _ in found if token("text", text) not in known] if fixed is not None else []
+    return "\n".join(own or [text for _, text, article, _ in found if article] or [text for _, text, _, _ in found])
 
 
 def extracted(pages: DataFrame) -> DataFrame:
@@ -171,13 +171,13 @@ def extracted(pages: DataFrame) -> DataFrame:
     if they have one.
     """
     host_of = F.udf(host, "string", useArrow=True)
-    text_of = F.pandas_udf(lambda html, slot: pd.Series(map(main_text, html, slot), dtype=object), "string")
-    template = main_slots(pages).select(F.col("host").alias("_host"), F.col("slot").alias("_slot"),
-                                        F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_group"))
+    text_of = F.pandas_udf(lambda html, fixed: pd.Series(map(main_text, html, fixed), dtype=object), "string")
+    template = templates(pages).select(F.col("host").alias("_host"), F.col("fixed").alias("_fixed"),
+                                       F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_group"))
     return (pages.withColumn("_host", host_of("url"))
             .withColumn("_group", F.pmod(F.xxhash64("page_id", "url"), F.lit(SPREAD)).cast("int"))
             .join(template, ["_host", "_group"], "left")
-            .withColumn("text", text_of("html", "_slot")).drop("_host", "_slot", "_group"))
+            .withColumn("text", text_of("html", "_fixed")).drop("_host", "_fixed", "_group"))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
