@@ -148,7 +148,7 @@ def templates(pages: DataFrame) -> DataFrame:
                    F.bool_or(F.col("kind") == "element").alias("framed"),
                    F.collect_list(F.when(F.col("kind") == "text", F.col("token"))).alias("texts"),
                    F.collect_list(F.when(F.col("kind") == "doubt", F.col("token"))).alias("doubts")))
-    fixed = F.col("doubts")
+    fixed = F.concat("doubts", F.when(F.col("framed"), F.col("texts")).otherwise(F.array().cast("array<long>")))
     return classes.groupBy("host").agg(F.flatten(F.collect_list(fixed)).alias("fixed"))
 
 
