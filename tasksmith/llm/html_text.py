@@ -31,7 +31,8 @@ ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 
 # Elements that hold no text of the article, wherever they stand.
 LEFT_OUT = frozenset("nav footer aside form button select option iframe object dialog menu head audio video canvas".split())
-# Words in a class, id or role that say the same of an element.
+# Words in a class, id or role that say the same of an element. In an article, where they may well be about its subject,
+# only a whole name says so, and a word in one only of texts that many pages have.
 LEFT_OUT_NAMES = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary
 consent contentinfo cookie cookies disqus footer menu nav navbar navigation newsletter notice notices pagination popup promo
 promoted related reply replies search share sharing sidebar social sponsor sponsored subscribe widget""".split())
@@ -45,6 +46,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # An element of these is closed by the next one of its kind.
 SELF_CLOSING = {"p": BLOCKS, "li": {"li"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}, "dt": {"dt", "dd"},
                 "dd": {"dt", "dd"}, "option": {"option"}}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Pages that a text of the template is on at least: fewer may be versions of one article.
 MANY = 6
 # A host's pages meet its template in so many groups, so that one host's pages are spread over many tasks.
@@ -55,13 +57,16 @@ def left_out(tag: str, named: dict[str, str], in_main: bool) -> tuple[bool, bool
     """Whether an element is left out, and whether it is in doubt, by its tag and attributes."""
     if tag in LEFT_OUT or "hidden" in named:
         return True, False
-    whole = " ".join(named.get(k, "") for k in ("class", "role", "id")).lower().split()
+    # Ids of headings and of an article's sections are made from their titles.
+    by_title = tag in HEADINGS or (tag == "section" and in_main)
+    whole = " ".join(named.get(k, "") for k in ("class", "role", "id") if k != "id" or not by_title).lower().split()
     words = set(re.split(r"[\s_-]+", " ".join(whole)))
     if not in_main and (tag in PAGE_HEADERS or (tag not in MAIN and not words.isdisjoint(PAGE_HEADERS))):
         return True, False
     if tag in MAIN or tag == "body" or words.isdisjoint(LEFT_OUT_NAMES):
         return False, False
-    return True, False
+    out = not in_main or not LEFT_OUT_NAMES.isdisjoint(whole)
+    return out, not out
 
 
 def blocks(html: str) -> Iterator[tuple[str, str, bool, bool]]:
