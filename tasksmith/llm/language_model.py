@@ -1,17 +1,18 @@
 """Score texts with a word n-gram backoff model compiled to an automaton.
 
-Every context of one or two words that is followed by some word often enough is
-a state, with an arc for each such word. For any other word a failure arc leads
-to the shorter context at the price of a backoff weight, and in the end to the
+Every context of one or two words that is followed by some word repeatedly is a
+state, with an arc for each such word. For any other word a failure arc leads to
+the shorter context at the price of a backoff weight, and in the end to the
 root, where every word of the training texts has its own probability and all
-unseen words share one. Following the failure arcs in advance gives each state
-one weighted arc per word, so a text is scored in one pass from left to right
-that carries nothing but the state.
-
-The root's vocabulary grows with the corpus and is never sent around whole:
-frequent words, of which there is a bounded number, go to the tasks, and rare
-ones are joined. Beside the model's score stands that of the root alone with
-plain add-half smoothing, as a baseline.
+unseen words share one. An arc's gain is what it adds to the log probability
+that following the failure arcs would give, so a text's score is a sum over its
+words and n-grams, whatever the order in which they are looked up.
+
+States and arcs grow with the corpus and are never sent around whole: they are
+tables that the texts' n-grams are joined to. Of the words, frequent ones, of
+which there is a bounded number, go to the tasks, and rare ones are joined.
+Beside the model's score stands that of the root alone with plain add-half
+smoothing, as a baseline.
 """
 
 from __future__ import annotations
@@ -27,17 +28,13 @@ from pyspark.sql import functions as F
 
 from tasksmith.llm.shared import fold_remainder, read, staged, utf8
 
-ORDER = 3
-# An n-gram's least share of all training tokens. At most 1 / ARC_SHARE n-grams of each length are kept, and only
-# words that are as frequent can take part in one.
-ARC_SHARE = 2e-4
+# Times that an n-gram occurs in the training texts at least to have an arc.
+REPEATED = 2
 # A frequent word's least share of all training tokens: at most 1 / FREQUENT_SHARE are sent to the tasks.
 FREQUENT_SHARE = 2e-6
 # What each kept n-gram's count gives up to words that never followed its context.
 DISCOUNT = 0.5
 FOLDS, HELD_OUT = 5, 1
-ID_BITS = 20
-LANE = 1024
 TEXTS_AT_ONCE = 500
 
 
@@ -62,12 +59,28 @@ def place_of(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
     return np.where(known[place] == keys, place, -1)
 
 
-def framed(ids: np.ndarray, sizes: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """All texts' tokens in a row, with end tokens before each text to stand for its start, and which are real."""
-    at = np.arange(len(ids)) + np.repeat(np.arange(1, len(sizes) + 1), sizes) * (ORDER - 1)
-    line, real = np.full(len(ids) + len(sizes) * (ORDER - 1), end), np.zeros(len(ids) + len(sizes) * (ORDER - 1), bool)
-    line[at], real[at] = ids, True
-    return line, real
+def joined(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """64-bit hashes that stand for contexts followed by words."""
+    mixed = (contexts.view(np.uint64) ^ np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = ((mixed ^ mixed >> np.uint64(29)) + words.view(np.uint64)) * np.uint64(0x94D049BB133111EB)
+    return (mixed ^ mixed >> np.uint64(32)).view(np.int64)
+
+
+def grams(listed: list[list[bytes]]) -> tuple[np.ndarray, ...]:
+    """Bigrams and trigrams of texts: which text, the n-gram, its context, the n-gram without its first word, and its length.
+
+    An end before each text stands for its start.
+    """
+    sizes = np.array([len(t) for t in listed])
+    words = word_keys([w for t in listed for w in t])
+    text, first = np.repeat(np.arange(len(sizes)), sizes), np.zeros(len(words), bool)
+    first[np.cumsum(sizes) - sizes] = True
+    before = np.where(first, END_KEY, np.roll(words, 1))
+    pairs = joined(before, words)
+    long = ~first
+    contexts = np.roll(pairs, 1)[long]
+    return (np.concatenate([text, text[long]]), np.concatenate([pairs, joined(contexts, words[long])]), np.concatenate([before, contexts]),
+            np.concatenate([words, pairs[long]]), np.repeat([2, 3], [len(pairs), len(contexts)]))
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -83,70 +96,48 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def gram_counts(texts: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """Counts ``n`` of runs of two to ``ORDER`` words of the vocabulary, as packed word numbers (``gram``)."""
+def repeated_grams(texts: DataFrame) -> DataFrame:
+    """Every n-gram that occurs repeatedly: ``gram``, its ``context``, ``shorter``, ``size`` and count ``n``."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            listed = [tokens(t) for t in batch["data"]]
-            if not listed:
-                continue
-            ids = np.concatenate([place_of(word_keys(t), vocabulary) for t in listed]) + 1
-            line, real = framed(ids, np.array([len(t) for t in listed]), int(place_of(np.array([END_KEY]), vocabulary)[0]) + 1)
-            code, whole = line.astype(np.int64), real & (line > 0)
-            for back in range(1, ORDER):
-                before = np.concatenate([np.zeros(back, np.int64), line[:-back]])
-                code, whole = code | before << (ID_BITS * back), whole & (before > 0)
-                grams, counts = np.unique(code[whole], return_counts=True)
-                yield pd.DataFrame({"gram": grams, "n": counts})
-
-    return texts.mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-class Automaton:
-    """``gains[state, word]`` is log10 of how much likelier a word is in a state than at the root."""
-
-    def __init__(self, chances: np.ndarray, counts: np.ndarray, grams: dict[tuple[int, ...], int]):
-        """``chances`` and ``counts`` of the vocabulary's words (word 0 is any other), and counts of the kept n-grams."""
-        after: dict[tuple[int, ...], list[tuple[int, int]]] = {(): []}
-        for gram, n in sorted(grams.items()):
-            after.setdefault(gram[:-1], []).append((gram[-1], n))
-        # A state needs its failure state, which any corpus has unless the shorter n-grams were cut elsewhere.
-        states = sorted((s for s in after if all(s[i:] in after for i in range(len(s)))), key=lambda s: (len(s), s))
-        number = {context: i for i, context in enumerate(states)}
-        self.gains = np.zeros((len(states), len(chances)), np.float32)
-        self.following = np.zeros(self.gains.shape, np.int32)
-        self.following[0] = [number.get((word,), 0) for word in range(len(chances))]
-        for i, context in enumerate(states[1:], start=1):
-            words, seen = np.array(after[context]).T
-            shorter = number[context[1:]]
-            total = max(counts[context[0]] if len(context) == 1 else grams.get(context, 0), seen.sum())
-            here = (seen - DISCOUNT) / total
-            lower = chances * 10.0 ** self.gains[shorter]
-            weight = max(1 - here.sum(), 1e-9) / max(1 - lower[words].sum(), 1e-9)
-            self.gains[i] = self.gains[shorter] + np.log10(weight)
-            self.gains[i, words] = np.log10(here / chances[words])
-            self.following[i] = self.following[shorter]
-            for word in words.tolist():
-                self.following[i, word] = number.get((*context, word), self.following[shorter, word])
-
-    def run(self, line: np.ndarray) -> np.ndarray:
-        """Gain of every token of a row of texts.
-
-        The row is cut into lanes that advance together. A state depends on the
-        last words only, so a lane that starts a few words early is in the state
-        that one long pass would be in.
-        """
-        lead, lanes, width = ORDER - 1, -(-len(line) // LANE), self.gains.shape[1]
-        padded = np.zeros(lead + lanes * LANE, np.int64)
-        padded[lead:lead + len(line)] = line
-        steps = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, lead + LANE)[::LANE].T)
-        gains, following = self.gains.ravel(), self.following.ravel()
-        state, out = np.zeros(lanes, np.int64), np.empty((lead + LANE, lanes))
-        for i, words in enumerate(steps):
-            arc = state * width + words
-            out[i], state = gains[arc], following[arc].astype(np.int64)
-        return out[lead:].T.ravel()[:len(line)]
+            if len(batch):
+                _, gram, context, shorter, size = grams([tokens(t) for t in batch["data"]])
+                gram, at, n = np.unique(gram, return_index=True, return_counts=True)
+                yield pd.DataFrame({"gram": gram, "context": context[at], "shorter": shorter[at], "size": size[at], "n": n})
+
+    return (texts.mapInPandas(count, "gram long, context long, shorter long, size int, n long")
+            .groupBy("gram", "context", "shorter", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= REPEATED))
+
+
+def compiled(found: DataFrame, lower: DataFrame, uses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Arcs (``gram``, ``chance``, ``gain``) and states (``context``, ``weight``) for n-grams of one length.
+
+    ``lower`` has the ``chance`` of each ``shorter`` n-gram, ``uses`` the count
+    ``total`` of each ``context``. Gains and weights are log10.
+    """
+    arcs = found.join(lower.select("shorter", F.col("chance").alias("lower")), "shorter")
+    sums = arcs.groupBy("context").agg(F.sum(F.col("n") - DISCOUNT).alias("seen"), F.sum("lower").alias("covered"))
+    rest = lambda share: F.greatest(1 - share, F.lit(1e-9))
+    states = staged(sums.join(uses, "context").select(
+        "context", "total", F.log10(rest(F.col("seen") / F.col("total")) / rest(F.col("covered"))).alias("weight")), "states")
+    chance = (F.col("n") - DISCOUNT) / F.col("total")
+    return staged(arcs.join(states, "context").select(
+        "gram", chance.alias("chance"), (F.log10(chance / F.col("lower")) - F.col("weight")).alias("gain")), "arcs"), states
+
+
+def model(texts: DataFrame, words: DataFrame, divisor: float) -> tuple[DataFrame, DataFrame]:
+    """``words`` with the backoff ``weight`` of each as a context, and the ``gain`` of every n-gram that has one."""
+    found = staged(repeated_grams(texts), "grams")
+    pairs, after_word = compiled(found.where("size = 2"), words.select(F.col("key").alias("shorter"), ((F.col("n") + 0.5) / divisor).alias("chance")),
+                                 words.select(F.col("key").alias("context"), F.col("n").alias("total")))
+    triples, after_pair = compiled(found.where("size = 3"), pairs.select(F.col("gram").alias("shorter"), "chance"),
+                                   found.where("size = 2").select(F.col("gram").alias("context"), F.col("n").alias("total")))
+    weighted = words.join(after_word.select(F.col("context").alias("key"), "weight"), "key", "left").fillna(0.0, ["weight"])
+    # A pair of words counts both as an arc and as the context of the next word.
+    gains = (pairs.select("gram", "gain").unionAll(triples.select("gram", "gain"))
+             .unionAll(after_pair.select("context", "weight")).groupBy("gram").agg(F.sum("gain").alias("gain")))
+    return staged(weighted, "word-weights"), staged(gains, "gains")
 
 
 def scored(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -161,24 +152,15 @@ def scored(docs: DataFrame, training: DataFrame) -> DataFrame:
     words = staged(word_counts(texts), "word-counts")
     total, distinct, once = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
     divisor, unseen = total + 0.5 * (distinct + 1), (once + 0.5) / (total + 1)
+    words, gains = model(texts, words, divisor)
     frequent = words.where(F.col("n") >= FREQUENT_SHARE * total).orderBy("key").toPandas()
-    keys, uses = frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)
-    common = uses >= ARC_SHARE * total
-    vocabulary = keys[common]
-    # At most 1 / ARC_SHARE rows of each length.
-    kept = gram_counts(texts, vocabulary).where(F.col("n") >= ARC_SHARE * total).collect() if total else []
-    unpacked = {tuple(i for b in reversed(range(ORDER)) if (i := r["gram"] >> ID_BITS * b & (1 << ID_BITS) - 1)): r["n"] for r in kept}
-    counts = np.concatenate([[0], uses[common]])
-    automaton = Automaton((counts + 0.5) / divisor, counts, unpacked)
-    broadcast = docs.sparkSession.sparkContext.broadcast((keys, uses, vocabulary, automaton.gains, automaton.following))
+    broadcast = docs.sparkSession.sparkContext.broadcast(
+        (frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64), frequent["weight"].to_numpy(np.float64)))
     fields = [f for f in docs.schema.fields if f.name != "text"]
     names = [f.name for f in fields]
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, uses, vocabulary, gains, following = broadcast.value
-        model = Automaton.__new__(Automaton)
-        model.gains, model.following = gains, following
-        end = int(place_of(np.array([END_KEY]), vocabulary)[0]) + 1
+        keys, uses, weights = broadcast.value
         for batch in batches:
             for start in range(0, len(batch), TEXTS_AT_ONCE):
                 rows = batch.iloc[start:start + TEXTS_AT_ONCE]
@@ -188,26 +170,38 @@ def scored(docs: DataFrame, training: DataFrame) -> DataFrame:
                 place = place_of(found, keys)
                 frequent = place >= 0
                 used = uses[place] if len(uses) else np.zeros(len(found))
-                line, real = framed(place_of(found, vocabulary) + 1, sizes, end)
-                yield rows[names].assign(
+                weight = weights[place] if len(uses) else np.zeros(len(found))
+                yield rows[[*names, "_row"]].assign(
                     n_tokens=sizes, _frequent=np.add.reduceat(frequent, firsts, dtype=np.int64),
                     _frequent_score=np.add.reduceat(np.where(frequent, np.log10((used + 0.5) / divisor), 0.0), firsts),
-                    _gain=np.add.reduceat(model.run(line)[real], firsts),
+                    _weight=np.add.reduceat(np.where(frequent, weight, 0.0), firsts),
                     _rare=np.split(found[~frequent], np.cumsum(np.add.reduceat(~frequent, firsts, dtype=np.int64))[:-1]))
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in fields),
-                        "n_tokens long, _frequent long, _frequent_score double, _gain double, _rare array<long>"])
-    passed = staged(docs.select(*names, utf8(F.col("text")).alias("_data")).mapInPandas(score, schema)
-                    .withColumn("_row", F.monotonically_increasing_id()), "scored")
+                        "_row long, n_tokens long, _frequent long, _frequent_score double, _weight double, _rare array<long>"])
+    numbered = staged(docs.select(*names, utf8(F.col("text")).alias("_data")).withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    passed = staged(numbered.mapInPandas(score, schema), "scored")
+
+    def listed_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                rows = batch.iloc[start:start + TEXTS_AT_ONCE]
+                text, gram, *_ = grams([tokens(t) for t in rows["_data"]])
+                yield pd.DataFrame({"_row": rows["_row"].to_numpy()[text], "gram": gram})
+
+    gained = (numbered.select("_row", "_data").mapInPandas(listed_grams, "_row long, gram long").join(gains, "gram")
+              .groupBy("_row").agg(F.sum("gain").alias("_gain")))
     rare = (passed.select("_row", F.explode("_rare").alias("key"))
             .join(words.where(F.col("n") < FREQUENT_SHARE * total), "key", "left").groupBy("_row")
-            .agg(F.count("n").alias("_known"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(divisor))).alias("_rare_score")))
+            .agg(F.count("n").alias("_known"), F.sum("weight").alias("_rare_weight"),
+                 F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(divisor))).alias("_rare_score")))
     new_word = F.log10(F.lit(unseen)) - F.log10(F.lit(0.5 / divisor))
-    return (passed.join(rare, "_row", "left")
+    return (passed.join(rare, "_row", "left").join(gained, "_row", "left")
             .withColumn("n_known", F.col("_frequent") + F.coalesce("_known", F.lit(0)))
             .withColumn("base_score", F.col("_frequent_score") + F.coalesce("_rare_score", F.lit(0.0)))
             .withColumn("score", F.when(F.lit(total == 0), 0.0).otherwise(
-                F.col("base_score") + F.col("_gain") + F.col("n_known") * F.log10(F.lit(max(1 - unseen, 1e-9)))
+                F.col("base_score") + F.col("_weight") + F.coalesce("_rare_weight", F.lit(0.0)) + F.coalesce("_gain", F.lit(0.0))
+                + F.col("n_known") * F.log10(F.lit(max(1 - unseen, 1e-9)))
                 + (F.col("n_tokens") - F.col("n_known")) * new_word))
             .select(*names, "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"))
 
