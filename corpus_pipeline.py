@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def shard_corpus(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Every document with its shard and its slot in the shard."""
-    return sharding.shard(docs)
+    """Every document with its shard and its slot in the shard, in that order."""
+    return sharding.in_curve_order(sharding.shard(docs))
 
 
 STAGES = [

@@ -103,6 +103,11 @@ def shard(docs: DataFrame, shards: int = SHARDS, bits: int = BITS) -> DataFrame:
             .drop("_bucket", "_before", "_total", "_rank"))
 
 
+def in_curve_order(sharded: DataFrame) -> DataFrame:
+    """Sharded rows so that each file written from them covers one run of the curve and readers can skip the others."""
+    return sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+
+
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its size, checksum, shard and slot. Shards hold equally many rows."""
     docs = read(spark, root, "documents").select(

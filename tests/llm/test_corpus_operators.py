@@ -195,3 +195,14 @@ def test_shards_hold_equally_many_rows(docs):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
     assert sharding.shard(docs.limit(0)).count() == 0
+
+
+def test_files_cover_runs_of_the_curve(spark, docs, tmp_path):
+    sharded = sharding.shard(docs.drop("shard"), shards=7)
+    sharding.in_curve_order(sharded).write.option("maxRecordsPerFile", 20).parquet(f"{tmp_path}/out")
+    files = defaultdict(list)
+    for r in spark.read.parquet(f"{tmp_path}/out").select("shard", "slot", F.input_file_name().alias("file")).collect():
+        files[r["file"]].append((r["shard"], r["slot"]))
+    runs = sorted((min(places), max(places)) for places in files.values())
+    assert len(runs) > 7 and all(last < first for (_, last), (first, _) in zip(runs, runs[1:]))
+    assert sum(map(len, files.values())) == docs.count()
