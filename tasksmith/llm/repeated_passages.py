@@ -4,7 +4,8 @@ A window is a run of consecutive words; a word goes if any window over it
 starts earlier as well. Equal windows share their minimiser, the least hash
 among their short word groups. So consecutive windows with one minimiser are
 packed into one string and travel together to the bucket of that minimiser,
-where the windows are sorted and counted word by word.
+where the windows are sorted and counted word by word. Minimisers are counted
+first, as most occur once: text around those has no copy and stays where it is.
 
 Two measures keep popular text from piling up in one task. Strings that a task
 meets more than once leave it once; the later copies are settled on the spot.
@@ -22,8 +23,9 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tasksmith.llm.shared import read, utf8
+from tasksmith.llm.shared import read, staged, utf8
 from tasksmith.llm.simhash import word_blocks
 
 WINDOW = 20
@@ -31,8 +33,7 @@ WINDOW = 20
 GROUP = 6
 # Packed strings in a bucket, which one task holds at a time.
 BUCKET = 60_000
-# Minimisers tracked to find the common ones, and the share of all strings that makes one common.
-TRACKED = 100_000
+# The share of all strings that makes a minimiser common; so there are at most 20,000 of those.
 COMMON = 1 / 20_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -70,10 +71,12 @@ def _starts(*changes: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, np.logical_or.reduce(changes)])
 
 
-def packed_windows(text: bytes, window: int, group: int, common: np.ndarray) -> Iterator[tuple[int, int, int, bytes]]:
+def packed_windows(text: bytes, window: int, group: int, repeated: np.ndarray,
+                   common: np.ndarray) -> Iterator[tuple[int, int, int, bytes]]:
     """(bucket key, first word, words, packed string) for every run of windows with one minimiser in one place.
 
-    Equal windows are thus never in one string. Those with a minimiser in ``common`` come one by one, keyed by all their words.
+    Only minimisers in ``repeated`` count. Equal windows are never in one
+    string. Those with a minimiser in ``common`` come one by one, keyed by all their words.
     """
     at = 0
     for words in word_blocks(text, window - 1):
@@ -82,6 +85,8 @@ def packed_windows(text: bytes, window: int, group: int, common: np.ndarray) ->
             single = np.isin(keys, common)
             starts = _starts(single[1:], place[1:] != place[:-1])
             ends = np.r_[starts[1:], len(keys)]
+            sought = np.isin(keys[starts], repeated)
+            starts, ends = starts[sought], ends[sought]
             packed = b" ".join(words)
             edges = np.cumsum([0] + [len(w) + 1 for w in words])
             last = ends + window - 1
@@ -157,27 +162,33 @@ def repeats(texts: DataFrame, window: int = WINDOW, group: int = GROUP) -> DataF
     """
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for text in batch["text"]:
+            found = []
+            for row, text in enumerate(batch["text"]):
                 for words in word_blocks(text, window - 1):
                     if len(words) >= window:
                         values, place = minimisers(words, window, group)
-                        yield pd.DataFrame({"key": values[_starts(place[1:] != place[:-1])]})
-
-    # A sketch of bounded size; it only decides how windows travel, never what is found.
-    seen = texts.select("text").mapInPandas(keys, "key long").agg(
-        F.count("*").alias("strings"), F.expr(f"approx_top_k(key, {TRACKED // 10}, {TRACKED})").alias("top")).first()
-    most = max(BUCKET // 10, seen["strings"] * COMMON)
-    common = np.array([r["item"] for r in seen["top"] or [] if r["count"] > most], np.int64)
+                        key, times = np.unique(values[_starts(place[1:] != place[:-1])], return_counts=True)
+                        found.append((np.full(len(key), row), key, times))
+            if found:
+                row, key, times = map(np.concatenate, zip(*found))
+                yield pd.DataFrame({"key": key, "doc": batch["doc"].to_numpy()[row], "print": batch["print"].to_numpy()[row], "times": times})
+
+    strings = staged(texts.select("doc", "print", "text").mapInPandas(keys, "key long, doc long, print long, times long"), "minimisers")
+    counts = staged(strings.groupBy("key").agg(F.sum("times").alias("times")).where("times > 1"), "minimisers")
+    total = strings.agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0]
+    hot = counts.where(F.col("times") > max(BUCKET // 10, total * COMMON)).select("key").collect()
+    common = np.array([r["key"] for r in hot], np.int64)
+    sought = strings.join(counts.select("key"), "key").groupBy("doc", "print").agg(F.collect_set("key").alias("keys"))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             strings, spans, known, last = [], [], set(), None
             batch = batch.sort_values(["doc", "print"])
-            for doc, copy, text in zip(batch["doc"], batch["print"], batch["text"]):
+            for doc, copy, text, keys in zip(batch["doc"], batch["print"], batch["text"], batch["keys"]):
                 if (doc, copy) == last:
                     continue
                 last, again = (doc, copy), []
-                for key, start, length, string in packed_windows(text, window, group, common):
+                for key, start, length, string in packed_windows(text, window, group, keys, common):
                     if string in known:
                         again.append((start, start + length))
                     else:
@@ -190,8 +201,8 @@ def repeats(texts: DataFrame, window: int = WINDOW, group: int = GROUP) -> DataF
         settled = rows["string"].isna()
         return pd.concat([rows.loc[settled, ["doc", "print", "start", "length"]], repeated_windows(rows[~settled], window)])
 
-    buckets = seen["strings"] // BUCKET + 1
-    return (texts.mapInPandas(pack, "key long, doc long, print long, start long, length long, string binary")
+    buckets = int(counts.agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0]) // BUCKET + 1
+    return (texts.join(sought, ["doc", "print"]).mapInPandas(pack, "key long, doc long, print long, start long, length long, string binary")
             .groupBy(F.pmod("key", F.lit(buckets)).alias("bucket")).applyInPandas(settle, "doc long, print long, start long, length long"))
 
 
@@ -208,7 +219,7 @@ def kept_words(text: bytes, spans: list[tuple[int, int]]) -> tuple[int, int, str
     return total, removed, b" ".join(filter(None, kept)).decode()
 
 
-@F.pandas_udf("n_words long, n_removed long, kept_text string")
+@F.pandas_udf(StructType().add("n_words", "long").add("n_removed", "long").add("kept_text", "string"))
 def _kept(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     rows = [kept_words(t, [] if s is None else [(r["start"], r["start"] + r["length"]) for r in s]) for t, s in zip(texts, spans)]
     return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_text"])
@@ -225,7 +236,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, group: int = GROUP, k
     body = utf8(F.col(text))
     marked = docs.select(F.col(key).alias("id"), F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1)).alias("doc"),
                          F.xxhash64(body).alias("print"), body.alias("text"))
-    spans = repeats(marked.select("doc", "print", "text"), window, group).groupBy("doc", "print").agg(
+    # Both joins with the texts use the same columns, so Spark shuffles the texts once.
+    spans = repeats(marked, window, group).groupBy("doc", "print").agg(
         F.collect_list(F.struct("start", "length")).alias("spans"))
     kept = marked.join(spans, ["doc", "print"], "left").select("id", _kept("text", "spans").alias("kept"))
     return kept.select(F.col("id").alias(key), "kept.*")

@@ -17,13 +17,14 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasksmith.llm.shared import read, staged
+from tasksmith.llm.shared import read, staged, utf8
 
 RUN = re.compile("[A-Za-zÀ-ÿ]+")
 # One of so many words loses a character, which stands for the typing errors of a living corpus.
@@ -37,12 +38,10 @@ BLOCK = 50_000
 # Distinct words that a task counts before it passes them on.
 COUNTED = 500_000
 
-_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
-
-def thinned(word: str, doc: str) -> str:
-    """The word, without one character if its checksum with the document says so."""
-    drawn = zlib.crc32(f"{doc}:{word}".encode())
+def thinned(word: str, start: int) -> str:
+    """The word, without one character if its checksum, continued from ``start``, says so."""
+    drawn = zlib.crc32(word.encode(), start)
     if drawn % THINNED:
         return word
     at = drawn % len(word)
@@ -63,11 +62,11 @@ def word_counts(docs: DataFrame, key: str = "doc_id", text: str = "text", shorte
 
         for batch in batches:
             for doc, body in zip(batch["doc"], batch["body"]):
-                here: Counter[str] = Counter()
-                for found in RUN.finditer(body):
-                    here[found.group()] += 1
-                for run, n in here.items():
-                    word = thinned(run.translate(_LOWER), doc)
+                start = zlib.crc32(f"{doc}:".encode())
+                # Bytes change case for A to Z only.
+                runs = RUN.finditer(body.lower().decode())
+                for run, n in Counter(map(itemgetter(0), runs)).items():
+                    word = thinned(run, start)
                     if len(word) >= shortest:
                         counts[word] += n
                 if len(counts) > COUNTED:
@@ -75,7 +74,7 @@ def word_counts(docs: DataFrame, key: str = "doc_id", text: str = "text", shorte
                     counts.clear()
         yield table()
 
-    rows = docs.select(F.coalesce(F.col(key).cast("string"), F.lit("")).alias("doc"), F.coalesce(text, F.lit("")).alias("body"))
+    rows = docs.select(F.coalesce(F.col(key).cast("string"), F.lit("")).alias("doc"), utf8(F.col(text)).alias("body"))
     return rows.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= rarest)
 
 
