@@ -15,7 +15,7 @@ import inspect
 import json
 from collections.abc import Callable
 
-from tasksmith.plans import console, reports, writes
+from tasksmith.plans import console, reports, upkeep, writes
 from tasksmith.session import build_session
 from tasksmith.streaming import jobs as streams
 
@@ -33,7 +33,7 @@ STREAMS = {
 def jobs() -> dict:
     """Every job taking (spark, root), by name."""
     found = {}
-    for module in (reports, writes):
+    for module in (reports, writes, upkeep):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "root"]:

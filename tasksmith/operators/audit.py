@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tasksmith import schemas
 from tasksmith.functions import columns as X
-from tasksmith.operators.ranking import sequence_within
+from tasksmith.operators.ranking import sequence_within, with_next
 
 
 def transitions(messages: DataFrame) -> DataFrame:
@@ -52,6 +52,29 @@ def task_status_as_of(tasks: DataFrame, messages: DataFrame, at: dt.datetime) ->
                     .otherwise(F.lit("stored")).alias("source")))
 
 
+def time_in_status(tasks: DataFrame, messages: DataFrame, at: dt.datetime) -> DataFrame:
+    """Seconds that each task spent in each status from its creation to ``at``, by its audit trail.
+
+    A transition's new status holds until the next transition. Before the first
+    one the task has that transition's old status, and without any its stored
+    one. Only stretches longer than zero count.
+    """
+    until = F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
+    trail = transitions(messages).select("message_id", "task_id", "changed_at", "from_status", "to_status")
+    chained = with_next(trail, ["task_id"], ["changed_at", "message_id"], "changed_at", "next_at")
+    born = tasks.where(F.col("created_at") < until).select("task_id", "created_at", "status")
+    held = (chained.join(born, "task_id")
+            .select("task_id", F.col("to_status").alias("status"), F.greatest("changed_at", "created_at").alias("since"),
+                    F.least(F.coalesce("next_at", until), until).alias("till")))
+    first = trail.groupBy("task_id").agg(F.min(F.struct("changed_at", "message_id", "from_status")).alias("first"))
+    before = born.join(first, "task_id", "left").select(
+        "task_id", F.coalesce("first.from_status", "status").alias("status"), F.col("created_at").alias("since"),
+        F.least(F.coalesce("first.changed_at", until), until).alias("till"))
+    micros = F.expr("timestampdiff(MICROSECOND, since, till)")
+    return (held.unionByName(before).where("till > since").groupBy("task_id", "status")
+            .agg((F.sum(micros) / F.lit(1_000_000.0)).alias("seconds")))
+
+
 _TRANSITIONS_SQL = """
 WITH a AS (
   SELECT message_id, task_id, timestamp AS changed_at,
@@ -90,3 +113,33 @@ SELECT t.task_id, coalesce(b.s, af.s, t.status) AS status_at,
 FROM tasks t LEFT JOIN b ON b.task_id = t.task_id LEFT JOIN af ON af.task_id = t.task_id
 WHERE t.created_at <= TIMESTAMP '2026-07-01 00:00:00'
 """
+
+# The moment up to which the registered report counts.
+TIME_IN_STATUS_UNTIL = dt.datetime(2026, 12, 31, 0, 0, 0)
+
+# Every moment at which a task's status can change starts a stretch, whose status is looked up for that moment.
+TIME_IN_STATUS_SQL = _TRANSITIONS_SQL + """
+, born AS (SELECT * FROM tasks WHERE created_at < TIMESTAMP '2026-12-31 00:00:00')
+, cuts AS (
+  SELECT task_id, created_at AS since FROM born
+  UNION
+  SELECT tr.task_id, tr.changed_at FROM tr JOIN born b ON b.task_id = tr.task_id
+  WHERE tr.changed_at > b.created_at AND tr.changed_at < TIMESTAMP '2026-12-31 00:00:00'
+), spans AS (
+  SELECT task_id, since,
+         coalesce(lead(since) OVER (PARTITION BY task_id ORDER BY since), TIMESTAMP '2026-12-31 00:00:00') AS till
+  FROM cuts
+), last_before AS (
+  SELECT s.task_id, s.since, arg_max(tr.to_status, (tr.changed_at, tr.message_id)) AS status
+  FROM spans s JOIN tr ON tr.task_id = s.task_id AND tr.changed_at <= s.since GROUP BY s.task_id, s.since
+), first_after AS (
+  SELECT s.task_id, s.since, arg_min(tr.from_status, (tr.changed_at, tr.message_id)) AS status
+  FROM spans s JOIN tr ON tr.task_id = s.task_id AND tr.changed_at > s.since GROUP BY s.task_id, s.since
+)
+SELECT s.task_id, coalesce(l.status, f.status, b.status) AS status,
+       CAST(sum(epoch_us(s.till) - epoch_us(s.since)) AS DOUBLE) / 1000000.0 AS seconds
+FROM spans s JOIN born b ON b.task_id = s.task_id
+LEFT JOIN last_before l ON l.task_id = s.task_id AND l.since = s.since
+LEFT JOIN first_after f ON f.task_id = s.task_id AND f.since = s.since
+GROUP BY s.task_id, 2
+"""

@@ -115,6 +115,51 @@ def apply_changes(target: DataFrame, edited: DataFrame, keys: list[str], table:
     return MergeResult(result, int(tally["d"]), int(tally["u"]), int(tally["i"]) + new_count)
 
 
+def merge_edits(original: DataFrame, edited: DataFrame, live: DataFrame, keys: list[str], table: str, id_column: str,
+                last_id: int) -> MergeResult:
+    """Bring the edits that turned ``original`` into ``edited`` into ``live``, which others may have changed since.
+
+    A delete or update of a row that ``live`` no longer has does nothing. An
+    update takes every other column from the edited row. New rows keep the id
+    they were given; those without one get ids above ``last_id`` and above all
+    ids in the three tables. All other live rows stay as they are. A null in a
+    required column or a repeated key refuses everything (:class:`ChangeRefused`).
+    """
+    changes = table_diff(original, edited, keys)
+    cols = live.columns
+    edits = changes.where(F.col("change_type").isin("deleted", "updated")).select(
+        *keys, F.col("change_type").alias("_change"), F.struct(*cols).alias("_new"))
+    met = live.join(edits, keys, "left")
+    tally = met.agg(F.count_if(F.col("_change") == "deleted").alias("d"), F.count_if(F.col("_change") == "updated").alias("u")).first()
+    stays = met.where(F.col("_change").isNull() | (F.col("_change") == "updated")).select(
+        *[F.when(F.col("_change").isNull(), F.col(c)).otherwise(F.col(f"_new.{c}")).alias(c) for c in cols])
+    added = changes.where("change_type = 'inserted'").select(*cols)
+    start = max(last_id, *[max_value(df, id_column) for df in (original, edited, live)]) + 1
+    blank = added.where(F.col(id_column).isNull()).drop(id_column)
+    numbered = number_rows(blank, _ordered_all(blank), start, id_column)
+    added = added.where(F.col(id_column).isNotNull()).unionByName(numbered.select(*cols))
+    result = stays.unionByName(added)
+    problems = blocking_problems(result, table)
+    if problems:
+        raise ChangeRefused(f"save refused: {problems}")
+    return MergeResult(result, int(tally["d"]), int(tally["u"]), added.count())
+
+
+def key_changes(current: DataFrame, earlier: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys whose rows differ between two states of a table, and what going back to ``earlier`` would do to them.
+
+    ``change`` is ``remove`` for a key that only ``current`` has, ``bring_back``
+    for one that only ``earlier`` has, and ``revert`` where other columns differ.
+    Null keys equal each other. Of equal rows one counts, however often they occur.
+    """
+    rows = (current.withColumn("_now", F.lit(True)).unionByName(earlier.withColumn("_now", F.lit(False)))
+            .groupBy(*current.columns).agg(F.bool_or("_now").alias("_now"), F.bool_or(~F.col("_now")).alias("_then")))
+    per_key = rows.groupBy(*keys).agg(F.bool_or("_now").alias("_now"), F.bool_or("_then").alias("_then"),
+                                      F.bool_and(F.col("_now") & F.col("_then")).alias("_same"))
+    change = F.when(~F.col("_then"), F.lit("remove")).when(~F.col("_now"), F.lit("bring_back")).otherwise(F.lit("revert"))
+    return per_key.where(~F.col("_same")).select(change.alias("change"), *keys)
+
+
 def insert_rows(target: DataFrame, rows: DataFrame, table: str, id_column: str,
                 last_id: int | None = None) -> MergeResult:
     """Append ``rows``, giving those with a null id consecutive ids after ``last_id``."""

@@ -101,6 +101,11 @@ def orphan_rows(t: Tables) -> DataFrame:
     return a.unionByName(m)
 
 
+def without_orphans(child: DataFrame, tasks: DataFrame) -> DataFrame:
+    """The rows of ``child`` whose task exists, and those without a task."""
+    return child.where("task_id IS NULL").unionByName(child.join(tasks.select("task_id"), "task_id", "left_semi"))
+
+
 def username_case_collisions(users: DataFrame) -> DataFrame:
     """Names equal after trimming Unicode white space and lower-casing."""
     folded = F.lower(F.regexp_replace("username", r"(?U)^\s+|\s+$", ""))

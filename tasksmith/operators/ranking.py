@@ -140,3 +140,23 @@ def running_max(df: DataFrame, key: Sequence[str], order: str, value: str, out:
     maxima = (local.join(F.broadcast(carry), [_P, *key_cols], "left")
               .select(*key_cols, order, F.greatest("__cm", "__carry").alias(out)))
     return df.join(maxima, [*key_cols, order])
+
+
+def with_next(df: DataFrame, key: Sequence[str], order: Sequence[str], value: str, out: str,
+              partitions: int | None = None) -> DataFrame:
+    """Add ``out``: ``value`` of the next row of the same ``key`` in ``order``, null for the last one.
+
+    ``value`` must not be null. Rows of one key may span several partitions: the
+    last row of a piece takes the first value of the key's next piece, which
+    is carried back (at most one row per partition, broadcast).
+    """
+    key_cols = list(key)
+    ranged = _ranged(df, [F.col(c) for c in key_cols + list(order)], partitions)
+    piece = Window.partitionBy(_P, *key_cols).orderBy(_ROW)
+    later = Window.partitionBy(*key_cols).orderBy(_P)
+    carry = (ranged.groupBy(_P, *key_cols).agg(F.min_by(value, _ROW).alias("__first"))
+             .withColumn("__carry", F.lead("__first").over(later))
+             .where(F.col("__carry").isNotNull())
+             .select(_P, *key_cols, "__carry"))
+    return (ranged.withColumn(out, F.lead(value).over(piece)).join(F.broadcast(carry), [_P, *key_cols], "left")
+            .withColumn(out, F.coalesce(out, "__carry")).select(*df.columns, out))

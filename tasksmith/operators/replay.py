@@ -150,7 +150,8 @@ def replay_request_log(t: Tables, feeds: dict[str, DataFrame], last_task_id: int
     accepted_signups, new_users, _ = accounts.register_users(t.users, feeds["signup_requests"])
     users_tl = _users_timeline(t, f["signup_requests"], accepted_signups).checkpoint(eager=True)
 
-    judged_new = _creations(t, f["task_requests"], f["self_assign_requests"], users_tl)
+    # Judged requests are used several times each, so they are written once.
+    judged_new = _creations(t, f["task_requests"], f["self_assign_requests"], users_tl).checkpoint()
     last_task = last_task_id if last_task_id is not None else max_value(t.tasks, "task_id")
     created = number_rows(judged_new.where(F.col("reject_reason").isNull()),
                           [F.col("_pos")], last_task + 1, "task_id")
@@ -158,7 +159,7 @@ def replay_request_log(t: Tables, feeds: dict[str, DataFrame], last_task_id: int
     timelines = _task_timelines(t, created)
 
     changes = _with_task_facts(f["status_changes"], users_tl, timelines, "actor")
-    changes = changes.withColumn("reject_reason", workflow._status_refusal())
+    changes = changes.withColumn("reject_reason", workflow._status_refusal()).checkpoint()
     allowed = changes.where(F.col("reject_reason").isNull())
     stored_status = timelines[0].select("task_id", F.col("_stored").alias("status"))
     chained = workflow.status_chain(allowed.select("request_id", "requested_at", "_at", "_pos", "task_id",
@@ -167,7 +168,7 @@ def replay_request_log(t: Tables, feeds: dict[str, DataFrame], last_task_id: int
 
     posts = _with_task_facts(f["message_posts"].withColumn("_type", F.coalesce("message_type", F.lit("user"))),
                              users_tl, timelines, "sender")
-    posts = posts.withColumn("reject_reason", workflow._post_refusal())
+    posts = posts.withColumn("reject_reason", workflow._post_refusal()).checkpoint()
     ok_posts = posts.where(F.col("reject_reason").isNull())
 
     sys_ = F.lit(schemas.SYSTEM_SENDER)

@@ -21,6 +21,7 @@ from tasksmith import schemas
 from tasksmith.functions import columns as X
 from tasksmith.operators.access import may_change_status, may_view, with_task_facts
 from tasksmith.operators.ranking import max_value, number_rows, sequence_within
+from tasksmith.session import checkpoint_dir
 from tasksmith.sources.tables import Tables
 
 
@@ -186,12 +187,18 @@ def audited_changes(allowed: DataFrame, stored: DataFrame, last_message_id: int)
 
 
 def change_status_audited(t: Tables, changes: DataFrame, last_message_id: int | None = None) -> WriteResult:
-    """Permitted, valid, real status changes, each logged as a System message."""
-    judged = judge_status_changes(t, changes)
+    """Permitted, valid, real status changes, each logged as a System message.
+
+    The judged requests are written once. Judging refers to ``tasks`` several
+    times, and so would each use of its outcome; batches that build on one
+    another would then multiply their plans.
+    """
+    checkpoint_dir(changes.sparkSession)
+    judged = judge_status_changes(t, changes).checkpoint()
     allowed = judged.where(F.col("reject_reason").isNull()).select(
         "request_id", "requested_at", "task_id", "new_status")
     last_msg = _last(t.messages, "message_id", last_message_id)
-    accepted = audited_changes(allowed, t.tasks, last_msg)
+    accepted = audited_changes(allowed, t.tasks, last_msg).checkpoint()
     final = (allowed.groupBy("task_id").agg(F.max_by("new_status", "request_id").alias("_final")))
     new_tasks = (t.tasks.join(final, "task_id", "left")
                  .withColumn("status", F.coalesce("_final", "status")).select(*schemas.TASKS.fieldNames()))

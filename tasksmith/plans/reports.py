@@ -8,6 +8,8 @@ run Spark jobs when called; the others only build a plan.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,6 +96,10 @@ def task_status_as_of(spark: SparkSession, root: str, at=audit.AS_OF_DEFAULT) ->
     return audit.task_status_as_of(read_table(spark, root, "tasks"), read_table(spark, root, "messages"), at)
 
 
+def time_in_status(spark: SparkSession, root: str, at: dt.datetime = audit.TIME_IN_STATUS_UNTIL) -> DataFrame:
+    return audit.time_in_status(read_table(spark, root, "tasks"), read_table(spark, root, "messages"), at)
+
+
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     return quality.constraint_violations(read_tables(spark, root))
 

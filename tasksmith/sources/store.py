@@ -1,4 +1,7 @@
-"""Writing tables: start-up, job outputs, snapshots and restores.
+"""Writing tables: start-up, job outputs, versions of a store, snapshots and restores.
+
+A store is a folder of tables. Jobs may publish new versions of its tables;
+readers of the store then see those (:func:`publish`).
 
 Jobs never write over their input. Each run writes into a fresh folder and
 marks it complete last (``_COMMITTED``), so a run stopped half-way leaves an
@@ -19,59 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tasksmith import schemas
-from tasksmith.sources.tables import read_table, table_path
-
-COMMITTED = "_COMMITTED"
-POINTERS = "_current"
-
-
-def _path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _path(spark, path)
-    return bool(fs.exists(p))
-
-
-def has_text(spark: SparkSession, path: str) -> bool:
-    """Whether a marker file exists and holds something; an empty one is no marker."""
-    p, fs = _path(spark, path)
-    return bool(fs.exists(p)) and fs.getFileStatus(p).getLen() > 0
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a marker file whole: it gets its name only once its text is stored."""
-    if has_text(spark, path):
-        raise FileExistsError(path)
-    folder, _, name = path.rpartition("/")
-    p, fs = _path(spark, path)
-    unfinished, _ = _path(spark, f"{folder}/.{name}.{uuid.uuid4().hex[:12]}")
-    out = fs.create(unfinished, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    if not fs.rename(unfinished, p):
-        raise OSError(f"could not write {path}")
+from tasksmith.operators.ranking import max_value
+from tasksmith.sources.files import (COMMITTED, exists, file_system, has_text, is_committed, names_in, read_commit_info,
+                                     read_text, write_text)
+from tasksmith.sources.tables import POINTERS, current_root, read_table, stored_path, table_path, version_info
 
-
-def read_text(spark: SparkSession, path: str) -> str:
-    p, fs = _path(spark, path)
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
+SNAPSHOT_FORMAT = "backup_%Y%m%d_%H%M%S"
+# Tables whose ids are issued by jobs, and the columns that hold them.
+ISSUED = {"tasks": "task_id", "messages": "message_id"}
+# What a new version takes over from the one before.
+CARRIED = ["archive"]
 
 
 def is_complete_table(spark: SparkSession, root: str, name: str) -> bool:
@@ -90,14 +50,6 @@ def commit(spark: SparkSession, root: str, info: dict | None = None) -> None:
     write_text(spark, f"{root.rstrip('/')}/{COMMITTED}", json.dumps(info or {}, sort_keys=True))
 
 
-def is_committed(spark: SparkSession, root: str) -> bool:
-    return has_text(spark, f"{root.rstrip('/')}/{COMMITTED}")
-
-
-def read_commit_info(spark: SparkSession, root: str) -> dict:
-    return json.loads(read_text(spark, f"{root.rstrip('/')}/{COMMITTED}") or "{}")
-
-
 def init_tables(spark: SparkSession, root: str) -> DataFrame:
     """Create each stored table that is missing, empty, with its declared schema.
 
@@ -106,7 +58,7 @@ def init_tables(spark: SparkSession, root: str) -> DataFrame:
     """
     rows = []
     for name in schemas.STORED_ORDER:
-        created = not exists(spark, table_path(root, name))
+        created = not exists(spark, stored_path(spark, root, name))
         if created:
             write_table(spark.createDataFrame([], schemas.STORED[name]), root, name)
         rows.append((name, created, read_table(spark, root, name).count()))
@@ -115,7 +67,7 @@ def init_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_name(at: dt.datetime) -> str:
-    return "backup_" + at.strftime("%Y%m%d_%H%M%S")
+    return at.strftime(SNAPSHOT_FORMAT)
 
 
 def snapshot_tables(spark: SparkSession, root: str, snapshot_root: str, at: dt.datetime) -> DataFrame:
@@ -137,43 +89,113 @@ def snapshot_tables(spark: SparkSession, root: str, snapshot_root: str, at: dt.d
 
 
 def set_current(spark: SparkSession, store_root: str, target: str) -> None:
-    """Point a store at ``target`` by adding a new pointer file; old ones stay.
+    """Point a store at the version in ``target`` by adding a new pointer file; old ones stay.
 
-    Pointer names sort by time, so the newest one is the current root. No
+    Pointer names rise with time, so the newest one is the current version. No
     file is ever replaced, so a reader never sees a half-written pointer.
     """
-    name = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    write_text(spark, f"{store_root.rstrip('/')}/{POINTERS}/{name}", target)
+    path = f"{store_root.rstrip('/')}/{POINTERS}"
+    last = [int(n.split("-")[0]) for n in names_in(spark, path)[-1:]]
+    name = f"{max([int(time.time() * 1000), *(n + 1 for n in last)]):015d}-{uuid.uuid4().hex[:8]}"
+    write_text(spark, f"{path}/{name}", target)
 
 
-def current_root(spark: SparkSession, store_root: str) -> str:
-    """The data folder named by a store's newest pointer."""
-    path = f"{store_root.rstrip('/')}/{POINTERS}"
-    p, fs = _path(spark, path)
-    names = sorted(s.getPath().getName() for s in fs.listStatus(p))
-    if not names:
-        raise FileNotFoundError(f"no pointer under {path}")
-    return read_text(spark, f"{path}/{names[-1]}").strip()
+def version_root(store_root: str, label: str) -> str:
+    """A new, unused folder of the store for the tables of its next version."""
+    return f"{store_root.rstrip('/')}/_versions/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def last_ids(spark: SparkSession, root: str) -> dict[str, int]:
+    """The highest ids issued so far, deleted rows included: ``tasks`` and ``messages``.
+
+    A store that never published anything has issued those in its tables.
+    """
+    known = version_info(spark, root).get("last_ids")
+    return known or {t: max_value(read_table(spark, root, t), c) for t, c in ISSUED.items()}
+
+
+def publish(spark: SparkSession, root: str, target: str, changed: list[str], info: dict | None = None,
+            issued: dict[str, int] | None = None) -> None:
+    """Make the ``changed`` tables written to ``target`` the current ones of the store at ``root``.
+
+    The other tables stay where they are and are not copied. With the tables go
+    the highest ids issued so far, which ``issued`` may raise above those still
+    in the tables. One pointer file switches everything at once; a run stopped
+    before that leaves the store as it was. One job may publish at a time.
+    """
+    before = version_info(spark, root)
+    new = not before and not exists(spark, table_path(root, "tasks"))
+    ids = dict.fromkeys(ISSUED, 0) if new else last_ids(spark, root)
+    for table in set(changed) & set(ISSUED):
+        ids[table] = max(ids[table], max_value(read_table(spark, target, table), ISSUED[table]))
+    ids = {t: max(n, (issued or {}).get(t, n)) for t, n in ids.items()}
+    tables = before.get("tables", {t: table_path(root, t) for t in schemas.STORED_ORDER})
+    kept = {k: before[k] for k in CARRIED if k in before}
+    commit(spark, target, {**kept, **(info or {}), "last_ids": ids, "tables": tables | {t: table_path(target, t) for t in changed}})
+    set_current(spark, root, target)
+
+
+def open_store(spark: SparkSession, source: str, root: str) -> str:
+    """Start a store at ``root`` whose tables and feeds are those of ``source``, unless it has some already; returns ``root``."""
+    if not names_in(spark, f"{root.rstrip('/')}/{POINTERS}"):
+        target = version_root(root, "opened")
+        tables = {name: stored_path(spark, source, name) for name in schemas.ALL_SCHEMAS}
+        commit(spark, target, {"tables": tables, "last_ids": last_ids(spark, source)})
+        set_current(spark, root, target)
+    return root
+
+
+def history(spark: SparkSession, root: str) -> list[dict]:
+    """What every published version of a store says about itself, oldest first."""
+    path = f"{root.rstrip('/')}/{POINTERS}"
+    return [read_commit_info(spark, read_text(spark, f"{path}/{name}").strip()) for name in names_in(spark, path)]
 
 
 def restore_snapshot(spark: SparkSession, snapshot_root: str, name: str, store_root: str) -> DataFrame:
     """Make a complete snapshot the store's current tables.
 
     Every table of the snapshot must be complete, or nothing changes. The
-    tables are copied into a fresh folder under ``store_root`` and only then
-    does the store's pointer switch to it. Returns (table_name, row_count).
+    tables are copied into a fresh folder of the store and only then published,
+    so every later job reads them. Ids issued since the snapshot are not issued
+    again. Returns (table_name, row_count).
     """
+    source = complete_snapshot(spark, snapshot_root, name)
+    target = version_root(store_root, f"restore-{name}")
+    for table in schemas.STORED_ORDER:
+        write_table(read_table(spark, source, table), target, table)
+    publish(spark, store_root, target, schemas.STORED_ORDER, {"restored_from": name})
+    rows = [(t, read_table(spark, store_root, t).count()) for t in schemas.STORED_ORDER]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+def complete_snapshot(spark: SparkSession, snapshot_root: str, name: str) -> str:
+    """The folder of a snapshot; raises ``FileNotFoundError`` unless all its tables were copied in full."""
     source = f"{snapshot_root.rstrip('/')}/{name}"
     missing = [t for t in schemas.STORED_ORDER if not is_complete_table(spark, source, t)]
     if missing:
         raise FileNotFoundError(f"snapshot {name} is incomplete: {missing}")
-    target = f"{store_root.rstrip('/')}/restore-{name}-{uuid.uuid4().hex[:8]}"
-    for table in schemas.STORED_ORDER:
-        write_table(read_table(spark, source, table), target, table)
-    commit(spark, target, {"restored_from": name})
-    set_current(spark, store_root, target)
-    rows = [(t, read_table(spark, target, t).count()) for t in schemas.STORED_ORDER]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    return source
+
+
+def list_snapshots(spark: SparkSession, snapshot_root: str) -> DataFrame:
+    """The snapshots under a folder, newest first: name, time, completeness and rows per table.
+
+    A table whose copy is missing or broke off has no count, and its snapshot
+    is not complete. Anything without a snapshot's name is left out.
+    """
+    rows = []
+    for name in names_in(spark, snapshot_root):
+        try:
+            at = dt.datetime.strptime(name, SNAPSHOT_FORMAT)
+        except ValueError:
+            continue
+        if snapshot_name(at) == name:
+            source = f"{snapshot_root.rstrip('/')}/{name}"
+            counts = [read_table(spark, source, t).count() if is_complete_table(spark, source, t) else None for t in schemas.STORED_ORDER]
+            rows.append((name, at, None not in counts, *counts))
+    columns = ", ".join(f"{t} bigint" for t in schemas.STORED_ORDER)
+    listed = spark.createDataFrame(rows, f"snapshot_name string, taken_at timestamp_ntz, complete boolean, {columns}")
+    return listed.orderBy(F.desc("taken_at"))
 
 
 def stage_feeds(spark: SparkSession, root: str, out_root: str) -> DataFrame:

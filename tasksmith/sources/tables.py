@@ -13,15 +13,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasksmith import schemas
+from tasksmith.sources.files import names_in, read_commit_info, read_text
+
+# Folder of a store that names its versions, the newest last.
+POINTERS = "_current"
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def current_root(spark: SparkSession, store_root: str) -> str:
+    """The folder of a store's newest version."""
+    path = f"{store_root.rstrip('/')}/{POINTERS}"
+    names = names_in(spark, path)
+    if not names:
+        raise FileNotFoundError(f"no pointer under {path}")
+    return read_text(spark, f"{path}/{names[-1]}").strip()
+
+
+def version_info(spark: SparkSession, root: str) -> dict:
+    """What a store's newest version says about itself; nothing for a plain folder of tables."""
+    try:
+        return read_commit_info(spark, current_root(spark, root))
+    except FileNotFoundError:
+        return {}
+
+
+def stored_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where a store's table lies now: as last published, or else under the root itself."""
+    return version_info(spark, root).get("tables", {}).get(name, table_path(root, name))
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table with its declared schema."""
-    return spark.read.schema(schemas.ALL_SCHEMAS[name]).parquet(table_path(root, name))
+    """Read one table, as last published, with its declared schema."""
+    return spark.read.schema(schemas.ALL_SCHEMAS[name]).parquet(stored_path(spark, root, name))
 
 
 @dataclass(frozen=True)

@@ -30,7 +30,7 @@ from tasksmith.operators import accounts, stats, workflow
 from tasksmith.operators.ranking import max_value, number_rows
 from tasksmith.session import fresh_root
 from tasksmith.sources import store
-from tasksmith.sources.tables import read_tables, table_path
+from tasksmith.sources.tables import read_tables, stored_path
 
 _EPOCH = "epoch"
 _COMMITS = "_commits"
@@ -39,11 +39,11 @@ _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream a stored table or feed, a folder of files or a single file."""
-    path = table_path(root, name)
+    path = stored_path(spark, root, name)
     reader = spark.readStream.schema(schemas.ALL_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    p, fs = store._path(spark, path)
+    p, fs = store.file_system(spark, path)
     if fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)
     parent, base = path.rsplit("/", 1)
@@ -98,7 +98,7 @@ def _ledger_before(spark: SparkSession, out: str, epoch: int, start: dict) -> di
         return json.loads(store.read_text(spark, _commit_path(out, epoch - 1)))["ids"] or dict(start)
     if not store.exists(spark, path):
         return dict(start)
-    p, fs = store._path(spark, path)
+    p, fs = store.file_system(spark, path)
     epochs = sorted(int(st.getPath().getName().split(".")[0]) for st in fs.listStatus(p)
                     if st.getPath().getName().endswith(".json"))
     earlier = [e for e in epochs if e < epoch]

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tasksmith.operators.ranking import number_rows, running_max, sequence_within
+from tasksmith.operators.ranking import number_rows, running_max, sequence_within, with_next
 
 
 def test_sequence_with_one_hot_key(spark):
@@ -88,3 +88,13 @@ def test_hot_key_is_split_across_partitions(spark):
     largest = pinned.groupBy(ranking._P).count().agg(F.max("count")).first()[0]
     assert pieces >= 2
     assert largest <= 2 * len(rows) / 6
+
+
+def test_next_value_of_a_hot_key_across_partitions(spark):
+    # Two thirds of the rows share key 0 and lie in several partitions.
+    rows = [(i, i % 9 if i % 3 == 0 else 0, (i * 37) % 101) for i in range(900)]
+    df = spark.createDataFrame(rows, "id long, k long, t long")
+    want = df.withColumn("n", F.lead("id").over(Window.partitionBy("k").orderBy("t", "id")))
+    for parts in (1, 8):
+        got = with_next(df, ["k"], ["t", "id"], "id", "n", partitions=parts)
+        assert sorted(got.select("id", "n").collect()) == sorted(want.select("id", "n").collect())
