@@ -21,7 +21,7 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasksmith import schemas
@@ -243,154 +243,95 @@ def signup_users_view(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 # --- status changes ----------------------------------------------------------------------------
 
-_ALLOWED_COLUMNS = "request_id bigint, requested_at timestamp_ntz, task_id bigint, new_status string"
-_APPLIED_COLUMNS = ("request_id bigint, message_id bigint, task_id bigint, old_status string, new_status string, "
-                    "message string, timestamp timestamp_ntz")
-
-
-_CHAIN_OUT = ("kind string, request_id long, task_id long, actor string, requested_at timestamp_ntz, "
-              "old_status string, new_status string, reject_reason string, cutoff long")
-_CHAIN_STATE = "ids array<long>, ats array<long>, news array<string>"
-
-
-def _chain_function():
-    """The per-task state function, built here so it is shipped by value.
-
-    Python workers then need nothing from this package to run it.
-    """
-    columns = ["kind", "request_id", "task_id", "actor", "requested_at", "old_status", "new_status",
-               "reject_reason", "cutoff"]
-
-    def _chain_task(key, batches, state):
-        """Keep one task's allowed status requests in state; emit what a batch changes.
-
-        Refused requests pass straight through. Allowed ones are merged with
-        those already held (a re-delivered id counts once) in request-id
-        order, and chained: each change's old status is the previous allowed
-        new status, or the stored status for the first; a change equal to its
-        old status is a no-op. Only requests at or after the earliest new id
-        can change, so only that suffix is emitted, with a ``touched`` row
-        carrying the cutoff id and the task's final status.
-        """
-        import numpy as np
-        import pandas as pd
-
-        frames = [b for b in batches if len(b)]
-        rows = pd.concat(frames) if frames else pd.DataFrame()
-        if not len(rows):
-            return
-        rows = rows.drop_duplicates("request_id")
-        refused = rows[rows["reject_reason"].notna()]
-        if len(refused):
-            yield refused.assign(kind="refused", old_status=None, cutoff=None)[columns]
-        allowed = rows[rows["reject_reason"].isna()]
-        if not len(allowed) or key[0] is None:
-            return
-        if state.exists:
-            ids, ats, news = state.get
-            held = pd.DataFrame({"request_id": np.asarray(ids, dtype="int64"),
-                                 "at": np.asarray(ats, dtype="int64"), "new_status": list(news)})
-        else:
-            held = pd.DataFrame({"request_id": np.array([], dtype="int64"), "at": np.array([], dtype="int64"),
-                                 "new_status": []})
-        fresh = pd.DataFrame({"request_id": allowed["request_id"].astype("int64").values,
-                              "at": allowed["requested_at"].astype("datetime64[us]").astype("int64").values,
-                              "new_status": allowed["new_status"].values})
-        fresh = fresh[~fresh["request_id"].isin(held["request_id"])]
-        if not len(fresh):
-            return
-        held = pd.concat([held, fresh]).sort_values("request_id", kind="stable").reset_index(drop=True)
-        state.update((held["request_id"].tolist(), held["at"].tolist(), held["new_status"].tolist()))
-        cutoff = int(fresh["request_id"].min())
-        first = int(np.searchsorted(held["request_id"].values, cutoff))
-        before = held["new_status"].iloc[first - 1] if first > 0 else allowed["_stored"].iloc[0]
-        tail = held.iloc[first:]
-        old = tail["new_status"].shift(1)
-        old.iloc[0] = before
-        tail = tail.assign(old_status=old.values)
-        applied = tail[tail["new_status"] != tail["old_status"]]
-        out = pd.DataFrame({
-            "kind": "applied", "request_id": applied["request_id"], "task_id": key[0], "actor": None,
-            "requested_at": pd.to_datetime(applied["at"], unit="us"), "old_status": applied["old_status"],
-            "new_status": applied["new_status"], "reject_reason": None, "cutoff": cutoff})
-        touched = pd.DataFrame({
-            "kind": ["touched"], "request_id": [int(held["request_id"].iloc[-1])], "task_id": [key[0]],
-            "actor": [None], "requested_at": [pd.NaT], "old_status": [None],
-            "new_status": [held["new_status"].iloc[-1]], "reject_reason": [None], "cutoff": [cutoff]})
-        yield pd.concat([out, touched])[columns]
-
-    return _chain_task
+_ALLOWED_COLUMNS = ("request_id bigint, message_id bigint, requested_at timestamp_ntz, task_id bigint, new_status string, "
+                    "stored_status string")
 
 
 def stream_status_changes(spark: SparkSession, root: str, out: str, max_files: int | None = None) -> None:
-    """Apply audited status changes, keeping each task's chain in streaming state.
-
-    Permission, existence and domain checks depend only on the stored tables,
-    so every request is judged as it arrives (stream-static joins). A task's
-    chain depends on every allowed request to it, including ones arriving
-    late, so the allowed requests of each task are kept in state
-    (``applyInPandasWithState``); a batch that touches a task emits the part
-    of its chain from the earliest new request on, with fresh audit message
-    ids, and the view keeps each change from the latest batch covering it.
+    """Judge status changes as they arrive and keep the allowed ones as rows.
+
+    Permission, existence and domain depend on the stored tables only. What a
+    change replaces depends on every other change to its task, late ones
+    included, so that is worked out when the changes are read
+    (:func:`status_changes_view`). A batch thus costs what it holds, however
+    many changes its tasks have had. Every allowed request gets a message id of
+    its own at once, which stays when late requests arrive; a request without
+    effect leaves its id unused.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
     t = read_tables(spark, root)
-    start = {"message_id": max_value(t.messages, "message_id")}
-    stream = (stream_table(spark, root, "status_changes", max_files)
-              .where(F.col("request_id").isNotNull() & F.col("requested_at").isNotNull()))
-    judged = (workflow.judge_status_changes(t, stream)
-              .join(t.tasks.select("task_id", F.col("status").alias("_stored")), "task_id", "left")
-              .select("request_id", "task_id", "actor", "requested_at", "new_status", "reject_reason", "_stored"))
-    chains = judged.groupBy("task_id").applyInPandasWithState(
-        _chain_function(), _CHAIN_OUT, _CHAIN_STATE, "update", GroupStateTimeout.NoTimeout)
+    start = {"message_id": store.last_ids(spark, root)["messages"]}
 
     def handle(batch: DataFrame, epoch: int) -> None:
         attempt = _new_attempt()
-        write_epoch(batch.where(F.col("kind") == "refused")
-                    .select("request_id", "actor", "task_id", "reject_reason"), out, "refused", epoch, attempt)
+        judged = workflow.judge_status_changes(t, batch)
+        write_epoch(judged.where(F.col("reject_reason").isNotNull()).select("request_id", "actor", "task_id", "reject_reason"),
+                    out, "refused", epoch, attempt)
         ids = _ledger_before(spark, out, epoch, start)
-        changes = batch.where(F.col("kind") == "applied")
-        numbered = number_rows(changes, ["request_id"], ids["message_id"] + 1, "message_id")
-        applied = write_epoch(numbered.select(
-            "request_id", "message_id", "task_id", "old_status", "new_status",
-            X.status_change_text("old_status", "new_status").alias("message"),
-            F.col("requested_at").alias("timestamp")), out, "applied", epoch, attempt)
-        write_epoch(batch.where(F.col("kind") == "touched")
-                    .select("task_id", F.col("new_status").alias("status"), "cutoff"),
-                    out, "task_status", epoch, attempt)
-        _commit_epoch(spark, out, epoch, attempt,
-                      {"message_id": max_value(applied, "message_id", ids["message_id"])})
+        allowed = (judged.where(F.col("reject_reason").isNull()).select("request_id", "requested_at", "task_id", "new_status")
+                   .join(t.tasks.select("task_id", F.col("status").alias("stored_status")), "task_id"))
+        written = write_epoch(number_rows(allowed, ["request_id"], ids["message_id"] + 1, "message_id"), out, "allowed", epoch, attempt)
+        _commit_epoch(spark, out, epoch, attempt, {"message_id": max_value(written, "message_id", ids["message_id"])})
 
-    _run(chains, out, handle, "update")
+    _run(_requests(stream_table(spark, root, "status_changes", max_files)), out, handle)
 
 
 def status_changes_view(spark: SparkSession, out: str) -> DataFrame:
-    """The applied changes as they stand after every batch so far.
-
-    A batch re-emits a task's changes from its cutoff id on, so a change
-    written in epoch e stands unless a later epoch touched the task with a
-    cutoff at or below its request id. The smallest later cutoff per (task,
-    epoch) comes from a window over the per-epoch touch rows (one per epoch
-    that touched the task), then one equi-join decides every change.
-    """
-    touches = read_epochs(spark, out, "task_status", "task_id bigint, status string, cutoff bigint")
-    later = Window.partitionBy("task_id").orderBy(F.col(_EPOCH).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    bounds = touches.select("task_id", _EPOCH, F.min("cutoff").over(later).alias("_next_cutoff"))
-    applied = read_epochs(spark, out, "applied", _APPLIED_COLUMNS)
-    standing = (applied.join(bounds, ["task_id", _EPOCH])
-                .where(F.col("_next_cutoff").isNull() | (F.col("request_id") < F.col("_next_cutoff"))))
-    return standing.select("request_id", "message_id", "task_id", "old_status", "new_status", "message", "timestamp")
+    """The changes that took effect, each with the status it replaced, in request order per task."""
+    allowed = read_epochs(spark, out, "allowed", _ALLOWED_COLUMNS).drop(_EPOCH)
+    stored = allowed.groupBy("task_id").agg(F.min_by("stored_status", "request_id").alias("status"))
+    chained = workflow.status_chain(allowed, stored).where(F.col("new_status") != F.col("old_status"))
+    return chained.select("request_id", "message_id", "task_id", "old_status", "new_status",
+                          X.status_change_text("old_status", "new_status").alias("message"), F.col("requested_at").alias("timestamp"))
 
 
 def status_tasks_view(spark: SparkSession, root: str, out: str) -> DataFrame:
     """The tasks table with each task's last applied status."""
-    versions = _latest_per_key(read_epochs(spark, out, "task_status", "task_id bigint, status string, cutoff bigint"),
-                               ["task_id"]).select("task_id", F.col("status").alias("_new"))
-    return (read_tables(spark, root).tasks.join(versions, "task_id", "left")
+    final = (read_epochs(spark, out, "allowed", _ALLOWED_COLUMNS).groupBy("task_id")
+             .agg(F.max_by("new_status", "request_id").alias("_new")))
+    return (read_tables(spark, root).tasks.join(final, "task_id", "left")
             .withColumn("status", F.coalesce("_new", "status")).select(*schemas.TASKS.fieldNames()))
 
 
+def publish_status_changes(spark: SparkSession, root: str, out: str) -> None:
+    """Make a finished stream's statuses and audit messages part of the store at ``root``; a second call does nothing.
+
+    Later changes need a new ``out``, as they start from the published statuses.
+    """
+    applied = status_changes_view(spark, out)
+    notes = applied.select("message_id", "task_id", F.lit(schemas.SYSTEM_SENDER).alias("sender"), "message", "timestamp",
+                           F.lit("system").alias("message_type"))
+    _publish(spark, root, out, {"tasks": status_tasks_view(spark, root, out),
+                                "messages": read_tables(spark, root).messages.unionByName(notes)})
+
+
+def publish_message_posts(spark: SparkSession, root: str, out: str) -> None:
+    """Append a finished stream's accepted posts to the messages of the store at ``root``; a second call does nothing."""
+    posts = message_posts_view(spark, out).select(*schemas.MESSAGES.fieldNames())
+    _publish(spark, root, out, {"messages": read_tables(spark, root).messages.unionByName(posts)})
+
+
+def publish_task_requests(spark: SparkSession, root: str, out: str) -> None:
+    """Add a finished stream's tasks and assignments to the store at ``root``; a second call does nothing."""
+    t, created = read_tables(spark, root), task_requests_view(spark, out)
+    pairs = created.select("task_id", F.explode("assigned_to").alias("assigned_to"))
+    _publish(spark, root, out, {"tasks": t.tasks.unionByName(created.select(*schemas.TASKS.fieldNames())),
+                                "task_assignments": t.task_assignments.unionByName(pairs)})
+
+
+def publish_signups(spark: SparkSession, root: str, out: str) -> None:
+    """Add a finished stream's accounts to the users of the store at ``root``; a second call does nothing."""
+    _publish(spark, root, out, {"users": signup_users_view(spark, root, out)})
+
+
+def _publish(spark: SparkSession, root: str, out: str, tables: dict[str, DataFrame]) -> None:
+    if any(info.get("stream") == out for info in store.history(spark, root)):
+        return
+    target = store.version_root(root, "stream")
+    for name, df in tables.items():
+        store.write_table(df, target, name)
+    store.publish(spark, root, target, list(tables), {"stream": out})
+
+
 # --- live thread statistics --------------------------------------------------------------------
 
 _THREAD_COLUMNS = ("task_id bigint, messages bigint, first_at timestamp_ntz, last_at timestamp_ntz, "
@@ -481,29 +422,46 @@ def hourly_failures_view(spark: SparkSession, out: str) -> DataFrame:
 
 # --- live user task counters -------------------------------------------------------------------
 
+_LIVE_COLUMNS = "kind string, task_id bigint, value string, request_id bigint"
+
+
 def live_user_task_stats(spark: SparkSession, root: str, out: str, max_files: int | None = None) -> None:
-    """Latest raw status per task from the status feed, kept in streaming state."""
-    latest = (stream_table(spark, root, "status_changes", max_files)
-              .where(F.col("request_id").isNotNull() & F.col("new_status").isNotNull())
-              .groupBy("task_id").agg(F.max(F.struct("request_id", "new_status")).alias("_w"))
-              .select("task_id", F.col("_w.new_status").alias("status")))
+    """Follow tasks, assignments and raw status changes as files arrive for any of them.
+
+    The three streams run as one query, so their progress is kept together.
+    Rows are stored as they come; the counters are worked out from them when read.
+    """
+    none = F.lit(None).cast("bigint")
+    changes = stream_table(spark, root, "status_changes", max_files).where("request_id IS NOT NULL AND new_status IS NOT NULL")
+    merged = (stream_table(spark, root, "tasks", max_files)
+              .select(F.lit("task").alias("kind"), "task_id", F.col("status").alias("value"), none.alias("request_id"))
+              .unionByName(stream_table(spark, root, "task_assignments", max_files)
+                           .select(F.lit("assignment").alias("kind"), "task_id", F.col("assigned_to").alias("value"), none.alias("request_id")))
+              .unionByName(changes.select(F.lit("change").alias("kind"), "task_id", F.col("new_status").alias("value"), "request_id")))
 
     def handle(batch: DataFrame, epoch: int) -> None:
         attempt = _new_attempt()
-        write_epoch(batch, out, "task_status", epoch, attempt)
+        write_epoch(batch, out, "rows", epoch, attempt)
         _commit_epoch(spark, out, epoch, attempt)
 
-    _run(latest, out, handle, "update", reused=False)
+    _run(merged, out, handle, reused=False)
 
 
 def user_task_stats_view(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Per-user counters over the stored tasks with the streamed statuses applied."""
-    t = read_tables(spark, root)
-    versions = _latest_per_key(read_epochs(spark, out, "task_status", "task_id bigint, status string"),
-                               ["task_id"]).select("task_id", F.col("status").alias("_new"))
-    tasks = (t.tasks.join(versions, "task_id", "left").withColumn("status", F.coalesce("_new", "status"))
-             .select(*schemas.TASKS.fieldNames()))
-    return stats.user_task_stats(t.with_table("tasks", tasks))
+    """Per-user counters from all rows streamed so far.
+
+    A task has the status of its change with the highest request id, or else
+    that of its latest row.
+    """
+    rows = read_epochs(spark, out, "rows", _LIVE_COLUMNS)
+    tasks = (rows.where("kind <> 'assignment'").groupBy("task_id")
+             .agg(F.max(F.when(F.col("kind") == "change", F.struct("request_id", "value"))).alias("change"),
+                  F.max(F.when(F.col("kind") == "task", F.struct(_EPOCH, "value"))).alias("row"))
+             # Changes to a task that has not arrived wait for it.
+             .where("row IS NOT NULL")
+             .select("task_id", F.coalesce("change.value", "row.value").alias("status")))
+    pairs = rows.where("kind = 'assignment'").select("task_id", F.col("value").alias("assigned_to"))
+    return stats.user_task_stats(read_tables(spark, root).with_table("tasks", tasks).with_table("task_assignments", pairs))
 
 
 # --- entry points taking (spark, root) ---------------------------------------------------------

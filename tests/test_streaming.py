@@ -14,8 +14,10 @@ from pathlib import Path
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from edge_rows import edge_tables, requests
 from pyspark.sql import functions as F
 
+from tasksmith import schemas
 from tasksmith.operators import accounts, stats, workflow
 from tasksmith.sources.tables import read_requests, read_tables
 from tasksmith.streaming import jobs as streams
@@ -221,3 +223,40 @@ def test_a_micro_batch_that_comes_again_changes_nothing(spark, tmp_path, data_di
     (last.parent / f".{last.name}.crc").unlink(missing_ok=True)
     run(spark, str(root), out)
     assert before and sorted(map(repr, view(spark, out).collect())) == before
+
+
+def test_an_assignment_in_a_later_file_changes_the_counters(spark, tmp_path):
+    root, out = tmp_path / "root", str(tmp_path / "out")
+    for name, df in edge_tables(spark).items():
+        df.write.parquet(str(root / f"{name}.parquet"))
+    requests(spark, "status_changes", []).write.parquet(str(root / "status_changes.parquet"))
+
+    def counters(name: str) -> tuple:
+        streams.live_user_task_stats(spark, str(root), out)
+        return tuple(streams.user_task_stats_view(spark, str(root), out).where(F.col("username") == name).first())[1:]
+
+    before = counters("di")
+    spark.createDataFrame([(50, "New", "t", "ada", None, "pending", None)], schemas.TASKS).write.mode("append").parquet(str(root / "tasks.parquet"))
+    spark.createDataFrame([(50, "di")], schemas.TASK_ASSIGNMENTS).write.mode("append").parquet(str(root / "task_assignments.parquet"))
+    # Counters are total, completed, in_progress, pending and followup_needed.
+    assert counters("di") == (before[0] + 1, before[1] or 0, before[2] or 0, (before[3] or 0) + 1, before[4] or 0)
+    requests(spark, "status_changes", [(1, "2024-01-10T10:00:00", "x", 50, "completed")]).write.mode("append").parquet(str(root / "status_changes.parquet"))
+    assert counters("di") == (before[0] + 1, (before[1] or 0) + 1, before[2] or 0, before[3] or 0, before[4] or 0)
+
+
+def test_streamed_changes_reach_the_store_once(spark, tmp_path):
+    root, out = str(tmp_path / "root"), str(tmp_path / "out")
+    for name, df in edge_tables(spark).items():
+        df.write.parquet(f"{root}/{name}.parquet")
+    rows = [(2, "2024-01-10T10:00:00", "ada", 1, "completed"), (3, "2024-01-10T10:01:00", "ops", 1, "pending"), (4, "2024-01-10T10:02:00", "ada", 1, "completed")]
+    for part in (rows, [rows[1], (1, "2024-01-10T11:00:00", "ada", 1, "in_progress")]):
+        requests(spark, "status_changes", part).write.mode("append").parquet(f"{root}/status_changes.parquet")
+        streams.stream_status_changes(spark, root, out)
+    # The late request comes first in its task's chain; the one refused twice is kept once.
+    assert sorted((r["request_id"], r["old_status"]) for r in streams.status_changes_view(spark, out).collect()) == [(1, "pending"), (2, "in_progress")]
+    assert streams.read_epochs(spark, out, "refused", "request_id bigint").count() == 1
+    for _ in range(2):
+        streams.publish_status_changes(spark, root, out)
+    t = read_tables(spark, root)
+    assert t.tasks.where("task_id = 1").first()["status"] == "completed"
+    assert t.messages.count() == 8 and t.messages.select("message_id").distinct().count() == 8
