@@ -1,18 +1,20 @@
-"""Score texts with a word n-gram backoff model compiled to an automaton.
-
-Every context of one or two words that is followed by some word repeatedly is a
-state, with an arc for each such word. For any other word a failure arc leads to
-the shorter context at the price of a backoff weight, and in the end to the
-root, where every word of the training texts has its own probability and all
-unseen words share one. An arc's gain is what it adds to the log probability
-that following the failure arcs would give, so a text's score is a sum over its
-words and n-grams, whatever the order in which they are looked up.
-
-States and arcs grow with the corpus and are never sent around whole: they are
-tables that the texts' n-grams are joined to. Of the words, frequent ones, of
-which there is a bounded number, go to the tasks, and rare ones are joined.
-Beside the model's score stands that of the root alone with plain add-half
-smoothing, as a baseline.
+"""Score texts with a word n-gram backoff model, read as an automaton from left to right.
+
+A state stands for the last one or two words, the root for none. Where training
+texts went on with a word, the state has an arc for it, with the probability
+
+    (times the word followed + MASS * probability at the shorter state) / (times anything followed + MASS).
+
+For any other word a failure arc leads to the shorter state, at the price of
+MASS / (times anything followed + MASS). The root knows every word, and gives an
+unseen one the share of half an occurrence. So after any state the chances of
+all words, one unseen word included, add up to one.
+
+The model grows with the corpus and is nowhere held whole. Texts are dealt into
+blocks. Each block sends out the hashes of its n-grams, sorted, packed and cut by
+hash ranges, and gets back how often training texts have each. From these counts
+it builds the part of the automaton that its own texts can reach, and walks them
+through it.
 """
 
 from __future__ import annotations
@@ -22,20 +24,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+import zstandard
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasksmith.llm.shared import fold_remainder, read, staged, utf8
+from tasksmith.llm.shared import fold_remainder, read, utf8
 
-# Times that an n-gram occurs in the training texts at least to have an arc.
-REPEATED = 2
-# A frequent word's least share of all training tokens: at most 1 / FREQUENT_SHARE are sent to the tasks.
-FREQUENT_SHARE = 2e-6
-# What each kept n-gram's count gives up to words that never followed its context.
-DISCOUNT = 0.5
+# Weight of the shorter state's opinion, in occurrences; chosen by the scores of held-out texts.
+MASS = 40.0
 FOLDS, HELD_OUT = 5, 1
-TEXTS_AT_ONCE = 500
+# Bytes of text in a block and n-grams in a hash range; either fills a task's memory with a few hundred MB at most.
+BLOCK_BYTES = 8 << 20
+RANGE_GRAMS = 3_000_000
+# N-grams are known by hashes of so many bits; shorter ones pack better, and two that share a hash share their counts.
+HASH_BITS = 54
+# Words of a long text that are read in one go; its pieces are read side by side.
+PIECE = 256
+RESULTS = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -44,43 +51,8 @@ def tokens(text: bytes) -> list[bytes]:
 
 
 def word_keys(words: list[bytes]) -> np.ndarray:
-    """64-bit hashes that stand for words in joins and look-ups."""
-    return np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), ">i8").astype(np.int64)
-
-
-END_KEY = int(word_keys([b""])[0])
-
-
-def place_of(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Index of each key in the sorted array ``known``, or -1."""
-    if not len(known):
-        return np.full(len(keys), -1)
-    place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    return np.where(known[place] == keys, place, -1)
-
-
-def joined(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """64-bit hashes that stand for contexts followed by words."""
-    mixed = (contexts.view(np.uint64) ^ np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = ((mixed ^ mixed >> np.uint64(29)) + words.view(np.uint64)) * np.uint64(0x94D049BB133111EB)
-    return (mixed ^ mixed >> np.uint64(32)).view(np.int64)
-
-
-def grams(listed: list[list[bytes]]) -> tuple[np.ndarray, ...]:
-    """Bigrams and trigrams of texts: which text, the n-gram, its context, the n-gram without its first word, and its length.
-
-    An end before each text stands for its start.
-    """
-    sizes = np.array([len(t) for t in listed])
-    words = word_keys([w for t in listed for w in t])
-    text, first = np.repeat(np.arange(len(sizes)), sizes), np.zeros(len(words), bool)
-    first[np.cumsum(sizes) - sizes] = True
-    before = np.where(first, END_KEY, np.roll(words, 1))
-    pairs = joined(before, words)
-    long = ~first
-    contexts = np.roll(pairs, 1)[long]
-    return (np.concatenate([text, text[long]]), np.concatenate([pairs, joined(contexts, words[long])]), np.concatenate([before, contexts]),
-            np.concatenate([words, pairs[long]]), np.repeat([2, 3], [len(pairs), len(contexts)]))
+    """64-bit hashes that stand for words."""
+    return np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), ">u8").astype(np.uint64)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -91,124 +63,188 @@ def word_counts(texts: DataFrame) -> DataFrame:
             words: Counter = Counter()
             for text in batch["data"]:
                 words.update(tokens(text))
-            yield pd.DataFrame({"key": word_keys(list(words)), "n": list(words.values())})
+            yield pd.DataFrame({"key": word_keys(list(words)).view(np.int64), "n": list(words.values())})
 
     return texts.mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def repeated_grams(texts: DataFrame) -> DataFrame:
-    """Every n-gram that occurs repeatedly: ``gram``, its ``context``, ``shorter``, ``size`` and count ``n``."""
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed; small ones and sorted ones (as differences) take little."""
+    return zstandard.compress(np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                _, gram, context, shorter, size = grams([tokens(t) for t in batch["data"]])
-                gram, at, n = np.unique(gram, return_index=True, return_counts=True)
-                yield pd.DataFrame({"gram": gram, "context": context[at], "shorter": shorter[at], "size": size[at], "n": n})
 
-    return (texts.mapInPandas(count, "gram long, context long, shorter long, size int, n long")
-            .groupBy("gram", "context", "shorter", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= REPEATED))
+def unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view("<u8").ravel().astype(np.int64)
 
 
-def compiled(found: DataFrame, lower: DataFrame, uses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Arcs (``gram``, ``chance``, ``gain``) and states (``context``, ``weight``) for n-grams of one length.
+class Grams:
+    """The distinct words, pairs and triples of a block of texts.
 
-    ``lower`` has the ``chance`` of each ``shorter`` n-gram, ``uses`` the count
-    ``total`` of each ``context``. Gains and weights are log10.
+    An end before each text stands for its start. ``words``, ``pairs`` and
+    ``triples`` give the n-gram that ends at each token, and ``hashes`` what
+    n-grams of each length are known by outside the block.
     """
-    arcs = found.join(lower.select("shorter", F.col("chance").alias("lower")), "shorter")
-    sums = arcs.groupBy("context").agg(F.sum(F.col("n") - DISCOUNT).alias("seen"), F.sum("lower").alias("covered"))
-    rest = lambda share: F.greatest(1 - share, F.lit(1e-9))
-    states = staged(sums.join(uses, "context").select(
-        "context", "total", F.log10(rest(F.col("seen") / F.col("total")) / rest(F.col("covered"))).alias("weight")), "states")
-    chance = (F.col("n") - DISCOUNT) / F.col("total")
-    return staged(arcs.join(states, "context").select(
-        "gram", chance.alias("chance"), (F.log10(chance / F.col("lower")) - F.col("weight")).alias("gain")), "arcs"), states
-
-
-def model(texts: DataFrame, words: DataFrame, divisor: float) -> tuple[DataFrame, DataFrame]:
-    """``words`` with the backoff ``weight`` of each as a context, and the ``gain`` of every n-gram that has one."""
-    found = staged(repeated_grams(texts), "grams")
-    pairs, after_word = compiled(found.where("size = 2"), words.select(F.col("key").alias("shorter"), ((F.col("n") + 0.5) / divisor).alias("chance")),
-                                 words.select(F.col("key").alias("context"), F.col("n").alias("total")))
-    triples, after_pair = compiled(found.where("size = 3"), pairs.select(F.col("gram").alias("shorter"), "chance"),
-                                   found.where("size = 2").select(F.col("gram").alias("context"), F.col("n").alias("total")))
-    weighted = words.join(after_word.select(F.col("context").alias("key"), "weight"), "key", "left").fillna(0.0, ["weight"])
-    # A pair of words counts both as an arc and as the context of the next word.
-    gains = (pairs.select("gram", "gain").unionAll(triples.select("gram", "gain"))
-             .unionAll(after_pair.select("context", "weight")).groupBy("gram").agg(F.sum("gain").alias("gain")))
-    return staged(weighted, "word-weights"), staged(gains, "gains")
-
-
-def scored(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """``docs`` with ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
-
-    Both tables need ``text``; null counts as empty and has one token, its end.
-    ``score`` gives every word that training texts lack the probability of
-    meeting any such word, estimated by the share of words met once. Without
-    training texts both scores are 0.
+
+    def __init__(self, texts: list[bytes]):
+        listed = [tokens(t) for t in texts]
+        self.sizes = np.array([len(t) for t in listed], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        keys, found = np.unique(np.concatenate([word_keys([b""]), *map(word_keys, listed)]), return_inverse=True)
+        self.end, self.words = found[0], found[1:]
+        first = np.zeros(len(self.words), bool)
+        first[self.starts] = True
+        self.before = np.where(first, self.end, np.roll(self.words, 1))
+        pair, self.pairs = np.unique(self.before * len(keys) + self.words, return_inverse=True)
+        # The first word of a text has one word before it, so its triple is left out.
+        self.triples = np.full(len(self.words), -1)
+        triple, self.triples[~first] = np.unique(np.roll(self.pairs, 1)[~first] * len(keys) + self.words[~first], return_inverse=True)
+        self.vocabulary, self.pair, self.triple = len(keys), pair, triple
+        long = _joined(keys[pair // len(keys)], keys[pair % len(keys)])
+        longer = _joined(long[triple // len(keys)], keys[triple % len(keys)])
+        self.hashes = [h >> np.uint64(64 - HASH_BITS) for h in (keys, long, longer)]
+        self.known = np.unique(np.concatenate(self.hashes))
+
+    def learned(self, learns: np.ndarray) -> np.ndarray:
+        """How often the texts marked in ``learns`` have each hash in ``known``."""
+        taught = np.repeat(learns, self.sizes)
+        counts = np.zeros(len(self.known), np.int64)
+        for grams, hashes in zip((self.words, self.pairs, self.triples), self.hashes):
+            used = np.bincount(grams[taught & (grams >= 0)], minlength=len(hashes))
+            np.add.at(counts, np.searchsorted(self.known, hashes), used)
+        return counts
+
+
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """64-bit hashes of n-grams, from those of their beginnings and last words."""
+    mixed = (left ^ np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = ((mixed ^ mixed >> np.uint64(29)) + right) * np.uint64(0x94D049BB133111EB)
+    return mixed ^ mixed >> np.uint64(32)
+
+
+class Automaton:
+    """States, arcs and failure arcs that the texts of a block can reach.
+
+    State 0 is the root; then come the words and then the pairs of the block.
     """
-    texts = training.select(utf8(F.col("text")).alias("data"))
-    words = staged(word_counts(texts), "word-counts")
-    total, distinct, once = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
-    divisor, unseen = total + 0.5 * (distinct + 1), (once + 0.5) / (total + 1)
-    words, gains = model(texts, words, divisor)
-    frequent = words.where(F.col("n") >= FREQUENT_SHARE * total).orderBy("key").toPandas()
-    broadcast = docs.sparkSession.sparkContext.broadcast(
-        (frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64), frequent["weight"].to_numpy(np.float64)))
-    fields = [f for f in docs.schema.fields if f.name != "text"]
-    names = [f.name for f in fields]
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, uses, weights = broadcast.value
-        for batch in batches:
-            for start in range(0, len(batch), TEXTS_AT_ONCE):
-                rows = batch.iloc[start:start + TEXTS_AT_ONCE]
-                listed = [tokens(t) for t in rows["_data"]]
-                sizes = np.array([len(t) for t in listed])
-                firsts, found = np.cumsum(sizes) - sizes, np.concatenate([word_keys(t) for t in listed])
-                place = place_of(found, keys)
-                frequent = place >= 0
-                used = uses[place] if len(uses) else np.zeros(len(found))
-                weight = weights[place] if len(uses) else np.zeros(len(found))
-                yield rows[[*names, "_row"]].assign(
-                    n_tokens=sizes, _frequent=np.add.reduceat(frequent, firsts, dtype=np.int64),
-                    _frequent_score=np.add.reduceat(np.where(frequent, np.log10((used + 0.5) / divisor), 0.0), firsts),
-                    _weight=np.add.reduceat(np.where(frequent, weight, 0.0), firsts),
-                    _rare=np.split(found[~frequent], np.cumsum(np.add.reduceat(~frequent, firsts, dtype=np.int64))[:-1]))
-
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in fields),
-                        "_row long, n_tokens long, _frequent long, _frequent_score double, _weight double, _rare array<long>"])
-    numbered = staged(docs.select(*names, utf8(F.col("text")).alias("_data")).withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    passed = staged(numbered.mapInPandas(score, schema), "scored")
-
-    def listed_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), TEXTS_AT_ONCE):
-                rows = batch.iloc[start:start + TEXTS_AT_ONCE]
-                text, gram, *_ = grams([tokens(t) for t in rows["_data"]])
-                yield pd.DataFrame({"_row": rows["_row"].to_numpy()[text], "gram": gram})
-
-    gained = (numbered.select("_row", "_data").mapInPandas(listed_grams, "_row long, gram long").join(gains, "gram")
-              .groupBy("_row").agg(F.sum("gain").alias("_gain")))
-    rare = (passed.select("_row", F.explode("_rare").alias("key"))
-            .join(words.where(F.col("n") < FREQUENT_SHARE * total), "key", "left").groupBy("_row")
-            .agg(F.count("n").alias("_known"), F.sum("weight").alias("_rare_weight"),
-                 F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(divisor))).alias("_rare_score")))
-    new_word = F.log10(F.lit(unseen)) - F.log10(F.lit(0.5 / divisor))
-    return (passed.join(rare, "_row", "left").join(gained, "_row", "left")
-            .withColumn("n_known", F.col("_frequent") + F.coalesce("_known", F.lit(0)))
-            .withColumn("base_score", F.col("_frequent_score") + F.coalesce("_rare_score", F.lit(0.0)))
-            .withColumn("score", F.when(F.lit(total == 0), 0.0).otherwise(
-                F.col("base_score") + F.col("_weight") + F.coalesce("_rare_weight", F.lit(0.0)) + F.coalesce("_gain", F.lit(0.0))
-                + F.col("n_known") * F.log10(F.lit(max(1 - unseen, 1e-9)))
-                + (F.col("n_tokens") - F.col("n_known")) * new_word))
-            .select(*names, "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"))
+
+    def __init__(self, grams: Grams, counts: np.ndarray, divisor: float):
+        words, pairs, triples = (counts[np.searchsorted(grams.known, h)] for h in grams.hashes)
+        size = self.size = grams.vocabulary
+        of_word, of_pair = 1 + np.arange(size), 1 + size + np.arange(len(pairs))
+        context, last = grams.pair // size, grams.pair % size
+        start, word = grams.triple // size, grams.triple % size
+        # The pair that is left of a triple without its first word.
+        rest = np.searchsorted(grams.pair, last[start] * size + word)
+        chance = (words + 0.5) / divisor
+        pair_chance = (pairs + MASS * chance[last]) / (words[context] + MASS)
+        triple_chance = (triples + MASS * pair_chance[rest]) / (pairs[start] + MASS)
+        seen, seen3 = pairs > 0, triples > 0
+        self.arcs = np.concatenate([np.arange(size), of_word[context][seen] * size + last[seen], of_pair[start][seen3] * size + word[seen3]])
+        self.target = np.concatenate([of_word, of_pair[seen], of_pair[rest][seen3]])
+        self.gain = np.log10(np.concatenate([chance, pair_chance[seen], triple_chance[seen3]]))
+        self.shorter = np.concatenate([np.zeros(1 + size, np.int64), of_word[last]])
+        self.price = np.log10(np.concatenate([[1.0], MASS / (words + MASS), MASS / (pairs + MASS)]))
+
+    def step(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each state goes with a word, by failure arcs if need be, and the log10 probability of that."""
+        state, total = state.copy(), np.zeros(len(state))
+        waits = np.arange(len(state))
+        while len(waits):
+            key = state[waits] * self.size + word[waits]
+            arc = np.minimum(np.searchsorted(self.arcs, key), len(self.arcs) - 1)
+            found = self.arcs[arc] == key
+            total[waits[found]] += self.gain[arc[found]]
+            state[waits[found]] = self.target[arc[found]]
+            waits = waits[~found]
+            total[waits] += self.price[state[waits]]
+            state[waits] = self.shorter[state[waits]]
+        return state, total
+
+
+def walked(grams: Grams, automaton: Automaton) -> np.ndarray:
+    """The log10 probability of each text: all are read together, one word a step.
+
+    Long texts are read in pieces. A piece first takes in the two words before
+    it, without counting them, which leads to the state that the text is in there.
+    """
+    pieces = -(-grams.sizes // PIECE)
+    text = np.repeat(np.arange(len(pieces)), pieces)
+    start = grams.starts[text] + PIECE * (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    stop = np.minimum(start + PIECE, (grams.starts + grams.sizes)[text])
+    at, score = np.maximum(start - 2, grams.starts[text]), np.zeros(len(text))
+    state = np.full(len(text), 1 + grams.end)
+    # A piece within a text starts from the root.
+    state[at > grams.starts[text]] = 0
+    reads = np.arange(len(text))
+    while len(reads):
+        state[reads], gained = automaton.step(state[reads], grams.words[at[reads]])
+        score[reads] += np.where(at[reads] >= start[reads], gained, 0.0)
+        at[reads] += 1
+        reads = reads[at[reads] < stop[reads]]
+    return np.bincount(text, score, len(pieces))
+
+
+def scored(docs: DataFrame, learns: Column) -> DataFrame:
+    """``docs`` with ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``, learned from rows where ``learns`` is true.
+
+    ``text`` is dropped, and so are columns of ``docs`` named like a result.
+    Null texts count as empty and have one token, their end. Without training
+    texts both scores are 0. Repeated rows stay, and each counts.
+    """
+    names = [c for c in docs.columns if c not in ["text", *RESULTS]]
+    body = utf8(F.col("text"))
+    marked = docs.select(*names, F.coalesce(learns, F.lit(False)).alias("_learns"), body.alias("_data"))
+    total, distinct = word_counts(marked.where("_learns").select(F.col("_data").alias("data"))).agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    size = marked.agg(F.coalesce(F.sum(F.octet_length("_data") + 1), F.lit(0))).first()[0]
+    divisor = total + 0.5 * (distinct + 1)
+    blocks = size // BLOCK_BYTES + 1
+    # A token takes about seven bytes and ends three n-grams.
+    ranges = size * 3 // 7 // RANGE_GRAMS + 1
+    plain = [c for c, kind in docs.dtypes if c in names and "map" not in kind and "variant" not in kind]
+    dealt = marked.withColumn("_block", F.pmod(F.xxhash64(*plain, "_data"), F.lit(blocks)))
+
+    def sent(table: pa.Table) -> pa.Table:
+        grams = Grams(table.column("_data").to_pylist())
+        counts = grams.learned(table.column("_learns").to_numpy())
+        cuts = np.searchsorted(grams.known, _edges(ranges))
+        rows = [(r, pack(np.diff(grams.known[a:b], prepend=np.uint64(0))), pack(counts[a:b])) for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+        part, hashes, uses = zip(*rows)
+        return pa.table({"block": pa.array([table.column("_block")[0].as_py()] * len(rows), pa.int64()), "part": pa.array(part, pa.int64()),
+                         "hashes": pa.array(hashes, pa.binary()), "counts": pa.array(uses, pa.binary())})
+
+    def added(table: pa.Table) -> pa.Table:
+        runs = [np.cumsum(unpack(h)) for h in table.column("hashes").to_pylist()]
+        _, gram = np.unique(np.concatenate(runs), return_inverse=True)
+        # Counts stay below 2 ** 53, where floating-point sums are exact.
+        sums = np.bincount(gram, np.concatenate([unpack(c) for c in table.column("counts").to_pylist()])).astype(np.int64)[gram]
+        back = [pack(run) for run in np.split(sums, np.cumsum([len(r) for r in runs])[:-1])]
+        return pa.table({"block": table.column("block"), "part": table.column("part"), "counts": pa.array(back, pa.binary())})
+
+    def walk(texts: pa.Table, counted: pa.Table) -> pa.Table:
+        grams = Grams(texts.column("_data").to_pylist())
+        parts = sorted(zip(counted.column("part").to_pylist(), counted.column("counts").to_pylist()))
+        counts = np.concatenate([unpack(c) for _, c in parts])
+        uses = counts[np.searchsorted(grams.known, grams.hashes[0])][grams.words]
+        base = np.add.reduceat(np.log10((uses + 0.5) / divisor), grams.starts)
+        score = walked(grams, Automaton(grams, counts, divisor)) if total else np.zeros(len(base))
+        results = [grams.sizes, np.add.reduceat((uses > 0).astype(np.int64), grams.starts), np.full(len(base), total), base if total else score, score]
+        return pa.table([*(texts.column(n) for n in names), *map(pa.array, results)], [*names, *RESULTS])
+
+    counted = (dealt.groupBy("_block").applyInArrow(sent, "block long, part long, hashes binary, counts binary")
+               .groupBy("part").applyInArrow(added, "block long, part long, counts binary"))
+    fields = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in names]
+    schema = ", ".join([*fields, "n_tokens long, n_known long, train_tokens long, base_score double, score double"])
+    return dealt.groupBy("_block").cogroup(counted.groupBy("block")).applyInArrow(walk, schema)
+
+
+def _edges(ranges: int) -> np.ndarray:
+    """Where each range of hashes starts, and the end of the last one."""
+    return np.array([(r << HASH_BITS) // ranges for r in range(ranges + 1)], np.uint64)
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its baseline and model scores, learned from the documents that are not held out."""
     docs = read(spark, root, "documents").select("doc_id", "text")
     held_out = fold_remainder(F.col("doc_id"), FOLDS) == HELD_OUT
-    return scored(docs.withColumn("held_out", held_out), docs.where(~held_out)).select(
-        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scored(docs.withColumn("held_out", held_out), ~held_out).select("doc_id", "held_out", *RESULTS)
