@@ -81,8 +81,9 @@ class Grams:
     """The distinct words, pairs and triples of a block of texts.
 
     An end before each text stands for its start. ``words``, ``pairs`` and
-    ``triples`` give the n-gram that ends at each token, and ``hashes`` what
-    n-grams of each length are known by outside the block.
+    ``triples`` give the n-gram that ends at each token. ``known`` holds the
+    sorted hashes that n-grams go by outside the block, and ``places`` where in
+    it those of each length are.
     """
 
     def __init__(self, texts: list[bytes]):
@@ -101,16 +102,22 @@ class Grams:
         self.vocabulary, self.pair, self.triple = len(keys), pair, triple
         long = _joined(keys[pair // len(keys)], keys[pair % len(keys)])
         longer = _joined(long[triple // len(keys)], keys[triple % len(keys)])
-        self.hashes = [h >> np.uint64(64 - HASH_BITS) for h in (keys, long, longer)]
-        self.known = np.unique(np.concatenate(self.hashes))
+        hashes = np.concatenate([keys, long, longer]) >> np.uint64(64 - HASH_BITS)
+        order = hashes.argsort()
+        new = np.r_[True, hashes[order][1:] != hashes[order][:-1]]
+        self.known, place = hashes[order][new], np.empty(len(hashes), np.int64)
+        place[order] = np.cumsum(new) - 1
+        self.places = np.split(place, [len(keys), len(keys) + len(pair)])
+        # The pair that each triple ends with.
+        self.rest = np.empty(len(triple), np.int64)
+        self.rest[self.triples[~first]] = self.pairs[~first]
 
     def learned(self, learns: np.ndarray) -> np.ndarray:
         """How often the texts marked in ``learns`` have each hash in ``known``."""
         taught = np.repeat(learns, self.sizes)
         counts = np.zeros(len(self.known), np.int64)
-        for grams, hashes in zip((self.words, self.pairs, self.triples), self.hashes):
-            used = np.bincount(grams[taught & (grams >= 0)], minlength=len(hashes))
-            np.add.at(counts, np.searchsorted(self.known, hashes), used)
+        for grams, places in zip((self.words, self.pairs, self.triples), self.places):
+            np.add.at(counts, places, np.bincount(grams[taught & (grams >= 0)], minlength=len(places)))
         return counts
 
 
@@ -128,13 +135,11 @@ class Automaton:
     """
 
     def __init__(self, grams: Grams, counts: np.ndarray, divisor: float):
-        words, pairs, triples = (counts[np.searchsorted(grams.known, h)] for h in grams.hashes)
+        words, pairs, triples = (counts[places] for places in grams.places)
         size = self.size = grams.vocabulary
         of_word, of_pair = 1 + np.arange(size), 1 + size + np.arange(len(pairs))
         context, last = grams.pair // size, grams.pair % size
-        start, word = grams.triple // size, grams.triple % size
-        # The pair that is left of a triple without its first word.
-        rest = np.searchsorted(grams.pair, last[start] * size + word)
+        start, word, rest = grams.triple // size, grams.triple % size, grams.rest
         chance = (words + 0.5) / divisor
         pair_chance = (pairs + MASS * chance[last]) / (words[context] + MASS)
         triple_chance = (triples + MASS * pair_chance[rest]) / (pairs[start] + MASS)
@@ -225,7 +230,7 @@ def scored(docs: DataFrame, learns: Column) -> DataFrame:
         grams = Grams(texts.column("_data").to_pylist())
         parts = sorted(zip(counted.column("part").to_pylist(), counted.column("counts").to_pylist()))
         counts = np.concatenate([unpack(c) for _, c in parts])
-        uses = counts[np.searchsorted(grams.known, grams.hashes[0])][grams.words]
+        uses = counts[grams.places[0]][grams.words]
         base = np.add.reduceat(np.log10((uses + 0.5) / divisor), grams.starts)
         score = walked(grams, Automaton(grams, counts, divisor)) if total else np.zeros(len(base))
         results = [grams.sizes, np.add.reduceat((uses > 0).astype(np.int64), grams.starts), np.full(len(base), total), base if total else score, score]
