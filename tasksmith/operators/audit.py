@@ -75,6 +75,24 @@ def time_in_status(tasks: DataFrame, messages: DataFrame, at: dt.datetime) -> Da
             .agg((F.sum(micros) / F.lit(1_000_000.0)).alias("seconds")))
 
 
+def audit_trail_gaps(tasks: DataFrame, messages: DataFrame) -> DataFrame:
+    """Places where a task's trail from ``pending`` to its stored status is broken.
+
+    Each known status (the old one of a change, or the stored one at the end) is
+    matched with the status reached by then, by task and position.
+    """
+    trail = status_history(messages).join(tasks.select("task_id"), "task_id", "left_semi")
+    ends = (tasks.select("task_id", "status").join(trail.groupBy("task_id").agg(F.count("*").alias("changes")), "task_id", "left")
+            .select("task_id", (F.coalesce("changes", F.lit(0)) + 1).alias("seq"), F.col("status").alias("found_status"),
+                    F.lit(None).cast("timestamp_ntz").alias("before_at")))
+    found = trail.select("task_id", "seq", F.col("from_status").alias("found_status"), F.col("changed_at").alias("before_at")).unionByName(ends)
+    reached = trail.select("task_id", (F.col("seq") + 1).alias("seq"), F.col("to_status").alias("expected_status"),
+                           F.col("changed_at").alias("after_at")).unionByName(
+        tasks.select("task_id", F.lit(1).cast("bigint").alias("seq"), F.lit("pending").alias("expected_status"), F.col("created_at").alias("after_at")))
+    return (found.join(reached, ["task_id", "seq"]).where(~F.col("expected_status").eqNullSafe(F.col("found_status")))
+            .select("task_id", "seq", "expected_status", "found_status", "after_at", "before_at"))
+
+
 _TRANSITIONS_SQL = """
 WITH a AS (
   SELECT message_id, task_id, timestamp AS changed_at,
@@ -143,3 +161,16 @@ LEFT JOIN last_before l ON l.task_id = s.task_id AND l.since = s.since
 LEFT JOIN first_after f ON f.task_id = s.task_id AND f.since = s.since
 GROUP BY s.task_id, 2
 """
+
+AUDIT_TRAIL_GAPS_SQL = _TRANSITIONS_SQL + """
+, steps AS (
+  SELECT task_id, changed_at AS moment, message_id, from_status AS found, to_status AS reached, 0 AS final FROM tr
+  WHERE task_id IN (SELECT task_id FROM tasks)
+  UNION ALL SELECT task_id, NULL, NULL, status, NULL, 1 FROM tasks
+), ordered AS (
+  SELECT s.task_id, row_number() OVER w AS seq, coalesce(lag(reached) OVER w, 'pending') AS expected_status, found AS found_status,
+         coalesce(lag(moment) OVER w, t.created_at) AS after_at, moment AS before_at
+  FROM steps s JOIN tasks t ON t.task_id = s.task_id WINDOW w AS (PARTITION BY s.task_id ORDER BY final, moment, message_id)
+)
+SELECT * FROM ordered WHERE expected_status <> found_status
+"""

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasksmith.operators import access, accounts, audit, boards, joins, quality, stats
+from tasksmith.operators import access, accounts, audit, boards, joins, participation, quality, stats
 from tasksmith.operators import workflow
 from tasksmith.operators.diff import table_diff as _table_diff
 from tasksmith.functions import columns as X
@@ -96,6 +96,18 @@ def task_status_as_of(spark: SparkSession, root: str, at=audit.AS_OF_DEFAULT) ->
     return audit.task_status_as_of(read_table(spark, root, "tasks"), read_table(spark, root, "messages"), at)
 
 
+def audit_trail_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return audit.audit_trail_gaps(read_table(spark, root, "tasks"), read_table(spark, root, "messages"))
+
+
+def task_participants_by_user(spark: SparkSession, root: str) -> DataFrame:
+    return participation.task_participants_by_user(read_tables(spark, root))
+
+
+def reply_inbox(spark: SparkSession, root: str) -> DataFrame:
+    return participation.reply_inbox(read_tables(spark, root))
+
+
 def time_in_status(spark: SparkSession, root: str, at: dt.datetime = audit.TIME_IN_STATUS_UNTIL) -> DataFrame:
     return audit.time_in_status(read_table(spark, root, "tasks"), read_table(spark, root, "messages"), at)
 

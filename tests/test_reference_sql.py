@@ -9,8 +9,8 @@ from __future__ import annotations
 import pytest
 from edge_rows import duckdb_rows, spark_rows
 
-from tasksmith.operators import access, accounts, audit, boards, joins, quality, stats, workflow
-from tasksmith.plans import console, reports, writes
+from tasksmith.operators import access, accounts, audit, boards, joins, participation, quality, stats, workflow
+from tasksmith.plans import console, reports, upkeep, writes
 from tasksmith.streaming import jobs as streams
 
 CASES = {
@@ -56,6 +56,11 @@ CASES = {
     "message_counts": (reports.message_counts, joins.MESSAGE_COUNTS_SQL),
     "username_exists": (reports.username_exists, joins.USERNAME_EXISTS_SQL),
     "task_cards": (reports.task_cards, boards.TASK_CARDS_SQL),
+    "time_in_status": (reports.time_in_status, audit.TIME_IN_STATUS_SQL),
+    "audit_trail_gaps": (reports.audit_trail_gaps, audit.AUDIT_TRAIL_GAPS_SQL),
+    "task_participants_by_user": (reports.task_participants_by_user, participation.TASK_PARTICIPANTS_BY_USER_SQL),
+    "reply_inbox": (reports.reply_inbox, participation.REPLY_INBOX_SQL),
+    "archive_tasks": (upkeep.archive_tasks, upkeep.ARCHIVE_TASKS_SQL),
     "overdue_tasks": (reports.overdue_tasks, boards.OVERDUE_TASKS_SQL),
     "member_profile": (reports.member_profile, boards.MEMBER_PROFILE_SQL),
     "username_case_collisions": (reports.username_case_collisions, quality.USERNAME_CASE_COLLISIONS_SQL),
