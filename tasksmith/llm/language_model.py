@@ -42,6 +42,8 @@ RANGE_GRAMS = 3_000_000
 HASH_BITS = 54
 # Words of a long text that are read in one go; its pieces are read side by side.
 PIECE = 256
+# Distinct words that a task counts before it passes them on.
+COUNTED = 500_000
 RESULTS = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
 
@@ -58,12 +60,18 @@ def word_keys(words: list[bytes]) -> np.ndarray:
 def word_counts(texts: DataFrame) -> DataFrame:
     """``key`` and count ``n`` of every word of ``texts`` (``data``), ends included."""
 
+    def table(words: Counter) -> pd.DataFrame:
+        return pd.DataFrame({"key": word_keys(list(words)).view(np.int64), "n": np.fromiter(words.values(), np.int64, len(words))})
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words: Counter = Counter()
         for batch in batches:
-            words: Counter = Counter()
             for text in batch["data"]:
                 words.update(tokens(text))
-            yield pd.DataFrame({"key": word_keys(list(words)).view(np.int64), "n": list(words.values())})
+                if len(words) > COUNTED:
+                    yield table(words)
+                    words.clear()
+        yield table(words)
 
     return texts.mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
