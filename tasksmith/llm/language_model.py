@@ -39,7 +39,7 @@ FOLDS, HELD_OUT = 5, 1
 BLOCK_BYTES = 8 << 20
 RANGE_GRAMS = 3_000_000
 # N-grams are known by hashes of so many bits; shorter ones pack better, and two that share a hash share their counts.
-HASH_BITS = 54
+HASH_BITS = 52
 # Words of a long text that are read in one go; its pieces are read side by side.
 PIECE = 256
 # Distinct words that a task counts before it passes them on.
