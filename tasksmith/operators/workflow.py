@@ -280,7 +280,7 @@ SELECT t.task_id, t.title, t.description, t.assigned_by, t.due_date, coalesce(w.
 FROM tasks t LEFT JOIN w ON w.task_id = t.task_id
 """
 
-CHANGE_STATUS_AUDITED_SQL = """
+_CHAINED_CHANGES_SQL = """
 WITH r AS (SELECT DISTINCT request_id, requested_at, actor, task_id, new_status FROM status_changes),
 f AS (
   SELECT r.*, u.role, t.status AS stored, t.task_id IS NOT NULL AS ex,
@@ -292,7 +292,11 @@ f AS (
 ), ch AS (
   SELECT *, coalesce(lag(new_status) OVER (PARTITION BY task_id ORDER BY request_id), stored) AS old_status
   FROM ok
-), ap AS (SELECT * FROM ch WHERE new_status <> old_status)
+)
+"""
+
+CHANGE_STATUS_AUDITED_SQL = _CHAINED_CHANGES_SQL + """
+, ap AS (SELECT * FROM ch WHERE new_status <> old_status)
 SELECT request_id,
        CAST((SELECT max(message_id) FROM messages) + row_number() OVER (ORDER BY request_id) AS BIGINT) AS message_id,
        task_id, old_status, new_status,
@@ -301,6 +305,17 @@ SELECT request_id,
 FROM ap
 """
 
+# The stream numbers every allowed request as it arrives, so those without effect leave gaps.
+STREAM_STATUS_CHANGES_SQL = _CHAINED_CHANGES_SQL + """
+, numbered AS (
+  SELECT *, CAST((SELECT max(message_id) FROM messages) + row_number() OVER (ORDER BY request_id) AS BIGINT) AS message_id FROM ch
+)
+SELECT request_id, message_id, task_id, old_status, new_status,
+       'System updated: Task status changed from ' || old_status || ' to ' || new_status AS message,
+       requested_at AS timestamp
+FROM numbered WHERE new_status <> old_status
+"""
+
 POST_MESSAGES_SQL = """
 WITH r AS (SELECT DISTINCT request_id, requested_at, task_id, sender, message, message_type FROM message_posts),
 f AS (
