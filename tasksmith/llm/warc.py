@@ -7,16 +7,21 @@ pages share are stored once, and the other pages revisit that one.
 
 Reading groups continuations by origin, puts them in order of segment number,
 verifies the total length that the last one states, and undoes the framing.
+Archives of other writers are read as well: with a gzip member per record or not
+compressed at all, with records of other types between the pages, and without the
+private headers that carry page ids here.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import re
 import uuid
-import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pandas as pd
@@ -31,6 +36,10 @@ CHUNK_BYTES = 16 * 1024
 # With segments of bounded size, this bounds an archive file.
 RECORDS_PER_FILE = 4000
 MIN_SHARED_BYTES = 0
+# Records are handed on once so many bytes are read.
+BATCH_BYTES = 32 << 20
+# Types of records that hold a page or a part of one.
+PAGE_TYPES = ("response", "revisit", "continuation")
 RECORD = ("page_id long, uri string, type string, record_id string, origin string, segment long, total long, digest string, "
           "refers_to long, block binary")
 PAGE = ("page_id long, uri string, payload binary, payload_bytes long, payload_digest string, record_type string, "
@@ -73,9 +82,10 @@ def page_records(page_id: int | None, uri: str | None, payload: bytes, refers_to
     """The records of one page: a revisit, or a response with as many continuations as its length needs."""
     name = lambda: f"<urn:uuid:{uuid.uuid4()}>"
     common = {"WARC_Target_URI": quote(uri, safe=":/?#[]@!$&'()*+,;=%~") if uri else None, "X_Page_ID": page_id}
+    http = "application/http; msgtype=response"
     head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     if revisits:
-        yield _record("revisit", name(), head + b"Content-Length: %d\r\n\r\n" % len(payload), **common,
+        yield _record("revisit", name(), head + b"Content-Length: %d\r\n\r\n" % len(payload), **common, Content_Type=http,
                       WARC_Profile="http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
                       WARC_Payload_Digest="sha1:" + digest(payload), X_Refers_To_Page=refers_to)
         return
@@ -84,6 +94,7 @@ def page_records(page_id: int | None, uri: str | None, payload: bytes, refers_to
     for number, part in enumerate(parts, start=1):
         last = {"WARC_Segment_Total_Length": len(block)} if number == len(parts) > 1 else {}
         yield _record("response" if number == 1 else "continuation", origin if number == 1 else name(), part, **common,
+                      Content_Type=http if number == 1 else None,
                       WARC_Payload_Digest="sha1:" + digest(payload) if number == 1 else None,
                       WARC_Segment_Number=number if len(parts) > 1 else None,
                       WARC_Segment_Origin_ID=origin if number > 1 else None, **last)
@@ -119,39 +130,51 @@ def write_archives(pages: DataFrame, min_shared_bytes: int = MIN_SHARED_BYTES) -
     return path
 
 
-def parse_archive(data: bytes) -> Iterator[tuple]:
-    """The records of an archive as ``RECORD`` rows, each read to the length it states."""
-    at = 0
-    while at < len(data):
-        blank = data.index(b"\r\n\r\n", at)
-        version, *lines = data[at:blank].decode().split("\r\n")
-        if not version.startswith("WARC/"):
-            raise ValueError(f"no record starts at byte {at}")
-        field = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
+def parse_archive(archive: BinaryIO) -> Iterator[tuple]:
+    """The pages and parts of pages in an archive as ``RECORD`` rows, each read to the length it states."""
+    while version := archive.readline():
+        if not version.strip():
+            continue  # Line breaks end a record.
+        if not version.startswith(b"WARC/"):
+            raise ValueError(f"no record starts with {version[:40]!r}")
+        field = {}
+        while line := archive.readline().strip():
+            name, _, value = line.decode("utf-8", "replace").partition(":")
+            field[name.lower()] = value.strip()
+        length = int(field["content-length"])
+        block = archive.read(length)
+        if len(block) < length:
+            raise ValueError("an archive ends within a record")
         number = lambda name: int(field[name]) if name in field else None
-        end = blank + 4 + int(field["content-length"])
-        yield (number("x-page-id"), field.get("warc-target-uri"), field["warc-type"], field["warc-record-id"],
-               field.get("warc-segment-origin-id"), number("warc-segment-number"), number("warc-segment-total-length"),
-               field.get("warc-payload-digest", "").removeprefix("sha1:"), number("x-refers-to-page"), data[blank + 4:end])
-        at = end + 4
-
-
-def decoded(block: bytes, stated: str) -> tuple[bytes, int, str]:
-    """Payload, length and digest of an HTTP response; a revisit's come from its headers."""
-    head, _, body = block.partition(b"\r\n\r\n")
-    if re.search(rb"(?i)\r\ntransfer-encoding:\s*chunked", head):
-        body = unchunked(body)
-    elif not body and (length := re.search(rb"(?i)\r\ncontent-length:\s*(\d+)", head)):
-        return b"", int(length[1]), stated
-    if digest(body) != stated:
+        algorithm, _, stated = field.get("warc-payload-digest", "").partition(":")
+        if field["warc-type"] in PAGE_TYPES:
+            yield (number("x-page-id"), field.get("warc-target-uri", "").strip("<>") or None, field["warc-type"], field["warc-record-id"],
+                   field.get("warc-segment-origin-id"), number("warc-segment-number"), number("warc-segment-total-length"),
+                   stated if algorithm.lower() == "sha1" else None, number("x-refers-to-page"), block)
+
+
+def decoded(kind: str, block: bytes, stated: str | None) -> tuple[bytes, int | None, str | None]:
+    """Payload, length and digest of a record's block.
+
+    A revisit has no payload; its length and digest are those that it states, if
+    any. Writers differ in whether a digest covers the transfer framing, so a
+    payload may match with or without it.
+    """
+    head, _, body = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
+    if kind == "revisit":
+        length = re.search(rb"(?i)\r\ncontent-length:\s*(\d+)", head)
+        return b"", int(length[1]) if length else None, stated
+    payload = unchunked(body) if re.search(rb"(?i)\r\ntransfer-encoding:\s*chunked", head) else body
+    found = digest(payload)
+    if stated not in (None, found) and stated != digest(body):
         raise ValueError("a payload does not match its digest")
-    return body, len(body), stated
+    return payload, len(payload), found
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row per archived page with its reassembled payload.
+    """One row per page in the ``.gz`` and ``.warc`` files of a folder, with its reassembled payload.
 
-    Fails if segments are missing, do not add up to the stated total, or do not
+    Pages archived without an id have a null ``page_id``. Fails if segments are missing, do not add up to the stated total, or do not
     match their digest. Pages of one segment are decoded where they are read;
     only segmented ones are shuffled.
     """
@@ -160,27 +183,28 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for content in batch["content"]:
-                rows = []
-                for row in parse_archive(zlib.decompress(content, 31)):
+                file, rows, size = io.BytesIO(content), [], 0
+                for row in parse_archive(gzip.open(file) if content[:2] == b"\x1f\x8b" else file):
                     rows.append(row)
-                    if len(rows) == 500:
+                    size += len(row[-1])
+                    if len(rows) == 500 or size >= BATCH_BYTES:
                         yield _frame(rows, names)
-                        rows = []
+                        rows, size = [], 0
                 yield _frame(rows, names)
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            payloads = [decoded(b, d) for b, d in zip(batch["block"], batch["digest"])]
+            payloads = list(map(decoded, batch["type"], batch["block"], batch["digest"]))
             yield batch[["page_id", "uri", "refers_to"]].assign(
-                record_type=batch["type"], payload=[p[0] for p in payloads], payload_bytes=[p[1] for p in payloads],
+                record_type=batch["type"], payload=[p[0] for p in payloads], payload_bytes=pd.array([p[1] for p in payloads], "Int64"),
                 payload_digest=[p[2] for p in payloads])
 
-    records = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content").mapInPandas(parse, RECORD)
+    records = spark.read.format("binaryFile").option("pathGlobFilter", "*.{gz,warc}").load(path).select("content").mapInPandas(parse, RECORD)
     segmented = records.where("segment is not null")
     order = F.sort_array(F.collect_list(F.struct("segment", "block", "total")))
     whole = (segmented.groupBy(F.coalesce("origin", "record_id").alias("origin"))
              .agg(F.max("page_id").alias("page_id"), F.max("uri").alias("uri"), F.max("digest").alias("digest"), order.alias("parts"))
-             .withColumn("block", F.expr("aggregate(parts, cast('' as binary), (all, part) -> concat(all, part.block))"))
+             .withColumn("block", F.array_join(F.transform("parts", lambda part: part["block"].cast("string")), "").cast("binary"))
              .withColumn("block", F.when(F.octet_length("block") == F.element_at("parts", -1)["total"], F.col("block"))
                          .otherwise(F.raise_error(F.lit("segments do not add up to the stated length"))))
              .select("page_id", "uri", F.lit("response").alias("type"), "digest", F.lit(None).cast("long").alias("refers_to"), "block"))
