@@ -14,7 +14,9 @@ stands for each, so a host of any size is aggregated where its pages are read.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from html import unescape
 from urllib.parse import urlsplit
 
@@ -25,9 +27,13 @@ from pyspark.sql import functions as F
 
 from tasksmith.llm.shared import read
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|title)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|\Z)"""
-                    r"""|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.I)
-ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+# Quotes count only around the value of an attribute. A tag, comment or quote that never ends lasts to the end of the
+# page, and nothing is tried twice, so that broken pages take no longer than others.
+VALUE = r"""=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>]*+)"""
+REST = rf"(?:[^>=]++|{VALUE})*+"
+MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|title)\b{REST}(?:>|\Z).*?(?:</\1\s*+>|\Z)"
+                    rf"|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)({REST})(?:>|\Z)", re.S | re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'<>/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s>]*+)))?""")
 
 # Elements that hold no text of the article, wherever they stand.
 LEFT_OUT = frozenset("nav footer aside form button select option iframe object dialog menu head audio video canvas".split())
@@ -69,22 +75,85 @@ def left_out(tag: str, named: dict[str, str], in_main: bool) -> tuple[bool, bool
     return out, not out
 
 
-def blocks(html: str) -> Iterator[tuple[str, str, bool, bool]]:
+def token(kind: str, value: str) -> int:
+    """A 64-bit hash that stands for an element or a text of a host."""
+    return xxhash.xxh64_intdigest(f"{kind} {value}".encode("utf-8", "replace")) - (1 << 63)
+
+
+@dataclass(slots=True)
+class Element:
+    """An open element. ``path`` links the containers around its text, each a token with the path that it is in."""
+
+    tag: str
+    path: tuple | None
+    out: bool
+    doubt: bool
+    open: bool = True
+
+
+class OpenElements:
+    """The elements that are open at a place of a page.
+
+    Opening and closing one costs the same however many others are open.
+    """
+
+    def __init__(self):
+        self.nested: list[Element] = []
+        self.by_tag: defaultdict[str, list[Element]] = defaultdict(list)
+        self.out = self.doubt = self.main = 0
+
+    @property
+    def path(self) -> tuple | None:
+        return self.nested[-1].path if self.nested else None
+
+    def add(self, tag: str, attributes: str) -> None:
+        while self.nested and tag in SELF_CLOSING.get(self.nested[-1].tag, ()):
+            self.close(self.nested[-1].tag)
+        named = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(attributes)}
+        path = self.path
+        if tag in CONTAINERS:
+            path = (token("element", " ".join([str(path and path[0]), tag, *named.get("class", "").split()])), path)
+        element = Element(tag, path, *left_out(tag, named, self.main > 0))
+        self.nested.append(element)
+        self.by_tag[tag].append(element)
+        self._count(element, 1)
+
+    def close(self, tag: str) -> None:
+        """Close the last open element of a tag, if any. A block closes all that it holds."""
+        if not self.by_tag[tag]:
+            return
+        last = self.by_tag[tag][-1]
+        while (tag in BLOCKS or tag in LEFT_OUT) and self.nested[-1] is not last:
+            self._end(self.nested.pop())
+        self._end(last)
+        while self.nested and not self.nested[-1].open:
+            self.nested.pop()
+
+    def _end(self, element: Element) -> None:
+        if element.open:
+            element.open = False
+            self.by_tag[element.tag].pop()
+            self._count(element, -1)
+
+    def _count(self, element: Element, by: int) -> None:
+        self.out += by * element.out
+        self.doubt += by * element.doubt
+        self.main += by * (element.tag in MAIN)
+
+
+def blocks(html: str) -> Iterator[tuple[tuple | None, str, bool, bool]]:
     """(path of containers, text, whether inside an article, whether in doubt) of every text block that is not left out.
 
-    A path names the open containers with their classes. Markup that is never
-    closed lasts to the end of the element around it or of the page.
+    Elements that are never closed last to the end of the block around them or of the page.
     """
-    open_tags: list[tuple[str, str, bool, bool]] = []
+    around = OpenElements()
     pieces: list[str] = []
 
-    def flush() -> Iterator[tuple[str, str, bool, bool]]:
-        if pieces:
-            text = " ".join(unescape("".join(pieces)).split())
-            pieces.clear()
-            if text and not any(out for _, _, out, _ in open_tags):
-                yield ("/".join(name for _, name, _, _ in open_tags if name), text, any(tag in MAIN for tag, _, _, _ in open_tags),
-                       any(doubt for _, _, _, doubt in open_tags))
+    def flush() -> Iterator[tuple[tuple | None, str, bool, bool]]:
+        text = "" if around.out else " ".join(unescape("".join(pieces)).split())
+        pieces.clear()
+        if text:
+            yield around.path, text, around.main > 0, around.doubt > 0
 
     at = 0
     for m in MARKUP.finditer(html):
@@ -98,17 +167,9 @@ def blocks(html: str) -> Iterator[tuple[str, str, bool, bool]]:
         elif tag == "br":
             pieces.append(" ")
         if m[2]:
-            position = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
-            if position is not None and (tag in BLOCKS or tag in LEFT_OUT):
-                del open_tags[position:]
-            elif position is not None:
-                del open_tags[position]
+            around.close(tag)
         elif tag not in VOID:
-            while open_tags and tag in SELF_CLOSING.get(open_tags[-1][0], ()):
-                open_tags.pop()
-            named = {k.lower(): (a or b or c or "") for k, a, b, c in ATTRIBUTE.findall(m[4])} if m[4].strip() else {}
-            name = tag + "".join(f".{c}" for c in named.get("class", "").split()) if tag in CONTAINERS else ""
-            open_tags.append((tag, name, *left_out(tag, named, any(t in MAIN for t, _, _, _ in open_tags))))
+            around.add(tag, m[4])
     pieces.append(html[at:])
     yield from flush()
 
@@ -121,11 +182,6 @@ def host(url: str | None) -> str:
         return ""
 
 
-def token(kind: str, value: str) -> int:
-    """A 64-bit hash that stands for an element or a text of a host."""
-    return xxhash.xxh64_intdigest(f"{kind} {value}".encode("utf-8", "replace")) - (1 << 63)
-
-
 def templates(pages: DataFrame) -> DataFrame:
     """The texts (``fixed``, as tokens) in the template of every ``host`` with enough pages to tell."""
 
@@ -137,9 +193,9 @@ def templates(pages: DataFrame) -> DataFrame:
                 found = {(site, token("element", ""), "element")}
                 for path, text, _, doubt in blocks(html or ""):
                     found.add((site, token("text", text), "doubt" if doubt else "text"))
-                    while path and (key := (site, token("element", path), "element")) not in found:
+                    while path and (key := (site, path[0], "element")) not in found:
                         found.add(key)
-                        path = path.rpartition("/")[0]
+                        path = path[1]
                 for key in found:
                     vector = seen.setdefault(key, [0, 0])
                     vector[0] ^= page
@@ -158,15 +214,16 @@ def templates(pages: DataFrame) -> DataFrame:
 
 
 def main_text(html: str | None, fixed: Iterable[int] | None) -> str:
-    """The blocks of a page that are not in its host's template, one per line.
+    """The blocks of a page's article that are not in its host's template, one per line.
 
-    If the template is not known, or leaves nothing as all pages are alike, these
-    are the blocks of the page's article, or else all that are not left out.
+    A page without an article counts whole. If all of it is in the template, as
+    the host's pages are alike, the template is disregarded.
     """
     found = list(blocks(html or ""))
     known = set() if fixed is None else set(fixed)
-    own = [text for _, text, _, _ in found if token("text", text) not in known] if fixed is not None else []
-    return "\n".join(own or [text for _, text, article, _ in found if article] or [text for _, text, _, _ in found])
+    own = [block for block in found if token("text", block[1]) not in known] if known else found
+    kept = own or found
+    return "\n".join([text for _, text, article, _ in kept if article] or [text for _, text, _, _ in kept])
 
 
 def extracted(pages: DataFrame) -> DataFrame:
