@@ -11,8 +11,10 @@ keys cost nearly their full entropy.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right, insort
+from collections.abc import Callable, Iterator
+from itertools import accumulate
+from operator import itemgetter
 
 import pandas as pd
 import zstandard
@@ -28,7 +30,9 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 MIN_VALUE = 8
 KINDS = ("assign", "access", "hex", "novel")
 
-# Words that make a string beside them worth a closer look, and how near it must be.
+# Words that make a string beside them worth a closer look. The string must have MIN_RUN characters, as shorter ones
+# hardly differ from names in what they add, be within REACH characters of the word, and is measured given CONTEXT
+# characters on both sides.
 SENSITIVE = re.compile(r"passw|passphrase|secret|token|key|auth|credential|private|bearer|cookie|session", re.I | re.A)
 MIN_RUN = 16
 RUN = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_RUN},}}")
@@ -56,34 +60,63 @@ SECRETS = ArrayType(StructType().add("kind", StringType()).add("start", IntegerT
                     .add("value", StringType()).add("added_bytes", DoubleType()))
 
 
-def added_bytes(text: str, start: int, end: int) -> int:
-    """Compressed bytes that ``text[start:end]`` adds, given the identifiers and the text around it.
+def added_bytes(text: str, start: int, end: int, last: int) -> int:
+    """Compressed bytes that ``text[start:end]`` adds, given the identifiers, the text before it and that after ``last``."""
+    around = (text[max(0, start - CONTEXT):start] + text[last:last + CONTEXT]).encode("utf-8", "replace")
+    primed = zstandard.ZstdCompressionDict(IDENTIFIERS + around, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    compressor = zstandard.ZstdCompressor(level=9, dict_data=primed, write_checksum=False, write_content_size=False)
+    return len(compressor.compress(text[start:end].encode())) - len(compressor.compress(b""))
 
-    Long strings are measured in slices, each given what stands before it.
+
+def run_costs(text: str, start: int, end: int) -> Callable[[int, int], float]:
+    """What parts of the run ``text[start:end]`` add.
+
+    Long runs are measured once, in slices. A long part is charged its share of
+    them, so that a run with many parts costs no more than one with few.
     """
-    slices, added = -(-(end - start) // SLICE), 0
+    slices = -(-(end - start) // SLICE)
     cuts = [start + (end - start) * i // slices for i in range(slices + 1)]
-    for left, right in zip(cuts, cuts[1:]):
-        around = (text[max(0, left - CONTEXT):left] + text[end:end + CONTEXT]).encode("utf-8", "replace")
-        primed = zstandard.ZstdCompressionDict(IDENTIFIERS + around, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        compressor = zstandard.ZstdCompressor(level=9, dict_data=primed, write_checksum=False, write_content_size=False)
-        added += len(compressor.compress(text[left:right].encode())) - len(compressor.compress(b""))
-    return added
+    totals: list[int] = []
+
+    def up_to(place: int) -> float:
+        i = min(bisect_right(cuts, place), slices) - 1
+        return totals[i] + (totals[i + 1] - totals[i]) * (place - cuts[i]) / (cuts[i + 1] - cuts[i])
+
+    def cost(first: int, last: int) -> float:
+        if last - first <= SLICE:
+            return added_bytes(text, first, last, last)
+        if not totals:
+            totals.extend(accumulate((added_bytes(text, a, b, end) for a, b in zip(cuts, cuts[1:])), initial=0))
+        return up_to(last) - up_to(first)
 
+    return cost
 
-def candidates(text: str) -> Iterator[tuple[int, int]]:
-    """Places of strings that could be keys and have a sensitive word within reach on either side."""
+
+def candidates(text: str) -> Iterator[tuple[tuple[int, int], tuple[int, int]]]:
+    """Places of strings that could be keys and have a sensitive word within reach on either side, each with its run."""
     words = [m.span() for m in SENSITIVE.finditer(text)]
     runs = [m.span() for m in RUN.finditer(text)] if words else []
     ends = [end for _, end in runs]
+    mixed = [m.span() for m in MIXED.finditer(text)] if runs else []
     for first, last in words:
-        for start, end in runs[bisect_left(ends, first - REACH):]:
-            if start > last + REACH:
-                break
+        for start, end in runs[bisect_left(ends, first - REACH):bisect_right(runs, (last + REACH, len(text)))]:
             # A word inside a run parts it in two.
             for span in {(start, min(end, first)), (max(start, last), end)}:
-                if span[1] - span[0] >= MIN_RUN and MIXED.search(text, *span):
-                    yield span
+                if span[1] - span[0] >= MIN_RUN:
+                    i = bisect_left(mixed, span)
+                    if i < len(mixed) and mixed[i][1] <= span[1]:
+                        yield span, (start, end)
+
+
+def apart(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The places that ``spans`` cover, in order, those that overlap as one."""
+    covered: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if covered and start < covered[-1][1]:
+            covered[-1] = covered[-1][0], max(end, covered[-1][1])
+        else:
+            covered.append((start, end))
+    return covered
 
 
 def find_in(text: str) -> list[dict]:
@@ -95,15 +128,18 @@ def find_in(text: str) -> list[dict]:
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    taken, novel = [(start, end) for _, start, end in found], {}
+    taken, novel, costs = apart([(start, end) for _, start, end in found]), {}, {}
     # The longest first, as words that happen to stand in a key part it.
-    for span in sorted(set(candidates(text)), key=lambda s: (s[0] - s[1], s)):
-        if not any(start < span[1] and span[0] < end for start, end in taken):
-            if (cost := added_bytes(text, *span)) >= NOVELTY * (span[1] - span[0]):
-                taken.append(span)
-                novel[span] = cost
+    for (start, end), run in sorted(set(candidates(text)), key=lambda c: (c[0][0] - c[0][1], c)):
+        at = bisect_right(taken, start, key=itemgetter(1))
+        if at == len(taken) or taken[at][0] >= end:
+            if run not in costs:
+                costs[run] = run_costs(text, *run)
+            if (cost := costs[run](start, end)) >= NOVELTY * (end - start):
+                insort(taken, (start, end))
+                novel[start, end] = cost
     found += [("novel", *span) for span in novel]
-    return [{"kind": kind, "start": start, "end": end, "value": text[start:end], "added_bytes": novel.get((start, end))}
+    return [{"kind": kind, "start": start, "end": end, "value": text[start:end], "added_bytes": novel.get((start, end)) if kind == "novel" else None}
             for start, kind, end in sorted(((s, k, e) for k, s, e in found), key=lambda x: (x[0], KINDS.index(x[1])))]
 
 
