@@ -157,12 +157,14 @@ class Items:
             if length - allowed > 2 * (allowed + 1):
                 # So many words in so many untouched runs leave one of three words.
                 fits &= shared[np.minimum(stops + allowed, len(numbers))] > shared[:-1]
-            starts.append(np.flatnonzero(fits))
-            lengths.append(np.full(len(starts[-1]), length))
-            waiting += len(starts[-1])
-            if waiting > WINDOWS_AT_ONCE:
-                yield np.concatenate(starts), np.concatenate(lengths)
-                starts, lengths, waiting = [], [], 0
+            found = np.flatnonzero(fits)
+            while len(found):
+                starts.append(found[:WINDOWS_AT_ONCE - waiting])
+                lengths.append(np.full(len(starts[-1]), length))
+                waiting, found = waiting + len(starts[-1]), found[len(starts[-1]):]
+                if waiting == WINDOWS_AT_ONCE:
+                    yield np.concatenate(starts), np.concatenate(lengths)
+                    starts, lengths, waiting = [], [], 0
         if waiting:
             yield np.concatenate(starts), np.concatenate(lengths)
 

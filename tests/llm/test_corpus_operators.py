@@ -117,6 +117,19 @@ def test_edit_distance_equals_the_full_table():
         assert decontamination.edit_distance_within(pattern, text)[0] == edit_distance(pattern, text)
 
 
+def test_windows_of_long_texts_come_in_bounded_parts(monkeypatch):
+    rng = random.Random(2)
+    items = [decontamination.words_of(sentence(rng, n).encode()) for n in (12, 12, 20)]
+    search = decontamination.Items([0, 1, 2], items)
+    text = b" ".join(word for item in items for word in item)
+    expected = search.find([text, b"", b" ".join([text] * 30)])
+    monkeypatch.setattr(decontamination, "WINDOWS_AT_ONCE", 7)
+    numbers = np.array([search.number[w] for w in text.split()] * 30)
+    sizes = [len(starts) for starts, lengths in search.windows(numbers, np.array([len(numbers)]))]
+    assert max(sizes) == 7 and set(sizes[:-1]) == {7} and len(sizes) > 50
+    assert search.find([text, b"", b" ".join([text] * 30)]) == expected and {(0, i) for i in range(3)} <= {f[:2] for f in expected}
+
+
 def test_benchmark_passages_are_found_at_target_recall():
     rng = random.Random(2)
     items = [sentence(rng, rng.randint(12, 60)) for _ in range(100)]
