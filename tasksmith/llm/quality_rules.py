@@ -1,11 +1,14 @@
 """Quality rules that vote, weighed by how accurate they prove to be.
 
 Each rule looks at one measure of a text and votes for good or bad, or abstains
-between its two thresholds. No rule rejects by itself: expectation-maximisation
-estimates from the agreement among votes how often each rule is right, and a
-text's quality probability follows from its votes and those accuracies. The
-measures are built-in SQL functions; the estimation runs on vote patterns, of
-which there are at most 3 to the power of the number of rules.
+between its two thresholds. Several rules look for each kind of fault, and none
+rejects by itself: expectation-maximisation estimates from the agreement among
+votes how often each rule is right about good texts and about texts with each
+kind of fault, and a text's quality probability follows from its votes and those
+accuracies. A lone vote against a text whose other rules speak for it is thus
+weighed by how often such votes prove wrong. The measures are built-in SQL
+functions; the estimation runs on vote patterns, of which there are at most 3 to
+the power of the number of rules.
 """
 
 from __future__ import annotations
@@ -22,40 +25,42 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 SYMBOLS = "[#*$%&|<>]"
 
-# Measure, the most a good text has, and the least a bad text has. The estimation takes votes to be independent among
-# texts of one quality, so there is one rule for each kind of fault: several for one kind would outvote the others.
+# Kind of fault that the rule looks for, the most that its measure is in a good text, and the least in a bad one.
 RULES = {
-    "symbols_per_word": (0.05, 0.3),
-    "repeat_share": (0.05, 0.2),
-    "upper_share": (0.15, 0.4),
-    "dup_line_share": (0.1, 0.3),
+    "symbols_per_word": ("symbols", 0.05, 0.3),
+    "mark_share": ("symbols", 0.06, 0.12),
+    "repeat_share": ("repetition", 0.05, 0.2),
+    "word_reuse": ("repetition", 0.25, 0.4),
+    "dup_line_share": ("repetition", 0.1, 0.3),
+    "upper_share": ("capitals", 0.15, 0.4),
 }
 ROUNDS = 50
-# Least share of a rule's votes for bad that are taken to be right. Without it the estimation settles on the most
-# common kind of fault and calls texts with any other fault good.
-MIN_PRECISION = 0.98
 
 
 def measured(docs: DataFrame) -> DataFrame:
     """``docs`` with counts of words, characters, symbols, repeated lines and repeated passages of whole texts.
 
     A null text counts as empty. ``n_repeat_words`` counts the words that lie in
-    a window of five words found twice or more in the text.
+    a window of five words found twice or more in the text. A column of ``docs``
+    that is named like a measure is replaced by it.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    words = F.filter(F.split(text, SEPARATORS), lambda w: w != "")
-    worded = (docs.withColumn("_words", words)
-              .withColumn("n_words", F.size("_words").cast("long"))
-              .withColumn("word_chars", F.char_length(F.array_join("_words", "")).cast("long"))
-              .withColumn("n_symbols", F.regexp_count(text, F.lit(SYMBOLS)).cast("long"))
-              .withColumn("n_dup_lines", bind(F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
-                                              lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long"))
-              .withColumn("n_lines", F.size(F.split(text, "\n"))))
-    return (worded
-            .withColumn("n_repeat_words", F.when(F.col("n_words") <= WINDOW, 0)
-                        .otherwise(bind(F.transform("_words", lambda w: F.xxhash64(w)), _repeated_words)).cast("long"))
-            .withColumn("n_upper", F.regexp_count(text, F.lit(r"\p{Lu}")))
-            .drop("_words"))
+    text = F.coalesce(F.col("row")["text"], F.lit(""))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    measures = {
+        "n_words": F.size("words"),
+        "word_chars": F.char_length(F.array_join("words", "")),
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
+        "n_dup_lines": bind(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+        "n_lines": F.size(F.split(text, "\n")),
+        "n_repeat_words": F.when(F.size("words") <= WINDOW, 0).otherwise(bind(F.transform("words", lambda w: F.xxhash64(w)), _repeated_words)),
+        "n_distinct_words": F.size(F.array_distinct("words")),
+        "n_upper": F.regexp_count(text, F.lit(r"\p{Lu}")),
+        "n_marks": F.regexp_count(text, F.lit(r"[^\p{L}\p{N}\s]")),
+    }
+    return (docs.select(F.struct("*").alias("row"))
+            .withColumn("words", F.filter(F.split(text, SEPARATORS), lambda w: w != ""))
+            .select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in measures),
+                    *(measure.cast("long").alias(name) for name, measure in measures.items())))
 
 
 def _repeated_words(hashes: Column) -> Column:
@@ -85,63 +90,70 @@ def votes(measures: DataFrame) -> dict[str, Column]:
     per_word = lambda c: F.try_divide(F.col(c), F.col("n_words"))
     values = {
         "symbols_per_word": per_word("n_symbols"),
+        "mark_share": F.try_divide(F.col("n_marks"), F.col("word_chars")),
         "repeat_share": per_word("n_repeat_words"),
+        # Long texts use their words again: distinct words grow about as the root of all.
+        "word_reuse": F.try_divide(F.sqrt("n_words"), F.col("n_distinct_words")),
         "dup_line_share": F.try_divide(F.col("n_dup_lines"), F.col("n_lines")),
         "upper_share": F.try_divide(F.col("n_upper"), F.col("word_chars")),
     }
     return {name: F.when(values[name] <= good, 1).when(values[name] >= bad, -1).otherwise(0)
-            for name, (good, bad) in RULES.items()}
+            for name, (_, good, bad) in RULES.items()}
 
 
-def estimate(patterns: list[tuple[tuple[int, ...], int]]) -> tuple[float, list[dict[int, float]]]:
-    """Log odds that a text is good, and what each rule's vote adds to them.
+def estimate(patterns: list[tuple[tuple[int, ...], int]], kinds: list[str]) -> list[tuple[float, list[dict[int, float]]]]:
+    """For each kind of fault: log odds that a text has it rather than being good, and what each rule's vote adds to them.
 
-    ``patterns`` are vote patterns with how often they occur. For every rule,
-    the chances of its votes on good and on bad texts are estimated apart: most
-    bad texts have one fault, which one rule sees and the others do not. Starts
-    from texts without a vote for bad being good; their share stays the share of
-    good texts, which votes alone do not determine. A vote never speaks against
-    what it says, so "good" and "bad" cannot change places.
+    ``patterns`` are vote patterns with how often they occur, and ``kinds`` the
+    kind of fault that each rule looks for. Starts from texts with two votes or
+    more against them having the fault whose rules agree most, and all others
+    being good. From then on only agreement counts. Rules that abstain say
+    nothing.
     """
-    total = sum(n for _, n in patterns)
-    n_rules = len(patterns[0][0]) if patterns else len(RULES)
-    unblamed = sum(n for pattern, n in patterns if -1 not in pattern)
-    prior, weights = math.log((unblamed + 1) / (total - unblamed + 1)), [{-1: 0.0, 0: 0.0, 1: 0.0} for _ in range(n_rules)]
-    chances = [0.1 if -1 in pattern else 0.95 for pattern, _ in patterns]
-    for _ in range(ROUNDS if total else 0):
-        share = sum(p * n for p, (_, n) in zip(chances, patterns))
-        for j in range(n_rules):
-            for vote in (-1, 0, 1):
-                good = sum(p * n for p, (pattern, n) in zip(chances, patterns) if pattern[j] == vote)
-                cast = sum(n for pattern, n in patterns if pattern[j] == vote)
-                if vote < 0:
-                    good = min(good, (1 - MIN_PRECISION) * cast)
-                bad = cast - good
-                odds = math.log((good + 0.01) / (share + 0.03)) - math.log((bad + 0.01) / (total - share + 0.03))
-                weights[j][vote] = 0.0 if vote == 0 else max(0.0, odds) if vote > 0 else min(0.0, odds)
-        chances = [probability(pattern, prior, weights) for pattern, _ in patterns]
-    return prior, weights
-
-
-def probability(pattern: tuple[int, ...], prior: float, weights: list[dict[int, float]]) -> float:
-    """Probability that a text with these votes is good."""
-    return 1 / (1 + math.exp(-max(-500.0, prior + sum(w[v] for v, w in zip(pattern, weights)))))
+    faults = list(dict.fromkeys(kinds))
+    chances = []
+    for pattern, _ in patterns:
+        against = [sum(v < 0 for v, k in zip(pattern, kinds) if k == fault) / kinds.count(fault) for fault in faults]
+        likely = 1 + against.index(max(against)) if pattern.count(-1) > 1 else 0
+        chances.append([float(k == likely) for k in range(len(faults) + 1)])
+    odds = []
+    for _ in range(ROUNDS):
+        sizes = [1 + sum(c[k] * n for c, (_, n) in zip(chances, patterns)) for k in range(len(faults) + 1)]
+        # Per class and rule, the share of each vote among those cast.
+        shares = []
+        for k in range(len(sizes)):
+            shares.append([])
+            for j in range(len(kinds)):
+                cast = {v: 0.1 + sum(c[k] * n for c, (pattern, n) in zip(chances, patterns) if pattern[j] == v) for v in (-1, 1)}
+                shares[-1].append({v: n / sum(cast.values()) for v, n in cast.items()})
+        odds = [(math.log(size / sizes[0]), [{0: 0.0, **{v: math.log(bad[v] / good[v]) for v in bad}} for good, bad in zip(shares[0], fault)])
+                for size, fault in zip(sizes[1:], shares[1:])]
+        chances = [class_chances(pattern, odds) for pattern, _ in patterns]
+    return odds
+
+
+def class_chances(pattern: tuple[int, ...], odds: list[tuple[float, list[dict[int, float]]]]) -> list[float]:
+    """Probabilities that a text with these votes is good, and that it has each kind of fault."""
+    parts = [1.0, *(math.exp(prior + sum(w[v] for v, w in zip(pattern, weights))) for prior, weights in odds)]
+    return [part / sum(parts) for part in parts]
 
 
 def judged(docs: DataFrame) -> DataFrame:
     """The measures of ``docs``, a vote per rule (``vote_...``) and ``quality_probability``.
 
     ``docs`` needs ``text``; its other columns are kept and written once to the
-    shared folder with the measures. An empty table gives an empty result.
+    shared folder with the measures. Those named like a result are replaced by
+    it. An empty table gives an empty result.
     """
     measures = measured(docs).drop("text")
     cast = staged(measures.withColumns({f"vote_{name}": vote for name, vote in votes(measures).items()}), "rule-votes")
     names = [f"vote_{name}" for name in RULES]
     # At most 3 ** len(RULES) rows.
     patterns = [(tuple(r[n] for n in names), r["count"]) for r in cast.groupBy(*names).count().orderBy(*names).collect()]
-    prior, weights = estimate(patterns)
-    odds = sum((F.when(F.col(n) > 0, w[1]).when(F.col(n) < 0, w[-1]).otherwise(0.0) for n, w in zip(names, weights)), F.lit(prior))
-    return cast.withColumn("quality_probability", 1 / (1 + F.exp(-odds)))
+    odds = estimate(patterns, [kind for kind, _, _ in RULES.values()])
+    added = lambda name, weight: F.when(F.col(name) > 0, weight[1]).when(F.col(name) < 0, weight[-1]).otherwise(0.0)
+    faults = [F.exp(sum(map(added, names, weights), F.lit(prior))) for prior, weights in odds]
+    return cast.withColumn("quality_probability", 1 / sum(faults, F.lit(1.0)))
 
 
 def document_rules(spark: SparkSession, root: str) -> DataFrame:
