@@ -147,6 +147,44 @@ def archived(spark: SparkSession, live: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.STORED[name]).parquet(*places) if places else spark.createDataFrame([], schemas.STORED[name])
 
 
+def merge_stores(spark: SparkSession, first: str, second: str, merged: str | None = None) -> DataFrame:
+    """Bring two teams' stores, whose ids collide, together into a new store at ``merged``.
+
+    The first store keeps its ids. Those of the second are all raised by the
+    same number, above any that the first has issued or that its rows still
+    name, so assignments and threads stay with their task, also where that was
+    deleted. A username in both is one account, the first store's. Null ids stay
+    null, and rows that share an id go on sharing it. One row per row of the merged tables, with the store that it comes
+    from and its ids there.
+    """
+    merged = merged or fresh_root(spark, "store")
+    a, b = read_tables(spark, first), read_tables(spark, second)
+    last = {"a": store.last_ids(spark, first), "b": store.last_ids(spark, second)}
+    bounds = {}
+    for side, t in (("a", a), ("b", b)):
+        named = t.tasks.select("task_id").union(t.task_assignments.select("task_id")).union(t.messages.select("task_id"))
+        for table, ids in (("tasks", named), ("messages", t.messages.select("message_id"))):
+            low, high = ids.toDF("id").agg(F.min("id"), F.max("id")).first()
+            bounds[side, table] = min(low or 1, 1), max(high or 0, last[side][table])
+    raised = {table: bounds["a", table][1] + 1 - bounds["b", table][0] for table in store.ISSUED}
+    parts = []
+    out = store.version_root(merged, "merged")
+    for name in schemas.STORED_ORDER:
+        columns = schemas.STORED[name].fieldNames()
+        theirs = b.get(name) if name != "users" else b.users.join(a.users.select("username"), "username", "left_anti")
+        ids = {column: table for column, table in (("task_id", "tasks"), ("message_id", "messages")) if column in columns}
+        origin = lambda df, label: df.select(F.lit(label).alias("store"), *(F.col(c).alias(f"old_{c}") for c in ids), *columns)
+        rows = origin(a.get(name), "A").unionByName(
+            origin(theirs, "B").withColumns({c: F.col(c) + F.lit(raised[table]) for c, table in ids.items()}))
+        store.write_table(rows.select(*columns), out, name)
+        parts.append(rows.withColumn("table_name", F.lit(name)))
+    store.publish(spark, merged, out, schemas.STORED_ORDER, {"merged_from": [first, second]},
+                  {table: bounds["b", table][1] + raised[table] for table in store.ISSUED})
+    whole = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)
+    return whole.select("table_name", "store", "old_task_id", "old_message_id",
+                        *dict.fromkeys(c for name in schemas.STORED_ORDER for c in schemas.STORED[name].fieldNames()))
+
+
 def list_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """The backups kept under ``root``, newest first."""
     return store.list_snapshots(spark, root)

@@ -51,6 +51,29 @@ def test_jobs_without_publishing_leave_the_store_alone(spark, live):
     assert store.history(spark, live) == []
 
 
+def test_merged_stores_keep_tasks_and_threads_apart(spark, live, tmp_path):
+    other = store.open_store(spark, live, str(tmp_path / "other"))
+    writes.delete_where(spark, other, "task_id = 1", "tasks", publish=True)
+    out = store.version_root(other, "users")
+    store.write_table(spark.createDataFrame([("ada", "x", "boss"), ("Ada ", "y", "member")], schemas.STORED["users"]), out, "users")
+    store.publish(spark, other, out, ["users"])
+    merged = str(tmp_path / "merged")
+    rows = upkeep.merge_stores(spark, live, other, merged).collect()
+    first, second, both = (read_tables(spark, root) for root in (live, other, merged))
+    assert [r["username"] for r in rows if r["table_name"] == "users" and r["store"] == "B"] == ["Ada "]
+    assert both.users.count() == first.users.count() + 1
+    for name in ("tasks", "task_assignments", "messages"):
+        mine = [r for r in rows if r["table_name"] == name]
+        assert len(mine) == both.get(name).count() == first.get(name).count() + second.get(name).count()
+        assert all(r["task_id"] == r["old_task_id"] for r in mine if r["store"] == "A")
+    new = {(r["old_task_id"], r["task_id"]) for r in rows if r["store"] == "B" and r["table_name"] != "users"}
+    assert len({old for old, _ in new}) == len({task for _, task in new}) == len(new)
+    assert not {task for _, task in new if task is not None} & {r["task_id"] for r in rows if r["store"] == "A"}
+    # The thread of the task that only the second store deleted does not land in another task.
+    assert dict(new)[1] not in ids(both.tasks, "task_id")
+    assert store.last_ids(spark, merged)["tasks"] >= max(task for _, task in new if task is not None)
+
+
 def test_every_report_shows_a_restored_snapshot(spark, live, tmp_path):
     snapshots = str(tmp_path / "snapshots")
     writes.snapshot_tables(spark, live, dt.datetime(2026, 1, 2, 3, 4, 5), snapshots)
