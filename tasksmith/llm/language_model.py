@@ -20,11 +20,12 @@ through it.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,7 +42,7 @@ RANGE_GRAMS = 3_000_000
 # N-grams are known by hashes of so many bits; shorter ones pack better, and two that share a hash share their counts.
 HASH_BITS = 52
 # Words of a long text that are read in one go; its pieces are read side by side.
-PIECE = 256
+PIECE = 64
 # Distinct words that a task counts before it passes them on.
 COUNTED = 500_000
 RESULTS = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
@@ -52,7 +53,26 @@ def tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), b""]
 
 
-def word_keys(words: list[bytes]) -> np.ndarray:
+def numbered_tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct tokens, the end first, the number of each token of ``texts`` among them, and how many each text has.
+
+    The tokens are those of :func:`tokens`, found for all texts at once.
+    """
+    # Only ASCII letters and white space matter here, so it does no harm if other bytes are no valid text.
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts, pa.large_binary()).cast(pa.large_string(), safe=False)))
+    flat = split.flatten().cast(pa.large_binary())
+    # White space at either side of a text leaves an empty piece there.
+    word = pc.binary_length(flat).to_numpy() > 0
+    coded = pa.concat_arrays([pa.array([b""], pa.large_binary()), flat]).dictionary_encode()
+    sizes = np.bincount(pc.list_parent_indices(split).to_numpy()[word], minlength=len(texts)) + 1
+    found = np.zeros(sizes.sum(), np.int64)
+    inside = np.ones(len(found), bool)
+    inside[np.cumsum(sizes) - 1] = False
+    found[inside] = coded.indices.to_numpy()[1:][word]
+    return coded.dictionary.to_numpy(zero_copy_only=False), found, sizes
+
+
+def word_keys(words: Iterable[bytes]) -> np.ndarray:
     """64-bit hashes that stand for words."""
     return np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), ">u8").astype(np.uint64)
 
@@ -85,6 +105,28 @@ def unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view("<u8").ravel().astype(np.int64)
 
 
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and where among them each value is.
+
+    Values of at least 0 are sorted with their positions packed into the same
+    number, which takes a third of the time of sorting positions by value.
+    """
+    room = len(values).bit_length()
+    # Bits that do not fit are left out of the sort; where that leaves a wrong order, the slow way follows.
+    cut = max(int(values.max(initial=0)).bit_length() + room - 64, 0)
+    packed = values.astype(np.uint64) >> np.uint64(cut) << np.uint64(room) | np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    order = (packed & np.uint64((1 << room) - 1)).astype(np.int64)
+    ranked = values[order]
+    if cut and (ranked[1:] < ranked[:-1]).any():
+        return np.unique(values, return_inverse=True)
+    new = np.ones(len(values), bool)
+    new[1:] = ranked[1:] != ranked[:-1]
+    places = np.empty(len(values), np.int64)
+    places[order] = np.cumsum(new) - 1
+    return ranked[new], places
+
+
 class Grams:
     """The distinct words, pairs and triples of a block of texts.
 
@@ -95,26 +137,21 @@ class Grams:
     """
 
     def __init__(self, texts: list[bytes]):
-        listed = [tokens(t) for t in texts]
-        self.sizes = np.array([len(t) for t in listed], np.int64)
+        vocabulary, self.words, self.sizes = numbered_tokens(texts)
+        keys, self.end = word_keys(vocabulary), 0
         self.starts = np.cumsum(self.sizes) - self.sizes
-        keys, found = np.unique(np.concatenate([word_keys([b""]), *map(word_keys, listed)]), return_inverse=True)
-        self.end, self.words = found[0], found[1:]
         first = np.zeros(len(self.words), bool)
         first[self.starts] = True
         self.before = np.where(first, self.end, np.roll(self.words, 1))
-        pair, self.pairs = np.unique(self.before * len(keys) + self.words, return_inverse=True)
+        pair, self.pairs = numbered(self.before * len(keys) + self.words)
         # The first word of a text has one word before it, so its triple is left out.
         self.triples = np.full(len(self.words), -1)
-        triple, self.triples[~first] = np.unique(np.roll(self.pairs, 1)[~first] * len(keys) + self.words[~first], return_inverse=True)
+        triple, self.triples[~first] = numbered(np.roll(self.pairs, 1)[~first] * len(keys) + self.words[~first])
         self.vocabulary, self.pair, self.triple = len(keys), pair, triple
         long = _joined(keys[pair // len(keys)], keys[pair % len(keys)])
         longer = _joined(long[triple // len(keys)], keys[triple % len(keys)])
         hashes = np.concatenate([keys, long, longer]) >> np.uint64(64 - HASH_BITS)
-        order = hashes.argsort()
-        new = np.r_[True, hashes[order][1:] != hashes[order][:-1]]
-        self.known, place = hashes[order][new], np.empty(len(hashes), np.int64)
-        place[order] = np.cumsum(new) - 1
+        self.known, place = numbered(hashes)
         self.places = np.split(place, [len(keys), len(keys) + len(pair)])
         # The pair that each triple ends with.
         self.rest = np.empty(len(triple), np.int64)
@@ -140,6 +177,8 @@ class Automaton:
     """States, arcs and failure arcs that the texts of a block can reach.
 
     State 0 is the root; then come the words and then the pairs of the block.
+    Arcs are found by hashing: the walk asks for them in no order, and a search
+    of the sorted ones would wait for memory at each of its steps.
     """
 
     def __init__(self, grams: Grams, counts: np.ndarray, divisor: float):
@@ -152,7 +191,8 @@ class Automaton:
         pair_chance = (pairs + MASS * chance[last]) / (words[context] + MASS)
         triple_chance = (triples + MASS * pair_chance[rest]) / (pairs[start] + MASS)
         seen, seen3 = pairs > 0, triples > 0
-        self.arcs = np.concatenate([np.arange(size), of_word[context][seen] * size + last[seen], of_pair[start][seen3] * size + word[seen3]])
+        self.arcs = pd.Index(np.concatenate([np.arange(size), of_word[context][seen] * size + last[seen],
+                                             of_pair[start][seen3] * size + word[seen3]]))
         self.target = np.concatenate([of_word, of_pair[seen], of_pair[rest][seen3]])
         self.gain = np.log10(np.concatenate([chance, pair_chance[seen], triple_chance[seen3]]))
         self.shorter = np.concatenate([np.zeros(1 + size, np.int64), of_word[last]])
@@ -163,9 +203,8 @@ class Automaton:
         state, total = state.copy(), np.zeros(len(state))
         waits = np.arange(len(state))
         while len(waits):
-            key = state[waits] * self.size + word[waits]
-            arc = np.minimum(np.searchsorted(self.arcs, key), len(self.arcs) - 1)
-            found = self.arcs[arc] == key
+            arc = self.arcs.get_indexer(state[waits] * self.size + word[waits])
+            found = arc >= 0
             total[waits[found]] += self.gain[arc[found]]
             state[waits[found]] = self.target[arc[found]]
             waits = waits[~found]
