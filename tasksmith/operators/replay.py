@@ -36,8 +36,11 @@ LOG_COLUMNS = ["feed", "request_id", "effective_at", "outcome", "reject_reason",
 
 @dataclass
 class ReplayResult:
+    """The tables afterwards, a row per request, and what was added to users, assignments and messages."""
+
     tables: Tables
     log: DataFrame
+    added: dict[str, DataFrame]
 
 
 def _positioned(feeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -147,7 +150,7 @@ def replay_request_log(t: Tables, feeds: dict[str, DataFrame], last_task_id: int
                        last_message_id: int | None = None) -> ReplayResult:
     """Apply sign-ups, new tasks, self-assignments, status changes and posts in global order."""
     f = _positioned(feeds)
-    accepted_signups, new_users, _ = accounts.register_users(t.users, feeds["signup_requests"])
+    accepted_signups, _, _ = accounts.register_users(t.users, feeds["signup_requests"])
     users_tl = _users_timeline(t, f["signup_requests"], accepted_signups).checkpoint(eager=True)
 
     # Judged requests are used several times each, so they are written once.
@@ -158,17 +161,20 @@ def replay_request_log(t: Tables, feeds: dict[str, DataFrame], last_task_id: int
     created = created.withColumn("assigned_to", X.dedupe_keep_order("assigned_to"))
     timelines = _task_timelines(t, created)
 
-    changes = _with_task_facts(f["status_changes"], users_tl, timelines, "actor")
-    changes = changes.withColumn("reject_reason", workflow._status_refusal()).checkpoint()
+    # Both feeds are judged by the same facts about tasks, which are as large as the tables and so are gathered once.
+    asked = (f["status_changes"].withColumns({"_feed": F.lit("status_changes"), "_who": F.col("actor")})
+             .unionByName(f["message_posts"].withColumns({"_feed": F.lit("message_posts"), "_who": F.col("sender"),
+                                                          "_type": F.coalesce("message_type", F.lit("user"))}), allowMissingColumns=True))
+    is_change = F.col("_feed") == "status_changes"
+    judged = (_with_task_facts(asked, users_tl, timelines, "_who")
+              .withColumn("reject_reason", F.when(is_change, workflow._status_refusal()).otherwise(workflow._post_refusal())).checkpoint())
+    changes, posts = judged.where(is_change), judged.where(~is_change)
     allowed = changes.where(F.col("reject_reason").isNull())
     stored_status = timelines[0].select("task_id", F.col("_stored").alias("status"))
     chained = workflow.status_chain(allowed.select("request_id", "requested_at", "_at", "_pos", "task_id",
                                                    "new_status"), stored_status)
     applied = chained.where(F.col("new_status") != F.col("old_status"))
 
-    posts = _with_task_facts(f["message_posts"].withColumn("_type", F.coalesce("message_type", F.lit("user"))),
-                             users_tl, timelines, "sender")
-    posts = posts.withColumn("reject_reason", workflow._post_refusal()).checkpoint()
     ok_posts = posts.where(F.col("reject_reason").isNull())
 
     sys_ = F.lit(schemas.SYSTEM_SENDER)
@@ -194,13 +200,12 @@ def replay_request_log(t: Tables, feeds: dict[str, DataFrame], last_task_id: int
         F.lit("pending").alias("status"), F.col("requested_at").alias("created_at")))
         .join(final_status, "task_id", "left")
         .withColumn("status", F.coalesce("_final", "status")).select(*schemas.TASKS.fieldNames()))
-    tables = Tables(
-        users=new_users,
-        tasks=new_tasks,
-        task_assignments=t.task_assignments.unionByName(
-            created.select("task_id", F.explode("assigned_to").alias("assigned_to"))),
-        messages=t.messages.unionByName(numbered.select(*schemas.MESSAGES.fieldNames())),
-    )
+    added = {
+        "users": accepted_signups.select(*schemas.USERS.fieldNames()),
+        "task_assignments": created.select("task_id", F.explode("assigned_to").alias("assigned_to")),
+        "messages": numbered.select(*schemas.MESSAGES.fieldNames()),
+    }
+    tables = Tables(tasks=new_tasks, **{name: t.get(name).unionByName(rows) for name, rows in added.items()})
 
     null_id = F.lit(None).cast("bigint")
     signups_judged = accounts.validate_signups(t.users, feeds["signup_requests"]).join(
@@ -217,4 +222,4 @@ def replay_request_log(t: Tables, feeds: dict[str, DataFrame], last_task_id: int
     log = log.select("feed", "request_id", F.col("_at").alias("effective_at"),
                      F.when(F.col("reject_reason").isNull(), F.lit("applied")).otherwise(F.lit("refused"))
                      .alias("outcome"), "reject_reason", "task_id", "message_id")
-    return ReplayResult(tables, log)
+    return ReplayResult(tables, log, added)

@@ -19,9 +19,11 @@ from tasksmith.operators import diff, quality, replay
 from tasksmith.operators.ranking import max_value
 from tasksmith.session import fresh_root
 from tasksmith.sources import store
-from tasksmith.sources.tables import Tables, read_requests, read_table, read_tables, table_path, version_info
+from tasksmith.sources.tables import Tables, read_requests, read_table, read_tables, stored_paths, table_path, version_info
 
 REPLAYED_FEEDS = ["signup_requests", "task_requests", "self_assign_requests", "status_changes", "message_posts"]
+# A table that lies in so many folders is written anew as one.
+MOST_FOLDERS = 50
 RUN_COLUMNS = ("week_start date, applied bigint, unchanged bigint, refused bigint, users bigint, tasks bigint, "
                "task_assignments bigint, messages bigint, last_task_id bigint, last_message_id bigint")
 
@@ -62,17 +64,27 @@ def _week_of(spark: SparkSession, staged: str, feed: str) -> DataFrame:
 
 def _run_week(spark: SparkSession, live: str, week: str, feeds: dict[str, DataFrame]) -> None:
     """Replay a week's requests, remove orphans and publish; refused requests are kept beside the tables with their reason."""
-    ids = store.last_ids(spark, live)
-    result = replay.replay_request_log(read_tables(spark, live), feeds, ids["tasks"], ids["messages"])
+    ids, stored = store.last_ids(spark, live), read_tables(spark, live)
+    result = replay.replay_request_log(stored, feeds, ids["tasks"], ids["messages"])
     out = store.version_root(live, f"week-{week}")
     store.write_table(result.log, out, "request_log")
     log = spark.read.parquet(table_path(out, "request_log"))
     store.write_table(log.where("outcome = 'refused'"), out, "refused")
-    store.write_table(result.tables.users, out, "users")
     store.write_table(result.tables.tasks, out, "tasks")
     tasks = read_table(spark, out, "tasks")
-    for name in ["task_assignments", "messages"]:
-        store.write_table(quality.without_orphans(result.tables.get(name), tasks), out, name)
+    # Tasks are only added, so what the week before left has no orphans yet.
+    clean = "run" in version_info(spark, live)
+    grown = []
+    for name, added in result.added.items():
+        kept = stored.get(name)
+        if name != "users":
+            added = quality.without_orphans(added, tasks)
+            kept = kept if clean else _without_stored_orphans(kept, tasks, out, name)
+        if kept is stored.get(name) and len(stored_paths(spark, live, name)) < MOST_FOLDERS:
+            grown.append(name)
+        else:
+            added = kept.unionByName(added)
+        store.write_table(added, out, name)
     idle = (F.col("feed") == "status_changes") & F.col("message_id").isNull()
     accepted = F.col("outcome") == "applied"
     tally = log.agg(F.count_if(accepted & ~idle).alias("applied"), F.count_if(accepted & idle).alias("unchanged"),
@@ -81,8 +93,20 @@ def _run_week(spark: SparkSession, live: str, week: str, feeds: dict[str, DataFr
     # Posts to tasks that do not exist are removed at once, but their ids have been issued.
     issued = {"tasks": max_value(created, "task_id", ids["tasks"]), "messages": max_value(log, "message_id", ids["messages"])}
     counts = {name: read_table(spark, out, name).count() for name in schemas.STORED_ORDER}
+    counts |= {name: counts[name] + stored.get(name).count() for name in grown}
     run = {"week_start": week, **tally, **counts, "last_task_id": issued["tasks"], "last_message_id": issued["messages"]}
-    store.publish(spark, live, out, schemas.STORED_ORDER, {"run": run}, issued)
+    store.publish(spark, live, out, [name for name in schemas.STORED_ORDER if name not in grown], {"run": run}, issued, grown)
+
+
+def _without_stored_orphans(kept: DataFrame, tasks: DataFrame, out: str, name: str) -> DataFrame:
+    """``kept`` itself if it has no orphans.
+
+    The ids of missing tasks are written first. They are few as a rule, and then
+    whole rows need not be shuffled to find the orphans among them.
+    """
+    missing = kept.select("task_id").where("task_id IS NOT NULL").distinct().join(tasks.select("task_id"), "task_id", "left_anti")
+    missing = kept.sparkSession.read.parquet(store.write_table(missing, out, f"{name}_missing_tasks"))
+    return kept if missing.isEmpty() else kept.join(missing, "task_id", "left_anti").select(*kept.columns)
 
 
 def merge_concurrent_edits(spark: SparkSession, root: str, opened: DataFrame, edited: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from tasksmith import schemas
 from tasksmith.operators.ranking import max_value
 from tasksmith.sources.files import (COMMITTED, exists, file_system, has_text, is_committed, names_in, read_commit_info,
                                      read_text, write_text)
-from tasksmith.sources.tables import POINTERS, current_root, read_table, stored_path, table_path, version_info
+from tasksmith.sources.tables import POINTERS, current_root, read_table, stored_paths, table_path, version_info
 
 SNAPSHOT_FORMAT = "backup_%Y%m%d_%H%M%S"
 # Tables whose ids are issued by jobs, and the columns that hold them.
@@ -58,7 +58,7 @@ def init_tables(spark: SparkSession, root: str) -> DataFrame:
     """
     rows = []
     for name in schemas.STORED_ORDER:
-        created = not exists(spark, stored_path(spark, root, name))
+        created = not all(exists(spark, path) for path in stored_paths(spark, root, name))
         if created:
             write_table(spark.createDataFrame([], schemas.STORED[name]), root, name)
         rows.append((name, created, read_table(spark, root, name).count()))
@@ -115,10 +115,11 @@ def last_ids(spark: SparkSession, root: str) -> dict[str, int]:
 
 
 def publish(spark: SparkSession, root: str, target: str, changed: list[str], info: dict | None = None,
-            issued: dict[str, int] | None = None) -> None:
+            issued: dict[str, int] | None = None, grown: list[str] | None = None) -> None:
     """Make the ``changed`` tables written to ``target`` the current ones of the store at ``root``.
 
-    The other tables stay where they are and are not copied. With the tables go
+    Of the ``grown`` ones ``target`` holds new rows only, which join those that
+    the store has. The other tables stay where they are and are not copied. With the tables go
     the highest ids issued so far, which ``issued`` may raise above those still
     in the tables. One pointer file switches everything at once; a run stopped
     before that leaves the store as it was. One job may publish at a time.
@@ -126,12 +127,15 @@ def publish(spark: SparkSession, root: str, target: str, changed: list[str], inf
     before = version_info(spark, root)
     new = not before and not exists(spark, table_path(root, "tasks"))
     ids = dict.fromkeys(ISSUED, 0) if new else last_ids(spark, root)
-    for table in set(changed) & set(ISSUED):
+    grown = grown or []
+    for table in {*changed, *grown} & set(ISSUED):
         ids[table] = max(ids[table], max_value(read_table(spark, target, table), ISSUED[table]))
     ids = {t: max(n, (issued or {}).get(t, n)) for t, n in ids.items()}
     tables = before.get("tables", {t: table_path(root, t) for t in schemas.STORED_ORDER})
+    tables = {**tables, **{t: table_path(target, t) for t in changed},
+              **{t: [*stored_paths(spark, root, t), table_path(target, t)] for t in grown}}
     kept = {k: before[k] for k in CARRIED if k in before}
-    commit(spark, target, {**kept, **(info or {}), "last_ids": ids, "tables": tables | {t: table_path(target, t) for t in changed}})
+    commit(spark, target, {**kept, **(info or {}), "last_ids": ids, "tables": tables})
     set_current(spark, root, target)
 
 
@@ -139,7 +143,7 @@ def open_store(spark: SparkSession, source: str, root: str) -> str:
     """Start a store at ``root`` whose tables and feeds are those of ``source``, unless it has some already; returns ``root``."""
     if not names_in(spark, f"{root.rstrip('/')}/{POINTERS}"):
         target = version_root(root, "opened")
-        tables = {name: stored_path(spark, source, name) for name in schemas.ALL_SCHEMAS}
+        tables = {name: stored_paths(spark, source, name) for name in schemas.ALL_SCHEMAS}
         commit(spark, target, {"tables": tables, "last_ids": last_ids(spark, source)})
         set_current(spark, root, target)
     return root

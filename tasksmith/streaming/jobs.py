@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from tasksmith.operators import accounts, stats, workflow
 from tasksmith.operators.ranking import max_value, number_rows
 from tasksmith.session import fresh_root
 from tasksmith.sources import store
-from tasksmith.sources.tables import read_tables, stored_path
+from tasksmith.sources.tables import read_tables, stored_paths
 
 _EPOCH = "epoch"
 _COMMITS = "_commits"
@@ -39,7 +40,10 @@ _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream a stored table or feed, a folder of files or a single file."""
-    path = stored_path(spark, root, name)
+    return reduce(DataFrame.unionByName, [_stream_path(spark, path, name, max_files) for path in stored_paths(spark, root, name)])
+
+
+def _stream_path(spark: SparkSession, path: str, name: str, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schemas.ALL_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

@@ -11,7 +11,7 @@ from tasksmith import schemas
 from tasksmith.operators import audit, diff, workflow
 from tasksmith.plans import reports, upkeep, writes
 from tasksmith.sources import store
-from tasksmith.sources.tables import read_table, read_tables
+from tasksmith.sources.tables import read_table, read_tables, stored_paths
 
 
 @pytest.fixture()
@@ -181,6 +181,30 @@ def test_weekly_runs_build_on_each_other(spark, live, tmp_path):
     assert plain(refused.collect(), "feed", "reject_reason") == [("signup_requests", "name_taken")]
 
 
+def test_a_week_writes_only_the_rows_it_adds(spark, live, tmp_path, monkeypatch):
+    # Made-up posts of three weeks.
+    posts = [(i, f"2024-01-{day}T00:00:00", 1, "ops", f"post {i}", "system") for i, day in ((1, "02"), (2, "09"), (3, "16"))]
+    work = str(tmp_path / "grown")
+    for feed in upkeep.REPLAYED_FEEDS:
+        replace_feed(spark, live, feed, posts[:2] if feed == "message_posts" else [])
+    assert upkeep.weekly_store_runs(spark, live, work).count() == 2
+    before = read_table(spark, work, "messages").count()
+    written = spark.read.parquet(f"{store.current_root(spark, work)}/messages.parquet")
+    assert written.count() == 1 and before > 2
+    # Rows in many folders are brought together again, and orphans made by other jobs between two weeks are removed.
+    monkeypatch.setattr(upkeep, "MOST_FOLDERS", 1)
+    out = store.version_root(work, "deleted")
+    store.write_table(read_table(spark, work, "tasks").where("task_id <> 2"), out, "tasks")
+    store.publish(spark, work, out, ["tasks"])
+    left = read_table(spark, work, "messages").where("task_id IS NULL OR task_id <> 2").count()
+    assert left < before
+    source = store.open_store(spark, live, str(tmp_path / "source"))
+    replace_feed(spark, source, "message_posts", posts)
+    assert upkeep.weekly_store_runs(spark, source, work).count() == 3
+    assert len(stored_paths(spark, work, "messages")) == 1
+    assert read_table(spark, work, "messages").count() == left + 1
+
+
 def test_text_comes_back_exactly(spark, live, tmp_path):
     odd = 'line\nbreak\r "quoted", comma \t\\ 漢字 🎉   '
     rows = [(10, "", odd, " ", None, None, ts("2024-01-01T00:00:00.000001")), (10, "", odd, " ", None, None, ts("2024-01-01T00:00:00.000001")),
