import_text_store: parse each text line once

Symptom: Loading a text store spent most of its CPU time parsing JSON, and read every text file twice.
Evidence: The plan held from_json 20 times per table: the filter on unreadable lines was pushed below the parsed columns, so each use of a column parsed the line again. On 0.05 GB, the two passes took 57 s and 93 s of task time.
Fix: Unreadable lines are counted between parsing and filtering, which keeps the filter above the parsed columns. Tables without such lines are not read again to collect them.
Effect: at 1 GB of input CPU 1248 -> 361 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 6.29 GB, longest task 32 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6710 -> 1310 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 39.15 -> 38.13 GB, longest task 30 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1230 -> 323 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.44 -> 6.27 GB, longest task 31 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -256,11 +256,13 @@ ISO_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{6})?$"
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 
 
-def typed_rows(lines: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+def typed_rows(lines: DataFrame, name: str, found: Observation | None = None) -> tuple[DataFrame, DataFrame]:
     """(typed rows, unreadable lines) from the lines (``value``) of a table exported as text.
 
     A line is unreadable if it is no JSON object or holds a number, date or time
     that cannot be read. Those keep their whole text, with the columns at fault.
+    Once either result has been computed, ``found`` has the number of
+    ``unreadable`` lines.
     """
     fields = schemas.STORED[name].fields
     texts = ", ".join(f"`{f.name}` string" for f in fields)
@@ -276,6 +278,8 @@ def typed_rows(lines: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
         F.when(F.col(f"_row.{f.name}").isNotNull() & F.col(f"_typed.{f.name}").isNull(), F.lit(f.name)) for f in fields]))
     broken = F.col("_row").isNull() | F.col("_row._broken").isNotNull()
     judged = read.select("value", "_typed", F.when(broken, F.array(F.lit("line"))).otherwise(faults).alias("unreadable"))
+    # Counted between parsing and filtering: a filter right on the parsed columns would parse the line again for each of them.
+    judged = judged.observe(found or Observation(), F.count_if(F.size("unreadable") > 0).alias("unreadable"))
     return (judged.where(F.size("unreadable") == 0).select("_typed.*"),
             judged.where(F.size("unreadable") > 0).select(F.lit(name).alias("table_name"), "unreadable", F.col("value").alias("line")))
 
@@ -290,9 +294,11 @@ def import_text_store(spark: SparkSession, root: str, live: str | None = None) -
     out = store.version_root(live, "import")
     aside = []
     for name in schemas.STORED_ORDER:
-        rows, unreadable = typed_rows(spark.read.text(f"{root.rstrip('/')}/{name}"), name)
+        found = Observation()
+        rows, unreadable = typed_rows(spark.read.text(f"{root.rstrip('/')}/{name}"), name, found)
         store.write_table(rows, out, name)
-        aside.append(unreadable)
+        # Without unreadable lines, the text is not read again.
+        aside.append(unreadable.where(F.lit(found.get["unreadable"] > 0)))
     store.write_table(reduce(DataFrame.unionByName, aside), out, "unreadable")
     store.publish(spark, live, out, schemas.STORED_ORDER)
     parts = [df.select(F.lit(name).alias("table_name"), *df.columns) for name, df in read_tables(spark, live).items()]

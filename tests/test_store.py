@@ -11,7 +11,7 @@ from tasksmith import schemas
 from tasksmith.operators import audit, diff, workflow
 from tasksmith.plans import reports, upkeep, writes
 from tasksmith.sources import store
-from tasksmith.sources.tables import read_table, read_tables, stored_paths
+from tasksmith.sources.tables import current_root, read_table, read_tables, stored_paths, table_path
 
 
 @pytest.fixture()
@@ -228,6 +228,27 @@ def test_unreadable_lines_are_set_aside_with_their_text(spark):
         (lines[1], ["created_at"]), (lines[2], ["task_id", "due_date"]), (lines[3], ["line"]), (lines[4], ["created_at"])])
 
 
+def test_each_text_line_is_parsed_once(spark, tmp_path):
+    (tmp_path / "tasks").write_text('{"task_id":"1"}\n')
+    for part in upkeep.typed_rows(spark.read.text(str(tmp_path / "tasks")), "tasks"):
+        assert part._jdf.queryExecution().executedPlan().toString().count("from_json(") == 1
+
+
+def test_an_import_sets_aside_only_what_it_cannot_read(spark, tmp_path):
+    # Made up for the test: one broken time, one line that is no JSON, a repeated row, and two tables without any rows.
+    texts = {"users": "", "tasks": '{"task_id":"1"}\n{"task_id":"1"}\n{"task_id":"2","created_at":"unknown"}\n{}\n',
+             "task_assignments": "", "messages": "no object\n"}
+    for name, text in texts.items():
+        (tmp_path / "text" / name).mkdir(parents=True)
+        (tmp_path / "text" / name / "part.json").write_text(text)
+    loaded = str(tmp_path / "loaded")
+    assert sorted(plain(upkeep.import_text_store(spark, str(tmp_path / "text"), loaded).collect(), "table_name", "task_id"), key=repr) == [
+        ("tasks", 1), ("tasks", 1), ("tasks", None)]
+    aside = spark.read.parquet(table_path(current_root(spark, loaded), "unreadable"))
+    assert sorted(plain(aside.collect(), "table_name", "unreadable", "line")) == [
+        ("messages", ["line"], "no object"), ("tasks", ["created_at"], '{"task_id":"2","created_at":"unknown"}')]
+
+
 def test_time_in_status_by_hand(spark):
     # A hot task with many changes, one with changes at the same moment, one without any, and one created too late.
     tasks = [task(1), task(2), task(3, status="blocked"), (4, "t", "d", "ada", None, "pending", ts("2025-01-01T00:00:00"))]
