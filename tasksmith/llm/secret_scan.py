op4_secret_scan: look for sensitive words only near long strings

Symptom: Scanning documents for secrets took 194 CPU seconds a GB, nearly all of it in Python.
Evidence: A profile of 12,000 documents put 80 % of the time into finding candidates, where a case-insensitive pattern of sensitive words read every text whole. Such words only matter within 48 characters of a string that could be a key.
Fix: Long strings are found first, and words are looked for only around those with digits or mixed cases. Hexadecimal strings are looked for inside the long strings, and assignments only in texts that hold one of their full names.
Effect: at 0.6 GB of input CPU 202 -> 119 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1232 -> 443 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 32 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 126 -> 84 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -27,6 +27,8 @@ from tasksmith.llm.shared import read
 ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
+# What every match of ASSIGN contains, in lower case.
+NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 MIN_VALUE = 8
 KINDS = ("assign", "access", "hex", "novel")
 
@@ -39,6 +41,9 @@ RUN = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_RUN},}}")
 # Keys mix digits or cases; plain long words do not.
 MIXED = re.compile(r"[0-9]|[a-z][A-Z]")
 REACH = 48
+# Sensitive words may overlap ("secretoken"), and only the first of two counts. Reading starts this far ahead of where words
+# matter, which is more than such a chain can be long, so it finds the same words there as from the start of the text.
+LEAD = 64
 CONTEXT = 400
 # Compressed bytes that a candidate must add per character: random keys of this length add 1, identifiers 0.5 to 0.75.
 NOVELTY = 0.8
@@ -92,12 +97,16 @@ def run_costs(text: str, start: int, end: int) -> Callable[[int, int], float]:
     return cost
 
 
-def candidates(text: str) -> Iterator[tuple[tuple[int, int], tuple[int, int]]]:
-    """Places of strings that could be keys and have a sensitive word within reach on either side, each with its run."""
-    words = [m.span() for m in SENSITIVE.finditer(text)]
-    runs = [m.span() for m in RUN.finditer(text)] if words else []
+def candidates(text: str, runs: list[tuple[int, int]]) -> Iterator[tuple[tuple[int, int], tuple[int, int]]]:
+    """Places of strings that could be keys and have a sensitive word within reach on either side, each with its run.
+
+    Long strings with digits or mixed cases are rarer than text, so sensitive words are looked for only around them.
+    """
+    runs = [run for run in runs if MIXED.search(text, *run)]
+    around = apart([(max(0, start - REACH - LEAD), end + REACH + LEAD) for start, end in runs])
+    words = [m.span() for place in around for m in SENSITIVE.finditer(text, *place)]
     ends = [end for _, end in runs]
-    mixed = [m.span() for m in MIXED.finditer(text)] if runs else []
+    mixed = [m.span() for run in runs for m in MIXED.finditer(text, *run)] if words else []
     for first, last in words:
         for start, end in runs[bisect_left(ends, first - REACH):bisect_right(runs, (last + REACH, len(text)))]:
             # A word inside a run parts it in two.
@@ -123,14 +132,15 @@ def find_in(text: str) -> list[dict]:
     """All secrets of a text by position; ``start`` and ``end`` count code points."""
     lowered = text.lower()
     found = []
-    if any(word in lowered for word in ("passw", "secret", "token", "api")):
+    if any(name in lowered for name in NAMES):
         found += [("assign", m.start(), m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_VALUE]
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS.finditer(text)]
-    found += [("hex", *m.span()) for m in HEX.finditer(text)]
+    runs = [m.span() for m in RUN.finditer(text)]
+    found += [("hex", *m.span()) for run in runs for m in HEX.finditer(text, *run)]
     taken, novel, costs = apart([(start, end) for _, start, end in found]), {}, {}
     # The longest first, as words that happen to stand in a key part it.
-    for (start, end), run in sorted(set(candidates(text)), key=lambda c: (c[0][0] - c[0][1], c)):
+    for (start, end), run in sorted(set(candidates(text, runs)), key=lambda c: (c[0][0] - c[0][1], c)):
         at = bisect_right(taken, start, key=itemgetter(1))
         if at == len(taken) or taken[at][0] >= end:
             if run not in costs:
